@@ -48,13 +48,21 @@ def task_end_rows(events: DataFrame) -> DataFrame:
     )
 
 
+def _start_event() -> Column:
+    """Aggregate: (t, n) = time and app name of the application start event."""
+    start = F.struct(F.col("event.Timestamp").alias("t"), F.col("event.App Name").alias("n"))
+    return F.max(F.when(_is(ev.APPLICATION_START), start))
+
+
+def _end_ms() -> Column:
+    """Aggregate: time of the application end event."""
+    return F.max(F.when(_is(ev.APPLICATION_END), F.col("event.Timestamp")))
+
+
 def application_times(events: DataFrame) -> DataFrame:
     """Per application with a start event: name, start_ts, end_ts, runtime_sec."""
     valid = events.where(F.col("valid"))
-    per_app = valid.groupBy("app_id").agg(
-        F.max(F.when(_is(ev.APPLICATION_START), F.struct(F.col("event.Timestamp").alias("t"), F.col("event.App Name").alias("n")))).alias("__start"),
-        F.max(F.when(_is(ev.APPLICATION_END), F.col("event.Timestamp"))).alias("__end_ms"),
-    )
+    per_app = valid.groupBy("app_id").agg(_start_event().alias("__start"), _end_ms().alias("__end_ms"))
     started = per_app.where(F.col("__start").isNotNull())
     start_ts = F.timestamp_millis(F.col("__start.t"))
     end_ts = F.timestamp_millis(F.col("__end_ms"))
@@ -102,16 +110,54 @@ def stage_timeline(events: DataFrame) -> DataFrame:
     )
 
 
+def app_totals(events: DataFrame) -> DataFrame:
+    """One aggregation per application of everything the run report needs.
+
+    Columns: app_id, __start (struct of start time and name, null without a
+    start event), __end_ms, and the byte totals __remote, __local, __write,
+    __mem, __disk over task-end events (null when the app has none). The same aggregation
+    runs as a batch job and as the state of the streaming ingest.
+    """
+    valid = events.where(F.col("valid"))
+    metrics = F.col("event.Task Metrics")
+    read = metrics["Shuffle Read Metrics"]
+    is_task = _is(ev.TASK_END)
+
+    def task_sum(c: Column) -> Column:
+        return F.sum(F.when(is_task, _zero_if_null(c)))
+
+    return valid.groupBy("app_id").agg(
+        _start_event().alias("__start"),
+        _end_ms().alias("__end_ms"),
+        task_sum(read["Remote Bytes Read"]).alias("__remote"),
+        task_sum(read["Local Bytes Read"]).alias("__local"),
+        task_sum(metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]).alias("__write"),
+        task_sum(metrics["Memory Bytes Spilled"]).alias("__mem"),
+        task_sum(metrics["Disk Bytes Spilled"]).alias("__disk"),
+    )
+
+
+def report_from_totals(totals: DataFrame) -> DataFrame:
+    """Report rows for applications with a start event, from :func:`app_totals` rows."""
+    started = totals.where(F.col("__start").isNotNull())
+    start_ts = F.timestamp_millis(F.col("__start.t"))
+    end_ts = F.timestamp_millis(F.col("__end_ms"))
+    return report_rows(
+        started.select(
+            "app_id",
+            F.col("__start.n").alias("name"),
+            duration_sec(start_ts, end_ts).alias("runtime_sec"),
+            (F.col("__remote") + F.col("__local")).alias("__read"),
+            "__write",
+            "__mem",
+            "__disk",
+        )
+    )
+
+
 def run_report(events: DataFrame) -> DataFrame:
     """Per application with a start event: labels, runtime, shuffle and spill in MiB, has_tasks."""
-    apps = application_times(events)
-    tasks = task_end_rows(events).groupBy("app_id").agg(
-        F.sum("shuffle_read_bytes").alias("__read"),
-        F.sum("shuffle_write_bytes").alias("__write"),
-        F.sum("memory_spill_bytes").alias("__mem"),
-        F.sum("disk_spill_bytes").alias("__disk"),
-    )
-    return report_rows(apps.join(tasks, "app_id", "left"))
+    return report_from_totals(app_totals(events))
 
 
 def report_rows(joined: DataFrame) -> DataFrame:

@@ -10,12 +10,13 @@ tables, as an executable specification for tests.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skewkit.operators import runs as run_ops
 from skewkit.session import new_output_dir
+from skewkit.sources.keyed_table import read_keyed_table, upsert
 from skewkit.sources.results import read_results, write_results
 from skewkit.sources.tables import read_table
 
@@ -249,8 +250,6 @@ SELECT *, CASE WHEN prev_runtime_sec <> 0 THEN runtime_sec / prev_runtime_sec -
 
 def runtime_change_vs_previous(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each run's runtime against the previous run of the same cell, to spot regressions."""
-    from pyspark.sql import Window
-
     used = _labelled(_runs(spark, base_dir)).where(F.col("runtime_sec").isNotNull())
     cell = Window.partitionBy("manager", "workload", "size").orderBy("start_ts", "app_id")
     prev_runtime = F.lag("runtime_sec").over(cell)
@@ -303,3 +302,22 @@ def overlapping_runs(spark: SparkSession, base_dir: str, bucket_sec: int = 3600)
     """Pairs of finished runs that overlapped in time, with the overlap in seconds."""
     finished = _runs(spark, base_dir).where(F.col("completed"))
     return run_ops.overlapping_pairs(finished, bucket_sec)
+
+
+RESULTS_TABLE_MERGE_SQL = RUNTIME_REPORT_SQL
+
+
+def merge_runtime_results(spark: SparkSession, apps: DataFrame, table_path: str) -> int:
+    """Upsert the runtime rows of ``apps`` into the results table at ``table_path`` by app_id.
+
+    New app_ids are inserted, existing ones replaced, all others kept. Returns
+    the table version written.
+    """
+    return upsert(spark, table_path, runtime_table(apps), ["app_id"])
+
+
+def results_table_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge the listing's runtime rows into a fresh results table and return the stored table."""
+    path = new_output_dir(spark, "results_table_merge")
+    merge_runtime_results(spark, _apps(spark, base_dir), path)
+    return read_keyed_table(spark, path, RUNTIME_REPORT_SCHEMA)
