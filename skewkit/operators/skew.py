@@ -58,21 +58,31 @@ def top_keys(df: DataFrame, key: str, top: int = 20, count_name: str = "rows") -
 def band_shares(df: DataFrame, key: str) -> DataFrame:
     """Rows and share per skew band: 'hot' (key 1), 'warm' (2..10), 'tail', 'null'.
 
-    Always four rows; an empty band has 0 rows.
+    One aggregation counts all four bands at once; its single row is then
+    turned into four rows. An empty band has 0 rows.
     """
     k = F.col(key)
-    band = (
-        F.when(k.isNull(), "null")
-        .when(k == 1, "hot")
-        .when(k.between(2, 10), "warm")
-        .otherwise("tail")
+    bands = {
+        "hot": k == 1,
+        "warm": k.between(2, 10),
+        "tail": k.isNotNull() & ~k.between(1, 10),
+        "null": k.isNull(),
+    }
+    counts = df.agg(
+        F.count(F.lit(1)).alias("__all"),
+        *[F.count_if(F.coalesce(cond, F.lit(False))).alias(f"__{name}") for name, cond in bands.items()],
     )
-    counts = df.select(band.alias("band")).groupBy("band").agg(F.count(F.lit(1)).alias("rows"))
-    spine = df.sparkSession.createDataFrame([("hot",), ("warm",), ("tail",), ("null",)], "band string")
-    filled = spine.join(counts, "band", "left").select(
-        "band", F.coalesce("rows", F.lit(0)).cast("long").alias("rows")
+    rows = F.explode(
+        F.array(
+            *[F.struct(F.lit(name).alias("band"), F.col(f"__{name}").alias("rows")) for name in bands]
+        )
+    )
+    per_band = counts.select("__all", rows.alias("__b"))
+    return per_band.select(
+        F.col("__b.band").alias("band"),
+        F.col("__b.rows").cast("long").alias("rows"),
+        _share(F.col("__b.rows"), F.col("__all")).alias("share"),
     )
-    return filled.withColumn("share", _share(F.col("rows"), F.sum("rows").over(_all_rows())))
 
 
 def frequency_distribution(df: DataFrame, key: str) -> DataFrame:

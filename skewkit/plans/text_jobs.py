@@ -216,3 +216,7 @@ def pair_key_skew_profile(spark: SparkSession, base_dir: str, top: int = 20) ->
     """The ``top`` hottest keys of the pair job's input, by line count, with shares."""
     pairs = parse_pair_lines(spark, base_dir)
     return skew.top_keys(pairs.select("k"), "k", top, "lines")
+
+
+if __name__ == "__main__":
+    sys.exit(main())

@@ -71,7 +71,7 @@ def salted_count_by_skew_key(spark: SparkSession, base_dir: str, salts: int = 16
 
 
 def _sorted_records(
-    spark: SparkSession, base_dir: str, keys: list[str], job: str, partitions: int
+    spark: SparkSession, base_dir: str, keys: list[str], job: str, partitions: int | None
 ) -> DataFrame:
     rows = _records(spark, base_dir)
     out = new_output_dir(spark, job)
@@ -84,8 +84,14 @@ SELECT row_number() OVER (ORDER BY id) - 1 AS position, id, value, skew_key FROM
 """
 
 
-def sort_records_by_id(spark: SparkSession, base_dir: str, partitions: int = 200) -> DataFrame:
-    """Globally sort records by id, write ordered part files, return rows with positions."""
+def sort_records_by_id(
+    spark: SparkSession, base_dir: str, partitions: int | None = None
+) -> DataFrame:
+    """Globally sort records by id, write ordered part files, return rows with positions.
+
+    Without ``partitions`` the number of ordered part files is left to
+    adaptive execution, which sizes them from the data.
+    """
     df = _sorted_records(spark, base_dir, ["id"], "sort_records_by_id", partitions)
     return df.select("position", "id", "value", "skew_key")
 
@@ -97,7 +103,7 @@ FROM records
 
 
 def sort_records_by_skew_key(
-    spark: SparkSession, base_dir: str, partitions: int = 200
+    spark: SparkSession, base_dir: str, partitions: int | None = None
 ) -> DataFrame:
     """Globally sort records by skew_key (nulls first) and write ordered part files.
 
