@@ -24,14 +24,24 @@ def applications(apps: DataFrame) -> DataFrame:
     last_updated_ts.
     """
     latest = F.element_at("attempts", 1)
-    return apps.dropDuplicates(["app_id"]).select(
+    # Copies of an app are identical, so grouping on all projected columns keeps one.
+    flat = apps.select(
         "app_id",
         "name",
-        parse_gmt_time(latest["start_time"]).alias("start_ts"),
-        parse_end_time(latest["end_time"]).alias("end_ts"),
+        latest["start_time"].alias("__start"),
+        latest["end_time"].alias("__end"),
+        latest["last_updated"].alias("__updated"),
         latest["completed"].alias("completed"),
         F.size("attempts").cast("int").alias("attempts"),
-        parse_gmt_time(latest["last_updated"]).alias("last_updated_ts"),
+    ).distinct()
+    return flat.select(
+        "app_id",
+        "name",
+        parse_gmt_time(F.col("__start")).alias("start_ts"),
+        parse_end_time(F.col("__end")).alias("end_ts"),
+        "completed",
+        "attempts",
+        parse_gmt_time(F.col("__updated")).alias("last_updated_ts"),
     )
 
 
@@ -76,19 +86,26 @@ def attempt_times(apps: DataFrame) -> DataFrame:
 
     Columns: app_id, attempt_no, attempt_id, start_ts, end_ts, duration_sec, completed.
     """
-    exploded = apps.dropDuplicates(["app_id"]).select(
-        "app_id", F.posexplode("attempts").alias("pos", "attempt")
-    )
-    start = parse_gmt_time(F.col("attempt.start_time"))
-    end = parse_end_time(F.col("attempt.end_time"))
-    return exploded.select(
+    exploded = apps.select("app_id", F.posexplode("attempts").alias("pos", "attempt"))
+    # Copies of an app are identical, so their attempts collapse to one row each.
+    flat = exploded.select(
         "app_id",
         (F.col("pos") + 1).cast("int").alias("attempt_no"),
         F.col("attempt.attempt_id").alias("attempt_id"),
+        F.col("attempt.start_time").alias("__start"),
+        F.col("attempt.end_time").alias("__end"),
+        F.col("attempt.completed").alias("completed"),
+    ).distinct()
+    start = parse_gmt_time(F.col("__start"))
+    end = parse_end_time(F.col("__end"))
+    return flat.select(
+        "app_id",
+        "attempt_no",
+        "attempt_id",
         start.alias("start_ts"),
         end.alias("end_ts"),
         duration_sec(start, end).alias("duration_sec"),
-        F.col("attempt.completed").alias("completed"),
+        "completed",
     )
 
 

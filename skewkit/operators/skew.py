@@ -34,7 +34,8 @@ def top_keys(df: DataFrame, key: str, top: int = 20, count_name: str = "rows") -
         .limit(top)
         .withColumn("__total_row", F.lit(False))
     )
-    total = counts.agg(F.sum(count_name).alias(count_name)).select(
+    # Every row counts toward the total; a plain count needs no column of the input.
+    total = df.agg(F.count(F.lit(1)).alias(count_name)).select(
         F.lit(None).cast(df.schema[key].dataType).alias(key),
         F.coalesce(F.col(count_name), F.lit(0)).cast("long").alias(count_name),
         F.lit(True).alias("__total_row"),

@@ -2,8 +2,12 @@
 
 Stage lists and task lists may hold repeated copies of a row; a stage attempt
 is identified by (app_id, stage_id, attempt_id) and a task by (app_id,
-task_id). Absent counters count as 0. All per-application and per-stage
-results are aggregations that combine rows before the exchange.
+task_id), and rows sharing those ids are identical copies. Copies are
+removed after projecting just the flat columns a job needs, by grouping on
+all of them: a hash aggregation with no buffer, instead of keeping nested or
+text columns through a sort-based ``first()``. Absent counters count as 0.
+All per-application and per-stage results are aggregations that combine
+rows before the exchange.
 """
 
 from __future__ import annotations
@@ -21,14 +25,9 @@ def _zero_if_null(c: Column) -> Column:
     return F.coalesce(c, F.lit(0)).cast("long")
 
 
-def unique_stages(stages: DataFrame) -> DataFrame:
-    """One row per stage attempt."""
-    return stages.dropDuplicates(STAGE_KEY)
-
-
-def unique_tasks(tasks: DataFrame) -> DataFrame:
-    """One row per task."""
-    return tasks.dropDuplicates(TASK_KEY)
+def unique_stages(stages: DataFrame, *columns: str) -> DataFrame:
+    """One row per stage attempt, with the stage key and ``columns``."""
+    return stages.select(*STAGE_KEY, *columns).distinct()
 
 
 def task_spill_columns(tasks: DataFrame) -> DataFrame:
@@ -41,9 +40,15 @@ def task_spill_columns(tasks: DataFrame) -> DataFrame:
     )
 
 
+def unique_tasks(tasks: DataFrame, *columns: str) -> DataFrame:
+    """One row per task, with the task key and ``columns`` (flat counters included)."""
+    return task_spill_columns(tasks).select(*TASK_KEY, *columns).distinct()
+
+
 def shuffle_totals(stages: DataFrame) -> DataFrame:
     """Per app_id: stage_attempts, read_bytes, write_bytes over its distinct stage attempts."""
-    return unique_stages(stages).groupBy("app_id").agg(
+    once = unique_stages(stages, "shuffle_read_bytes", "shuffle_write_bytes")
+    return once.groupBy("app_id").agg(
         F.count(F.lit(1)).alias("stage_attempts"),
         F.sum(_zero_if_null(F.col("shuffle_read_bytes"))).alias("read_bytes"),
         F.sum(_zero_if_null(F.col("shuffle_write_bytes"))).alias("write_bytes"),
@@ -52,7 +57,8 @@ def shuffle_totals(stages: DataFrame) -> DataFrame:
 
 def spill_totals(tasks: DataFrame) -> DataFrame:
     """Per app_id: tasks, memory_spill_bytes, disk_spill_bytes over its distinct tasks."""
-    return task_spill_columns(unique_tasks(tasks)).groupBy("app_id").agg(
+    once = unique_tasks(tasks, "memory_spill_bytes", "disk_spill_bytes")
+    return once.groupBy("app_id").agg(
         F.count(F.lit(1)).alias("tasks"),
         F.sum("memory_spill_bytes").alias("memory_spill_bytes"),
         F.sum("disk_spill_bytes").alias("disk_spill_bytes"),
@@ -67,8 +73,9 @@ def listed_task_spill(stages: DataFrame, tasks: DataFrame) -> DataFrame:
     Columns: app_id, memory_spill_bytes, disk_spill_bytes.
     """
     listed = stages.select(*STAGE_KEY).distinct()
-    matching = unique_tasks(tasks).join(listed, STAGE_KEY, "left_semi")
-    per_app = task_spill_columns(matching).groupBy("app_id").agg(
+    once = unique_tasks(tasks, "stage_id", "attempt_id", "memory_spill_bytes", "disk_spill_bytes")
+    matching = once.join(listed, STAGE_KEY, "left_semi")
+    per_app = matching.groupBy("app_id").agg(
         F.sum("memory_spill_bytes").alias("memory_spill_bytes"),
         F.sum("disk_spill_bytes").alias("disk_spill_bytes"),
     )
@@ -85,7 +92,8 @@ def task_skew(tasks: DataFrame) -> DataFrame:
 
     Only successful tasks with a duration count.
     """
-    done = task_spill_columns(unique_tasks(tasks)).where(
+    once = unique_tasks(tasks, "stage_id", "attempt_id", "status", "duration_ms", "memory_spill_bytes")
+    done = once.where(
         (F.col("status") == "SUCCESS") & F.col("duration_ms").isNotNull()
     )
     per_stage = done.groupBy(*STAGE_KEY).agg(
@@ -112,7 +120,10 @@ def task_skew(tasks: DataFrame) -> DataFrame:
 
 def executor_load(tasks: DataFrame) -> DataFrame:
     """Per (app_id, executor_id, host): tasks, run_time_ms, memory and disk spill bytes."""
-    return task_spill_columns(unique_tasks(tasks)).groupBy("app_id", "executor_id", "host").agg(
+    once = unique_tasks(
+        tasks, "executor_id", "host", "run_time_ms", "memory_spill_bytes", "disk_spill_bytes"
+    )
+    return once.groupBy("app_id", "executor_id", "host").agg(
         F.count(F.lit(1)).alias("tasks"),
         F.sum("run_time_ms").alias("run_time_ms"),
         F.sum("memory_spill_bytes").alias("memory_spill_bytes"),
@@ -128,7 +139,8 @@ def task_outcomes(tasks: DataFrame) -> DataFrame:
         return F.count_if(F.coalesce(cond, F.lit(False)))
 
     known = status.isin("SUCCESS", "FAILED", "KILLED", "RUNNING")
-    per_stage = unique_tasks(tasks).groupBy(*STAGE_KEY).agg(
+    once = unique_tasks(tasks, "stage_id", "attempt_id", "status", "speculative")
+    per_stage = once.groupBy(*STAGE_KEY).agg(
         count_where(status == "SUCCESS").alias("succeeded"),
         count_where(status == "FAILED").alias("failed"),
         count_where(status == "KILLED").alias("killed"),
@@ -142,7 +154,7 @@ def task_outcomes(tasks: DataFrame) -> DataFrame:
 
 def retries(stages: DataFrame) -> DataFrame:
     """Per app_id: stages, stage_attempts, retried_stages, failed_attempts."""
-    per_stage = unique_stages(stages).groupBy("app_id", "stage_id").agg(
+    per_stage = unique_stages(stages, "status").groupBy("app_id", "stage_id").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.count_if(F.col("status") == "FAILED").alias("failed"),
     )
@@ -156,7 +168,8 @@ def retries(stages: DataFrame) -> DataFrame:
 
 def stage_durations(stages: DataFrame) -> DataFrame:
     """Every stage attempt with its wall-clock duration and its share of the app's total."""
-    timed = unique_stages(stages).select(
+    once = unique_stages(stages, "status", "submission_time", "completion_time")
+    timed = once.select(
         *STAGE_KEY,
         "status",
         parse_gmt_time(F.col("submission_time")).alias("submitted_ts"),

@@ -95,7 +95,7 @@ FROM m
 
 def parse_app_names(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every application name split into prefix, manager, workload, size and size_num."""
-    apps = _apps(spark, base_dir).dropDuplicates(["app_id"])
+    apps = _apps(spark, base_dir).select("app_id", "name").distinct()
     return apps.select("app_id", "name", *run_ops.name_labels(F.col("name")))
 
 
