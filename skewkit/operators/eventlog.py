@@ -28,17 +28,23 @@ def _zero_if_null(c: Column) -> Column:
 def task_end_rows(events: DataFrame) -> DataFrame:
     """One row per task-end event with its shuffle and spill counters (absent = 0).
 
-    Columns: app_id, stage_id, attempt_id, task_id, failed, shuffle_read_bytes,
-    shuffle_write_bytes, memory_spill_bytes, disk_spill_bytes.
+    Columns: app_id, stage_id, attempt_id, task_id, failed, executor_id, host,
+    duration_ms (finish - launch, null if either is absent), run_time_ms,
+    shuffle_read_bytes, shuffle_write_bytes, memory_spill_bytes, disk_spill_bytes.
     """
     metrics = F.col("event.Task Metrics")
     read = metrics["Shuffle Read Metrics"]
+    info = F.col("event.Task Info")
     return events.where(F.col("valid") & _is(ev.TASK_END)).select(
         "app_id",
         F.col("event.Stage ID").alias("stage_id"),
         F.col("event.Stage Attempt ID").alias("attempt_id"),
-        F.col("event.Task Info.Task ID").alias("task_id"),
-        F.col("event.Task Info.Failed").alias("failed"),
+        info["Task ID"].alias("task_id"),
+        info["Failed"].alias("failed"),
+        info["Executor ID"].alias("executor_id"),
+        info["Host"].alias("host"),
+        (info["Finish Time"] - info["Launch Time"]).alias("duration_ms"),
+        _zero_if_null(metrics["Executor Run Time"]).alias("run_time_ms"),
         (_zero_if_null(read["Remote Bytes Read"]) + _zero_if_null(read["Local Bytes Read"])).alias(
             "shuffle_read_bytes"
         ),
@@ -179,6 +185,45 @@ def report_rows(joined: DataFrame) -> DataFrame:
     )
 
 
+def executor_load(events: DataFrame) -> DataFrame:
+    """Per (app_id, executor_id, host) from task-end events: tasks, run time and spill."""
+    return task_end_rows(events).groupBy("app_id", "executor_id", "host").agg(
+        F.count(F.lit(1)).alias("tasks"),
+        F.sum("run_time_ms").alias("run_time_ms"),
+        F.sum("memory_spill_bytes").alias("memory_spill_bytes"),
+        F.sum("disk_spill_bytes").alias("disk_spill_bytes"),
+    )
+
+
+def task_skew(events: DataFrame) -> DataFrame:
+    """Per stage attempt, over tasks that did not fail and have both times:
+    tasks, max_duration_ms, mean_duration_ms, skew_ratio (max / mean),
+    stage_spill_bytes and max_spill_share (largest task's share of the memory spill).
+    """
+    done = task_end_rows(events).where(
+        ~F.coalesce(F.col("failed"), F.lit(False)) & F.col("duration_ms").isNotNull()
+    )
+    per_stage = done.groupBy("app_id", "stage_id", "attempt_id").agg(
+        F.count(F.lit(1)).alias("tasks"),
+        F.max("duration_ms").alias("max_duration_ms"),
+        F.avg("duration_ms").alias("mean_duration_ms"),
+        F.sum("memory_spill_bytes").alias("stage_spill_bytes"),
+        F.max("memory_spill_bytes").alias("__max_spill"),
+    )
+    mean, total = F.col("mean_duration_ms"), F.col("stage_spill_bytes")
+    return per_stage.select(
+        "app_id",
+        "stage_id",
+        "attempt_id",
+        "tasks",
+        "max_duration_ms",
+        "mean_duration_ms",
+        F.when(mean != 0, F.col("max_duration_ms") / mean).alias("skew_ratio"),
+        "stage_spill_bytes",
+        F.when(total != 0, F.col("__max_spill") / total).alias("max_spill_share"),
+    )
+
+
 def quarantined(events: DataFrame) -> DataFrame:
     """Lines that are not one valid JSON object: file, line_no, app_id, line."""
     return events.where(~F.col("valid")).select("file", "line_no", "app_id", "line")

@@ -8,9 +8,11 @@ receiving all rows of a hot key, rows are exchanged on ``(key, spread slot)``
 and the per-slot sums are added afterwards.
 
 ``salted_aggregate`` is the general two-step form: aggregate on
-``(key, salt)``, then merge the partial results per key. Salts are assigned
-round-robin by row position inside each input split, so even a key whose rows
-are identical copies is spread over all salts.
+``(key, salt)``, then merge the partial results per key. The salt comes from
+a row id, so even a key whose rows are identical copies is spread over all
+salts: pass ``tables.parquet_row_id()`` for Parquet inputs (deterministic,
+so a recomputed map task reproduces its salts exactly); by default the row's
+position inside its input split is used.
 """
 
 from __future__ import annotations
@@ -38,21 +40,24 @@ def sum_by_key(df: DataFrame, key: str, value: str) -> DataFrame:
     )
 
 
-def round_robin_salt(salts: int) -> Column:
-    """A slot in ``0..salts-1`` that cycles with the row position in its input split."""
+def salt_slot(salts: int, row_id: Column | None = None) -> Column:
+    """A slot in ``0..salts-1`` taken from a row id (default: position in the input split)."""
     if salts < 1:
         raise ValueError("salts must be at least 1")
-    return F.pmod(F.monotonically_increasing_id(), F.lit(salts)).cast("int")
+    source = row_id if row_id is not None else F.monotonically_increasing_id()
+    return F.pmod(source, F.lit(salts)).cast("int")
 
 
-def group_then_sum(df: DataFrame, key: str, value: str, spread: int = 16) -> DataFrame:
+def group_then_sum(
+    df: DataFrame, key: str, value: str, spread: int = 16, row_id: Column | None = None
+) -> DataFrame:
     """Same rows as :func:`sum_by_key`, but every row is exchanged before any summing.
 
     The exchange is hash-partitioned on ``(key, slot)`` with ``spread`` slots per
     key, so a hot key lands on up to ``spread`` reducers instead of one.
     """
     moved = df.select(
-        F.col(key), F.col(value).cast("long").alias(value), round_robin_salt(spread).alias(_SALT)
+        F.col(key), F.col(value).cast("long").alias(value), salt_slot(spread, row_id).alias(_SALT)
     ).repartition(key, _SALT)
     per_slot = moved.groupBy(key, _SALT).agg(
         F.count(F.lit(1)).alias("rows"), F.sum(value).alias("total")
@@ -66,6 +71,7 @@ def salted_aggregate(
     partials: Sequence[tuple[str, Column]],
     merges: Sequence[tuple[str, Column]],
     salts: int = 16,
+    row_id: Column | None = None,
 ) -> DataFrame:
     """Two-step aggregation that spreads each key over ``salts`` partial groups.
 
@@ -73,12 +79,14 @@ def salted_aggregate(
     ``merges`` are (name, aggregate over the partial columns) computed per key.
     The result does not depend on ``salts``.
     """
-    salted = df.withColumn(_SALT, round_robin_salt(salts))
+    salted = df.withColumn(_SALT, salt_slot(salts, row_id))
     partial = salted.groupBy(key, _SALT).agg(*[agg.alias(name) for name, agg in partials])
     return partial.groupBy(key).agg(*[agg.alias(name) for name, agg in merges])
 
 
-def salted_count(df: DataFrame, key: str, salts: int = 16) -> DataFrame:
+def salted_count(
+    df: DataFrame, key: str, salts: int = 16, row_id: Column | None = None
+) -> DataFrame:
     """Rows per ``key`` through :func:`salted_aggregate`. Columns: key, count."""
     return salted_aggregate(
         df,
@@ -86,10 +94,13 @@ def salted_count(df: DataFrame, key: str, salts: int = 16) -> DataFrame:
         partials=[("count", F.count(F.lit(1)))],
         merges=[("count", F.sum("count").cast("long"))],
         salts=salts,
+        row_id=row_id,
     )
 
 
-def salted_sum(df: DataFrame, key: str, value: str, salts: int = 16) -> DataFrame:
+def salted_sum(
+    df: DataFrame, key: str, value: str, salts: int = 16, row_id: Column | None = None
+) -> DataFrame:
     """Row count and sum of ``value`` per ``key`` through :func:`salted_aggregate`."""
     return salted_aggregate(
         df,
@@ -97,4 +108,5 @@ def salted_sum(df: DataFrame, key: str, value: str, salts: int = 16) -> DataFram
         partials=[("rows", F.count(F.lit(1))), ("total", F.sum(F.col(value).cast("long")))],
         merges=[("rows", F.sum("rows").cast("long")), ("total", F.sum("total"))],
         salts=salts,
+        row_id=row_id,
     )

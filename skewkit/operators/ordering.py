@@ -2,9 +2,11 @@
 
 A range-partitioned sort never splits equal keys, so a key that holds a third
 of the rows would make one task sort a third of the data. When ties may come
-in any order, :func:`spread_sort` adds a tie-break after the sort keys: the
-row's position in its input split. That keeps the order valid for the
-requested keys while letting range bounds fall inside a hot key.
+in any order, :func:`spread_sort` adds a tie-break after the sort keys: a row
+id (by default the row's position in its input split; for Parquet inputs,
+pass ``tables.parquet_row_id()``, which is deterministic). That keeps the
+order valid for the requested keys while letting range bounds fall inside a
+hot key, even one made of identical copies.
 
 Sorted output is written with one part file per range partition, so the part
 files in name order hold the global order. The ``read_*_in_written_order`` readers read
@@ -25,7 +27,10 @@ _TIE = "__tie"
 
 
 def spread_sort(
-    df: DataFrame, keys: Sequence[Column | str], partitions: int | None = None
+    df: DataFrame,
+    keys: Sequence[Column | str],
+    partitions: int | None = None,
+    row_id: Column | None = None,
 ) -> DataFrame:
     """Order ``df`` by ``keys`` ascending, nulls first, splitting runs of equal keys.
 
@@ -35,7 +40,8 @@ def spread_sort(
     adaptive execution may merge small partitions.
     """
     sort_cols = [F.col(k) if isinstance(k, str) else k for k in keys]
-    with_tie = df.withColumn(_TIE, F.monotonically_increasing_id())
+    tie = row_id if row_id is not None else F.monotonically_increasing_id()
+    with_tie = df.withColumn(_TIE, tie)
     order = [c.asc_nulls_first() for c in sort_cols] + [F.col(_TIE).asc()]
     if partitions is None:
         ordered = with_tie.orderBy(*order)

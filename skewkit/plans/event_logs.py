@@ -34,6 +34,10 @@ _TASK_ROWS = """, t AS (
          CAST(j->>'$."Stage Attempt ID"' AS INTEGER) AS attempt_id,
          CAST(j->>'$."Task Info"."Task ID"' AS BIGINT) AS task_id,
          CAST(j->>'$."Task Info"."Failed"' AS BOOLEAN) AS failed,
+         j->>'$."Task Info"."Executor ID"' AS executor_id,
+         j->>'$."Task Info"."Host"' AS host,
+         CAST(j->>'$."Task Info"."Finish Time"' AS BIGINT) - CAST(j->>'$."Task Info"."Launch Time"' AS BIGINT) AS duration_ms,
+         coalesce(CAST(j->>'$."Task Metrics"."Executor Run Time"' AS BIGINT), 0) AS run_ms,
          coalesce(CAST(j->>'$."Task Metrics"."Shuffle Read Metrics"."Remote Bytes Read"' AS BIGINT), 0)
            + coalesce(CAST(j->>'$."Task Metrics"."Shuffle Read Metrics"."Local Bytes Read"' AS BIGINT), 0) AS rd,
          coalesce(CAST(j->>'$."Task Metrics"."Shuffle Write Metrics"."Shuffle Bytes Written"' AS BIGINT), 0) AS wr,
@@ -196,3 +200,37 @@ def eventlog_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     out = new_output_dir(spark, "eventlog_quarantine")
     ev_ops.quarantined(_events(spark, base_dir)).write.mode("errorifexists").parquet(out)
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(out)
+
+
+EVENTLOG_EXECUTOR_LOAD_SQL = (
+    _EVENTS
+    + _TASK_ROWS
+    + """SELECT app_id, executor_id, host, count(*) AS tasks, CAST(sum(run_ms) AS BIGINT) AS run_time_ms,
+       CAST(sum(mem) AS BIGINT) AS memory_spill_bytes, CAST(sum(disk) AS BIGINT) AS disk_spill_bytes
+FROM t GROUP BY ALL"""
+)
+
+
+def eventlog_executor_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tasks, run time and spill per executor of each application, from its event log."""
+    return ev_ops.executor_load(_events(spark, base_dir))
+
+
+EVENTLOG_TASK_SKEW_SQL = (
+    _EVENTS
+    + _TASK_ROWS
+    + """, g AS (SELECT app_id, stage_id, attempt_id, count(*) AS tasks, max(duration_ms) AS max_duration_ms,
+                  avg(duration_ms) AS mean_duration_ms, CAST(sum(mem) AS BIGINT) AS stage_spill_bytes,
+                  max(mem) AS max_mem
+           FROM t WHERE NOT coalesce(failed, false) AND duration_ms IS NOT NULL GROUP BY ALL)
+SELECT app_id, stage_id, attempt_id, tasks, max_duration_ms, mean_duration_ms,
+       CASE WHEN mean_duration_ms <> 0 THEN max_duration_ms / mean_duration_ms END AS skew_ratio,
+       stage_spill_bytes,
+       CASE WHEN stage_spill_bytes <> 0 THEN max_mem / stage_spill_bytes END AS max_spill_share
+FROM g"""
+)
+
+
+def eventlog_task_skew(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per stage attempt, the slowest task against the mean and the largest spill share, from logs."""
+    return ev_ops.task_skew(_events(spark, base_dir))

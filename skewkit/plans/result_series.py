@@ -2,8 +2,8 @@
 
 They repair mislabelled rows, then reshape the results into what the study's
 charts and conclusions need: runtime and spill curves per series, a size by
-workload pivot, gap-filled shuffle-write curves, manager and skew ratios, and
-least-squares scaling fits.
+workload pivot, gap-filled shuffle-write and shuffle-read curves, manager
+and skew ratios, and least-squares scaling fits.
 
 Each ``*_SQL`` constant states the result in plain SQL over the stored
 tables, as an executable specification for tests.
@@ -80,9 +80,11 @@ def runtime_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
     return pivoted.withColumnRenamed("sort-skew", "sort_skew")
 
 
-SHUFFLE_WRITE_GAP_FILL_SQL = (
-    _REPAIRED
-    + """, p AS (SELECT study, manager, workload, size_num, avg(shuffle_write_mb) AS y FROM r GROUP BY ALL),
+def _gap_fill_sql(metric: str) -> str:
+    """SQL of the gap fill of ``metric``: nearest positive neighbours found by subqueries."""
+    return (
+        _REPAIRED
+        + f""", p AS (SELECT study, manager, workload, size_num, avg({metric}) AS y FROM r GROUP BY ALL),
 a AS (SELECT *,
         (SELECT max(size_num) FROM p q WHERE q.study = p.study AND q.manager = p.manager
            AND q.workload = p.workload AND q.size_num < p.size_num AND q.y > 0) AS x0,
@@ -92,29 +94,38 @@ a AS (SELECT *,
 b AS (SELECT a.*, l.y AS y0, h.y AS y1 FROM a
       LEFT JOIN p l ON l.study = a.study AND l.manager = a.manager AND l.workload = a.workload AND l.size_num = a.x0
       LEFT JOIN p h ON h.study = a.study AND h.manager = a.manager AND h.workload = a.workload AND h.size_num = a.x1)
-SELECT study, manager, workload, size_num, y AS shuffle_write_mb,
+SELECT study, manager, workload, size_num, y AS {metric},
        CASE WHEN y = 0 AND x0 IS NOT NULL AND x1 IS NOT NULL
             THEN y0 + (y1 - y0) * (size_num - x0) / (x1 - x0) ELSE y END AS filled_mb,
        coalesce(y = 0 AND x0 IS NOT NULL AND x1 IS NOT NULL, false) AS was_filled
 FROM b"""
-)
+    )
 
 
-def shuffle_write_gap_fill(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Shuffle-write curves with failed (zero) collections filled by linear interpolation."""
-    pts = series.points(
-        _results(spark, base_dir), series.SERIES, {"shuffle_write_mb": F.avg("shuffle_write_mb")}
-    )
-    filled = series.fill_zero_gaps(pts, series.SERIES, "size_num", "shuffle_write_mb")
+SHUFFLE_WRITE_GAP_FILL_SQL = _gap_fill_sql("shuffle_write_mb")
+
+
+def _gap_filled(spark: SparkSession, base_dir: str, metric: str) -> DataFrame:
+    pts = series.points(_results(spark, base_dir), series.SERIES, {metric: F.avg(metric)})
+    filled = series.fill_zero_gaps(pts, series.SERIES, "size_num", metric)
     return filled.select(
-        *series.SERIES,
-        "size_num",
-        "shuffle_write_mb",
-        F.col("filled").alias("filled_mb"),
-        "was_filled",
+        *series.SERIES, "size_num", metric, F.col("filled").alias("filled_mb"), "was_filled"
     )
 
 
+def shuffle_write_gap_fill(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shuffle-write curves with failed (zero) collections filled by linear interpolation."""
+    return _gap_filled(spark, base_dir, "shuffle_write_mb")
+
+
+SHUFFLE_READ_GAP_FILL_SQL = _gap_fill_sql("shuffle_read_mb")
+
+
+def shuffle_read_gap_fill(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shuffle-read curves with failed (zero) collections filled by linear interpolation."""
+    return _gap_filled(spark, base_dir, "shuffle_read_mb")
+
+
 SPILL_SERIES_SQL = (
     _REPAIRED
     + """, p AS (SELECT study, manager, workload, size_num, avg(spill_memory_mb) AS spill_memory_mb,

@@ -26,13 +26,13 @@ from __future__ import annotations
 
 import sys
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skewkit.operators import keyed, lines, ordering, skew
 from skewkit.session import new_output_dir
 from skewkit.sources import text
-from skewkit.sources.tables import table_path
+from skewkit.sources.tables import parquet_row_id, table_path
 
 KEYED_WORKLOADS = ("reduce", "sort", "sort-skew")
 PAIR_OPS = ("reduce", "group")
@@ -42,19 +42,28 @@ _SORT_FIELD = {"sort": 0, "sort-skew": 2}
 _REDUCE_FIELD = 1
 
 
-def keyed_job_frame(line_df: DataFrame, workload: str) -> DataFrame:
+def _row_id(input_format: str) -> Column | None:
+    """A deterministic row id where the input format has row positions (Parquet)."""
+    return parquet_row_id() if input_format == "parquet" else None
+
+
+def keyed_job_frame(line_df: DataFrame, workload: str, row_id: Column | None = None) -> DataFrame:
     """The lazy result of a main-job workload over a frame of lines.
 
-    ``reduce`` gives (key, count); the sorts give (sort_key, line) in order.
+    ``reduce`` gives (key, count); the sorts give (sort_key, line) in order,
+    with ties split by ``row_id`` (see ``ordering.spread_sort``).
     """
     if workload == "reduce":
         keys = line_df.select(lines.required_field(F.col("line"), _REDUCE_FIELD).alias("key"))
         return keyed.count_by_key(keys, "key")
     if workload in _SORT_FIELD:
+        tie = row_id if row_id is not None else F.monotonically_increasing_id()
         keyed_lines = line_df.select(
-            lines.required_field(F.col("line"), _SORT_FIELD[workload]).alias("sort_key"), "line"
+            lines.required_field(F.col("line"), _SORT_FIELD[workload]).alias("sort_key"),
+            "line",
+            tie.alias("__row"),
         )
-        return ordering.spread_sort(keyed_lines, ["sort_key"])
+        return ordering.spread_sort(keyed_lines, ["sort_key"], row_id=F.col("__row")).drop("__row")
     raise ValueError(f"unknown workload {workload!r}; use one of {', '.join(KEYED_WORKLOADS)}")
 
 
@@ -62,20 +71,23 @@ def run_keyed_job(
     spark: SparkSession, input_path: str, output_path: str, workload: str, input_format: str = "text"
 ) -> None:
     """Run one main-job workload from ``input_path`` to a new folder ``output_path``."""
-    result = keyed_job_frame(text.read_lines(spark, input_path, input_format), workload)
+    lines_df = text.read_lines(spark, input_path, input_format)
+    result = keyed_job_frame(lines_df, workload, _row_id(input_format))
     if workload == "reduce":
         text.write_pairs(result, "key", "count", output_path)
     else:
         text.write_lines(result, output_path)
 
 
-def pair_job_frame(line_df: DataFrame, op: str, spread: int = 16) -> DataFrame:
+def pair_job_frame(
+    line_df: DataFrame, op: str, spread: int = 16, row_id: Column | None = None
+) -> DataFrame:
     """The lazy (k, total) result of a pair-job operation over a frame of lines."""
     pairs = lines.parse_pairs(line_df)
     if op == "reduce":
         return keyed.sum_by_key(pairs, "k", "v").select("k", "total")
     if op == "group":
-        return keyed.group_then_sum(pairs, "k", "v", spread).select("k", "total")
+        return keyed.group_then_sum(pairs, "k", "v", spread, row_id).select("k", "total")
     raise ValueError(f"unknown pair operation {op!r}; use one of {', '.join(PAIR_OPS)}")
 
 
@@ -83,7 +95,8 @@ def run_pair_job(
     spark: SparkSession, input_path: str, output_path: str, op: str, input_format: str = "text"
 ) -> None:
     """Run one pair-job operation from ``input_path`` to a new folder ``output_path``."""
-    result = pair_job_frame(text.read_lines(spark, input_path, input_format), op)
+    lines_df = text.read_lines(spark, input_path, input_format)
+    result = pair_job_frame(lines_df, op, row_id=_row_id(input_format))
     text.write_pairs(result, "k", "total", output_path)
 
 

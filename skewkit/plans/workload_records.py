@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from skewkit.operators import approx, keyed, ordering, records, skew
 from skewkit.session import new_output_dir
-from skewkit.sources.tables import SCHEMAS, read_table
+from skewkit.sources.tables import SCHEMAS, parquet_row_id, read_table
 
 
 def _records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -57,17 +57,19 @@ def group_then_sum_by_skew_key(spark: SparkSession, base_dir: str, spread: int =
     Same rows as :func:`sum_value_by_skew_key`; see ``keyed.group_then_sum``
     for how the hot key is kept off a single reducer.
     """
-    return keyed.group_then_sum(_records(spark, base_dir), "skew_key", "value", spread)
+    return keyed.group_then_sum(
+        _records(spark, base_dir), "skew_key", "value", spread, parquet_row_id()
+    )
 
 
 def salted_sum_by_skew_key(spark: SparkSession, base_dir: str, salts: int = 16) -> DataFrame:
     """Two-step sum per skew_key over ``salts`` partial groups; equals the plain sum."""
-    return keyed.salted_sum(_records(spark, base_dir), "skew_key", "value", salts)
+    return keyed.salted_sum(_records(spark, base_dir), "skew_key", "value", salts, parquet_row_id())
 
 
 def salted_count_by_skew_key(spark: SparkSession, base_dir: str, salts: int = 16) -> DataFrame:
     """Two-step row count per skew_key over ``salts`` partial groups; equals the plain count."""
-    return keyed.salted_count(_records(spark, base_dir).select("skew_key"), "skew_key", salts)
+    return keyed.salted_count(_records(spark, base_dir), "skew_key", salts, parquet_row_id())
 
 
 def _sorted_records(
@@ -75,7 +77,8 @@ def _sorted_records(
 ) -> DataFrame:
     rows = _records(spark, base_dir)
     out = new_output_dir(spark, job)
-    ordering.write_sorted_parquet(ordering.spread_sort(rows, keys, partitions), out)
+    ordered = ordering.spread_sort(rows, keys, partitions, parquet_row_id())
+    ordering.write_sorted_parquet(ordered, out)
     return ordering.read_parquet_in_written_order(spark, out, SCHEMAS["records"])
 
 

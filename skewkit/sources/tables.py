@@ -7,7 +7,8 @@ read: Parquet scans prune columns and take pushed-down filters.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _ATTEMPT = T.StructType(
@@ -110,3 +111,15 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read stored table ``name`` from ``base_dir`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+
+
+def parquet_row_id() -> Column:
+    """A reproducible 64-bit id of each row of a Parquet scan: a hash of its file and row index.
+
+    Valid on a frame read from Parquet files, and on projections and filters of
+    it. Unlike ``monotonically_increasing_id`` it is a deterministic
+    expression, so a shuffle keyed on it is recomputed identically after an
+    executor is lost, and its values are spread uniformly, so range bounds and
+    salts built from it split a hot key evenly.
+    """
+    return F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index"))

@@ -15,6 +15,8 @@ SQL_CASES = [
     ("eventlog_stage_durations", el.EVENTLOG_STAGE_DURATIONS_SQL),
     ("eventlog_run_report", el.EVENTLOG_RUN_REPORT_SQL),
     ("eventlog_quarantine", el.EVENTLOG_QUARANTINE_SQL),
+    ("eventlog_executor_load", el.EVENTLOG_EXECUTOR_LOAD_SQL),
+    ("eventlog_task_skew", el.EVENTLOG_TASK_SKEW_SQL),
 ]
 
 

@@ -14,6 +14,7 @@ SQL_CASES = [
     ("runtime_series", rs.RUNTIME_SERIES_SQL),
     ("runtime_pivot", rs.RUNTIME_PIVOT_SQL),
     ("shuffle_write_gap_fill", rs.SHUFFLE_WRITE_GAP_FILL_SQL),
+    ("shuffle_read_gap_fill", rs.SHUFFLE_READ_GAP_FILL_SQL),
     ("spill_series", rs.SPILL_SERIES_SQL),
     ("distinct_sizes", rs.DISTINCT_SIZES_SQL),
     ("manager_runtime_ratio", rs.MANAGER_RUNTIME_RATIO_SQL),
