@@ -97,3 +97,48 @@ def linear_fit(df: DataFrame, keys: Sequence[str], x: str, y: str) -> DataFrame:
         F.regr_intercept(F.col(y), F.col(x)).alias("intercept"),
         F.regr_r2(F.col(y), F.col(x)).alias("r2"),
     )
+
+
+def select_runs(df: DataFrame, workload: str, manager: str | None = None) -> DataFrame:
+    """Rows of one workload (and, if given, one manager); an empty result is not an error."""
+    cond = F.col("workload") == workload
+    if manager is not None:
+        cond = cond & (F.col("manager") == manager)
+    return df.where(cond)
+
+
+def exclude_sizes(df: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """Drop rows whose size_num is one of ``sizes``; rows without a size are kept."""
+    return df.where(~F.coalesce(F.col("size_num").isin(*sizes), F.lit(False)))
+
+
+def order_by_size(df: DataFrame) -> DataFrame:
+    """Order rows by numeric size, so 2m comes before 16m."""
+    return df.orderBy(F.col("size_num").asc_nulls_last())
+
+
+def metric_series(df: DataFrame, keys: Sequence[str], x: str, y: str) -> DataFrame:
+    """One row per series with its points as an array of (x, y) structs ordered by x.
+
+    For chart drawing: a series holds one point per distinct size, so each
+    array stays small.
+    """
+    point = F.struct(F.col(x).alias("x"), F.col(y).alias("y"))
+    return df.groupBy(*keys).agg(F.array_sort(F.collect_list(point)).alias("points"))
+
+
+def compare_variants(
+    df: DataFrame, keys: Sequence[str], dimension: str, base: str, other: str, metric: str
+) -> DataFrame:
+    """Mean ``metric`` of the ``base`` and ``other`` values of ``dimension`` and their ratio.
+
+    One row per ``keys`` group; ``ratio`` is other / base, null when either
+    mean is null or base is 0. For example sort against hash manager, or
+    sort-skew against sort workload.
+    """
+    dim = F.col(dimension)
+    per_group = df.groupBy(*keys).agg(
+        mean_where(dim == base, F.col(metric)).alias("base"),
+        mean_where(dim == other, F.col(metric)).alias("other"),
+    )
+    return per_group.withColumn("ratio", ratio(F.col("other"), F.col("base")))

@@ -144,10 +144,8 @@ def spill_series(spark: SparkSession, base_dir: str, excluded_sizes: tuple[int,
 
     A spill of 0 is a real value and is kept as is.
     """
-    rows = _results(spark, base_dir).where(
-        ~F.coalesce(F.col("size_num").isin(*excluded_sizes), F.lit(False))
-        & F.col("spill_memory_mb").isNotNull()
-        & F.col("spill_disk_mb").isNotNull()
+    rows = series.exclude_sizes(_results(spark, base_dir), excluded_sizes).where(
+        F.col("spill_memory_mb").isNotNull() & F.col("spill_disk_mb").isNotNull()
     )
     pts = series.points(
         rows,
@@ -179,11 +177,12 @@ SELECT *, CASE WHEN hash_sec <> 0 THEN sort_sec / hash_sec END AS ratio FROM m""
 
 def manager_runtime_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean runtime under the sort manager divided by that under the hash manager."""
-    per_cell = _results(spark, base_dir).groupBy("study", "workload", "size_num").agg(
-        series.mean_where(F.col("manager") == "hash", F.col("runtime_sec")).alias("hash_sec"),
-        series.mean_where(F.col("manager") == "sort", F.col("runtime_sec")).alias("sort_sec"),
+    compared = series.compare_variants(
+        _results(spark, base_dir), ["study", "workload", "size_num"], "manager", "hash", "sort", "runtime_sec"
+    )
+    return compared.select(
+        "study", "workload", "size_num", F.col("base").alias("hash_sec"), F.col("other").alias("sort_sec"), "ratio"
     )
-    return per_cell.withColumn("ratio", series.ratio(F.col("sort_sec"), F.col("hash_sec")))
 
 
 SKEW_PENALTY_SQL = (
@@ -199,11 +198,17 @@ SELECT *, CASE WHEN uniform_sec <> 0 THEN skewed_sec / uniform_sec END AS penalt
 def skew_penalty(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean sort-skew runtime divided by mean sort runtime, per study, manager and size."""
     rows = _results(spark, base_dir).where(F.col("workload").isin("sort", "sort-skew"))
-    per_cell = rows.groupBy("study", "manager", "size_num").agg(
-        series.mean_where(F.col("workload") == "sort-skew", F.col("runtime_sec")).alias("skewed_sec"),
-        series.mean_where(F.col("workload") == "sort", F.col("runtime_sec")).alias("uniform_sec"),
+    compared = series.compare_variants(
+        rows, ["study", "manager", "size_num"], "workload", "sort", "sort-skew", "runtime_sec"
+    )
+    return compared.select(
+        "study",
+        "manager",
+        "size_num",
+        F.col("other").alias("skewed_sec"),
+        F.col("base").alias("uniform_sec"),
+        F.col("ratio").alias("penalty"),
     )
-    return per_cell.withColumn("penalty", series.ratio(F.col("skewed_sec"), F.col("uniform_sec")))
 
 
 READ_WRITE_BALANCE_SQL = (
