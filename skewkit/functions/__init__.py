@@ -6,6 +6,7 @@ from skewkit.functions.parsing import (
     INTEGER_PATTERN,
     assert_all,
     csv_field,
+    integer_field,
     strict_long,
     strip_trailing_empty_fields,
 )
@@ -34,6 +35,7 @@ __all__ = [
     "csv_field",
     "duration_sec",
     "format_run_name",
+    "integer_field",
     "parse_end_time",
     "parse_gmt_time",
     "parse_run_name",

@@ -6,6 +6,10 @@ fits in 64 bits. Spark's ``cast`` trims blanks and accepts ``1.0`` in some
 modes, so the shape is checked with a regular expression first and the value
 is read with ``try_cast``; anything else becomes null, and callers decide
 whether a null fails the job.
+
+:func:`integer_field` finds and checks field ``i`` with one anchored regular
+expression that only reads the line up to the end of that field, so a long
+trailing comment costs nothing and no array of all fields is built.
 """
 
 from __future__ import annotations
@@ -22,6 +26,16 @@ def strict_long(text: Column) -> Column:
     return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("long"))
 
 
+def integer_field(line: Column, index: int) -> Column:
+    """Field ``index`` (0-based, comma-separated) as a 64-bit integer.
+
+    Null when the field is missing, is not an optional sign followed by digits,
+    or does not fit in 64 bits. Later fields are not looked at.
+    """
+    pattern = "^" + "[^,]*," * index + "([+-]?[0-9]+)(?:,|$)"
+    return F.regexp_extract(line, pattern, 1).try_cast("long")
+
+
 def csv_field(line: Column, index: int) -> Column:
     """Field ``index`` (0-based) of a comma-split line; null when absent.
 

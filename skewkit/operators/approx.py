@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def approx_distinct(df: DataFrame, columns: dict[str, str], rsd: float = 0.01) -> DataFrame:
+def approx_distinct(df: DataFrame, columns: dict[str, str], rsd: float = 0.015) -> DataFrame:
     """One row with an estimated distinct count (double) per column; nulls ignored.
 
     ``columns`` maps output name -> input column. ``rsd`` is the relative

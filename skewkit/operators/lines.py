@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skewkit.functions.parsing import assert_all, csv_field, strict_long, strip_trailing_empty_fields
+from skewkit.functions.parsing import assert_all, integer_field
 
 
 def _bad_line(reason: str, line: Column) -> Column:
@@ -24,7 +24,7 @@ def required_field(line: Column, index: int) -> Column:
     Use where the value is always consumed (a grouping or sort key), so the
     check runs exactly once per line.
     """
-    value = strict_long(csv_field(line, index))
+    value = integer_field(line, index)
     return F.when(value.isNotNull(), value).otherwise(
         F.raise_error(_bad_line(f"field {index} is not an integer", line)).cast("long")
     )
@@ -40,7 +40,7 @@ def parse_fields(lines: DataFrame, fields: dict[str, int], line: str = "line") -
     text = F.col(line)
     parsed = lines.select(
         text.alias("__line"),
-        *[strict_long(csv_field(text, index)).alias(name) for name, index in fields.items()],
+        *[integer_field(text, index).alias(name) for name, index in fields.items()],
     )
     ok = F.lit(True)
     for name in fields:
@@ -49,19 +49,24 @@ def parse_fields(lines: DataFrame, fields: dict[str, int], line: str = "line") -
     return checked.select(*fields)
 
 
+# Two integers (optional sign, digits), then nothing but empty trailing fields.
+_PAIR_LINE = r"^[+-]?[0-9]+,[+-]?[0-9]+,*$"
+
+
 def parse_pairs(lines: DataFrame, line: str = "line", key: str = "k", value: str = "v") -> DataFrame:
     """``k,v`` lines as two bigint columns; any other shape fails the job.
 
     Empty fields at the end are dropped first, so ``1,2,`` is the pair (1, 2);
-    exactly two integer fields must remain.
+    exactly two integer fields must remain. One regular expression checks the
+    shape, and the two fields are cut out without splitting the line.
     """
-    fields = F.split(strip_trailing_empty_fields(F.col(line)), ",", -1)
+    text = F.col(line)
     parsed = lines.select(
-        F.col(line).alias("__line"),
-        F.size(fields).alias("__n"),
-        strict_long(F.try_element_at(fields, F.lit(1))).alias(key),
-        strict_long(F.try_element_at(fields, F.lit(2))).alias(value),
+        text.alias("__line"),
+        text.rlike(_PAIR_LINE).alias("__shape"),
+        F.substring_index(text, ",", 1).try_cast("long").alias(key),
+        F.substring_index(F.substring_index(text, ",", 2), ",", -1).try_cast("long").alias(value),
     )
-    ok = (F.col("__n") == 2) & F.col(key).isNotNull() & F.col(value).isNotNull()
+    ok = F.col("__shape") & F.col(key).isNotNull() & F.col(value).isNotNull()
     checked = parsed.where(assert_all(ok, _bad_line("not a pair of integers", F.col("__line"))))
     return checked.select(key, value)
