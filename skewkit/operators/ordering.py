@@ -88,7 +88,7 @@ def _number_rows(
     offsets = chunks.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0)))
     offsets = offsets.drop("__n")
     # One offsets row per part-file chunk; the file count bounds its size.
-    files = len(spark.read.text(path).inputFiles())
+    files = len(indexed.inputFiles())
     if files <= MAX_BROADCAST_FILES:
         offsets = F.broadcast(offsets)
     joined = indexed.join(offsets, list(chunk_cols))
