@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skewkit.session import shared_dir
+
 
 def approx_distinct(df: DataFrame, columns: dict[str, str], rsd: float = 0.015) -> DataFrame:
     """One row with an estimated distinct count (double) per column; nulls ignored.
@@ -114,8 +116,10 @@ def heavy_hitters(
     summaries = df.select(F.col(key).cast("long").alias(key)).mapInPandas(
         _misra_gries(counters, key), _SUMMARY_SCHEMA
     )
-    # At most `counters` + 1 rows per input partition; saved once so the total
-    # and the candidates come from the same pass.
+    # At most `counters` + 1 rows per input partition; saved once (in the
+    # session's shared checkpoint folder) so the total and the candidates come
+    # from the same pass over the input.
+    shared_dir(df.sparkSession)
     summaries = summaries.checkpoint(eager=True)
     total_row = summaries.where("is_total").agg(F.sum("count").alias("n")).first()
     n = int(total_row["n"] or 0) if total_row is not None else 0

@@ -74,7 +74,12 @@ def listed_task_spill(stages: DataFrame, tasks: DataFrame) -> DataFrame:
     """
     listed = stages.select(*STAGE_KEY).distinct()
     once = unique_tasks(tasks, "stage_id", "attempt_id", "memory_spill_bytes", "disk_spill_bytes")
-    matching = once.join(listed, STAGE_KEY, "left_semi")
+    # Sum per stage attempt first, so only one row per stage meets the stage list.
+    per_stage = once.groupBy(*STAGE_KEY).agg(
+        F.sum("memory_spill_bytes").alias("memory_spill_bytes"),
+        F.sum("disk_spill_bytes").alias("disk_spill_bytes"),
+    )
+    matching = per_stage.join(listed, STAGE_KEY, "left_semi")
     per_app = matching.groupBy("app_id").agg(
         F.sum("memory_spill_bytes").alias("memory_spill_bytes"),
         F.sum("disk_spill_bytes").alias("disk_spill_bytes"),

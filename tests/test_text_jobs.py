@@ -132,3 +132,12 @@ def test_parse_fields_validates_even_when_columns_are_dropped(spark):
         (1, 2, 3),
         (4, 5, -6),
     ]
+
+
+def test_command_line(spark, scratch):
+    path = _lines(spark, scratch, "cli-in", ["3,1,1", "1,1,1", "2,1,1"])
+    out = os.path.join(scratch, "cli-out")
+    assert tj.main(["keyed", path, out, "sort"]) == 0
+    got = [r["line"] for r in ordering.read_text_in_written_order(spark, out).orderBy("position").collect()]
+    assert got == ["1,1,1", "2,1,1", "3,1,1"]
+    assert tj.main(["keyed", path]) == 2
