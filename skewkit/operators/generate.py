@@ -79,6 +79,16 @@ def generate_ladder(
     )
 
 
+def write_ladder(ladder: DataFrame, path: str) -> None:
+    """Write a ladder as one folder per size (``size_tag=<tag>``) of ``id,value,skew_key`` lines.
+
+    The folder of a size is the text input of a keyed job at that size. Fails
+    if ``path`` exists.
+    """
+    lines = ladder.select("size_tag", F.concat_ws(",", "id", "value", "skew_key").alias("value"))
+    lines.write.mode("errorifexists").partitionBy("size_tag").text(path)
+
+
 def as_lines(records: DataFrame) -> DataFrame:
     """Records as the headerless ``id,value,skew_key`` text lines the keyed jobs read."""
     return records.select(F.concat_ws(",", "id", "value", "skew_key").alias("line"))

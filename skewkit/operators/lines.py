@@ -30,6 +30,14 @@ def required_field(line: Column, index: int) -> Column:
     )
 
 
+def key_by_field(lines: DataFrame, index: int, line: str = "line") -> DataFrame:
+    """(key, one): integer field ``index`` of every line with the constant 1, as a
+    keyed job maps lines before counting; a bad field fails the job."""
+    return lines.select(
+        required_field(F.col(line), index).alias("key"), F.lit(1).cast("long").alias("one")
+    )
+
+
 def parse_fields(lines: DataFrame, fields: dict[str, int], line: str = "line") -> DataFrame:
     """Typed columns from integer fields of each line; any bad line fails the job.
 

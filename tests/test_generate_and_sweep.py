@@ -44,6 +44,26 @@ def test_ladder_sizes_are_prefixes(spark):
     assert small.exceptAll(generate.generate_skewed(spark, 2000, 5)).count() == 0
 
 
+def test_ladder_folders_feed_the_keyed_jobs(spark, scratch):
+    from skewkit.plans import text_jobs
+    from skewkit.sources import text
+
+    path = os.path.join(scratch, "ladder")
+    generate.write_ladder(generate.generate_ladder(spark, [500, 1500], seed=9), path)
+    assert {"size_tag=500", "size_tag=1500"} <= set(os.listdir(path))
+    out = os.path.join(scratch, "ladder-reduce")
+    text_jobs.run_keyed_job(spark, os.path.join(path, "size_tag=1500"), out, "reduce")
+    total = text.read_pairs(spark, out).agg(F.sum("value")).first()[0]
+    assert total == 1500
+
+
+def test_key_by_field(spark):
+    from skewkit.operators.lines import key_by_field
+
+    df = spark.createDataFrame([("1,+7,3",), ("2,007,3,x",)], "line string")
+    assert [tuple(r) for r in key_by_field(df, 1).collect()] == [(7, 1), (7, 1)]
+
+
 def test_sweep_runs_every_cell(spark, sf0001, scratch):
     lines = spark.read.parquet(os.path.join(sf0001, "record_lines.parquet"))
     runs = sweep.run_sweep(spark, lines, os.path.join(scratch, "sweep"), copies=(1, 2)).collect()
