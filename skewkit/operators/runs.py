@@ -124,11 +124,15 @@ def grid_coverage(
 
     Columns: size, manager, workload, runs (distinct app_ids in the cell), status.
     """
-    spark = runs.sparkSession
-    cells = spark.createDataFrame(
-        [(s, m, w) for s in sizes for m in managers for w in workloads],
-        "size string, manager string, workload string",
+    grid = F.array(
+        *[
+            F.struct(F.lit(s).alias("size"), F.lit(m).alias("manager"), F.lit(w).alias("workload"))
+            for s in sizes
+            for m in managers
+            for w in workloads
+        ]
     )
+    cells = runs.sparkSession.range(1).select(F.inline(grid))
     per_cell = runs.groupBy("size", "manager", "workload").agg(
         F.count_distinct("app_id").alias("runs"),
         F.max(F.coalesce(F.col("completed"), F.lit(False))).alias("__any_finished"),
