@@ -58,11 +58,6 @@ def write_sorted_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
-def write_sorted_text(df: DataFrame, line: str, path: str) -> None:
-    """Write the ``line`` column of an ordered frame as text part files in global order."""
-    df.select(F.col(line).alias("value")).write.mode("errorifexists").text(path)
-
-
 # Above this many part files the offsets table is joined by shuffle, not broadcast.
 MAX_BROADCAST_FILES = 100_000
 

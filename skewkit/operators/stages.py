@@ -157,6 +157,39 @@ def task_outcomes(tasks: DataFrame) -> DataFrame:
     return per_stage.where(F.col("__unsuccessful") > 0).drop("__unsuccessful")
 
 
+def partition_skew(tasks: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per stage attempt: how much more input its largest partition read than the median one.
+
+    Over distinct successful tasks with a records_read count: tasks,
+    max_records_read, median_records_read (the lower median, from a
+    bounded-memory quantile sketch that is exact up to ``accuracy`` tasks),
+    skew_ratio (max / median, null when the median is 0) and hot_partition
+    (partition_index of the largest task; ties go to the smaller index).
+    """
+    records = F.col("metrics.records_read")
+    flat = tasks.select("*", records.alias("records_read"))
+    once = flat.select(
+        *TASK_KEY, "stage_id", "attempt_id", "partition_index", "status", "records_read"
+    ).distinct()
+    done = once.where((F.col("status") == "SUCCESS") & F.col("records_read").isNotNull())
+    largest = F.struct(F.col("records_read"), (-F.col("partition_index")).alias("neg_index"))
+    per_stage = done.groupBy(*STAGE_KEY).agg(
+        F.count(F.lit(1)).alias("tasks"),
+        F.max("records_read").alias("max_records_read"),
+        F.percentile_approx("records_read", 0.5, accuracy).alias("median_records_read"),
+        F.max(largest).alias("__largest"),
+    )
+    median = F.col("median_records_read")
+    return per_stage.select(
+        *STAGE_KEY,
+        "tasks",
+        "max_records_read",
+        "median_records_read",
+        F.when(median != 0, F.col("max_records_read") / median).alias("skew_ratio"),
+        (-F.col("__largest.neg_index")).cast("int").alias("hot_partition"),
+    )
+
+
 def retries(stages: DataFrame) -> DataFrame:
     """Per app_id: stages, stage_attempts, retried_stages, failed_attempts."""
     per_stage = unique_stages(stages, "status").groupBy("app_id", "stage_id").agg(

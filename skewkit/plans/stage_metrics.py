@@ -248,3 +248,21 @@ FROM d
 def stage_durations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Wall-clock duration of every stage attempt and its share of the application's total."""
     return stage_ops.stage_durations(_stages(spark, base_dir))
+
+
+STAGE_PARTITION_SKEW_SQL = """
+WITH once AS (SELECT DISTINCT app_id, task_id, stage_id, attempt_id, partition_index, status,
+                     metrics.records_read AS records_read FROM stage_tasks),
+d AS (SELECT * FROM once WHERE status = 'SUCCESS' AND records_read IS NOT NULL)
+SELECT app_id, stage_id, attempt_id, count(*) AS tasks, max(records_read) AS max_records_read,
+       quantile_disc(records_read, 0.5) AS median_records_read,
+       CASE WHEN quantile_disc(records_read, 0.5) <> 0
+            THEN max(records_read) / quantile_disc(records_read, 0.5) END AS skew_ratio,
+       CAST(arg_max(partition_index, (records_read, -partition_index)) AS INTEGER) AS hot_partition
+FROM d GROUP BY ALL
+"""
+
+
+def stage_partition_skew(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per stage attempt, the largest partition's input against the median, and which one it is."""
+    return stage_ops.partition_skew(_tasks(spark, base_dir))

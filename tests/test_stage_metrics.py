@@ -17,6 +17,7 @@ SQL_CASES = [
     ("failed_task_report", sm.FAILED_TASK_REPORT_SQL),
     ("stage_retry_report", sm.STAGE_RETRY_REPORT_SQL),
     ("stage_durations", sm.STAGE_DURATIONS_SQL),
+    ("stage_partition_skew", sm.STAGE_PARTITION_SKEW_SQL),
 ]
 
 
