@@ -53,9 +53,15 @@ def approx_quantiles(
     sketches = df.agg(
         *[F.percentile_approx(src, probs, accuracy).alias(out) for out, src in columns.items()]
     )
+    # A column with no non-null value has no sketch; it still gets one (null) row per p.
+    no_values = F.array(*[F.lit(None) for _ in probs])
     zipped = F.arrays_zip(
         F.array(*[F.lit(p) for p in probs]).alias("p"),
-        *[F.col(out).alias(out) for out in columns],
+        *[
+            F.coalesce(F.col(out), no_values.cast(f"array<{df.schema[src].dataType.simpleString()}>"))
+            .alias(out)
+            for out, src in columns.items()
+        ],
     )
     return sketches.select(F.inline(zipped)).select(
         F.col("p").cast("double").alias("p"), *[F.col(out) for out in columns]

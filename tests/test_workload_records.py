@@ -124,3 +124,12 @@ def test_heavy_hitters_small_summary(spark):
     got = {r["k"]: r["est_share"] for r in approx.heavy_hitters(rows, "k", 0.05, counters=50).collect()}
     assert set(got) == {1, 2}
     assert abs(got[1] - 0.3) <= 1 / 51 and abs(got[2] - 0.1) <= 1 / 51
+
+
+def test_quantiles_of_an_all_null_column(spark):
+    from skewkit.operators import approx
+
+    df = spark.createDataFrame([(None, 1), (None, 2)], "k bigint, v bigint")
+    out = approx.approx_quantiles(df, {"key_q": "k", "value_q": "v"}, [0.1, 0.5, 0.9]).collect()
+    assert [r["key_q"] for r in out] == [None, None, None]
+    assert [r["value_q"] for r in out] == [1, 1, 2]
