@@ -133,3 +133,19 @@ def test_quantiles_of_an_all_null_column(spark):
     out = approx.approx_quantiles(df, {"key_q": "k", "value_q": "v"}, [0.1, 0.5, 0.9]).collect()
     assert [r["key_q"] for r in out] == [None, None, None]
     assert [r["value_q"] for r in out] == [1, 1, 2]
+
+
+@pytest.mark.parametrize("folder", ["sf001", "sf01"])
+def test_balanced_skew_sort_writes_even_parts(spark, request, folder):
+    import os
+
+    base = request.getfixturevalue(folder)
+    df = wr.balanced_skew_sort(spark, base)
+    out = os.path.dirname(df.inputFiles()[0].replace("file:", ""))
+    sizes = spark.read.parquet(out).groupBy(F.col("_metadata.file_name")).count().collect()
+    total = sum(r["count"] for r in sizes)
+    copies = duck(base).sql(
+        "SELECT max(c) FROM (SELECT count(*) c FROM records GROUP BY skew_key, id)"
+    ).fetchall()[0][0]
+    assert len(sizes) == 200
+    assert max(r["count"] for r in sizes) <= 2 * math.ceil(total / 200) + copies
