@@ -24,10 +24,9 @@ def required_field(line: Column, index: int) -> Column:
     Use where the value is always consumed (a grouping or sort key), so the
     check runs exactly once per line.
     """
-    value = integer_field(line, index)
-    return F.when(value.isNotNull(), value).otherwise(
-        F.raise_error(_bad_line(f"field {index} is not an integer", line)).cast("long")
-    )
+    # coalesce evaluates the field once and reaches raise_error only when it is null.
+    failure = F.raise_error(_bad_line(f"field {index} is not an integer", line)).cast("long")
+    return F.coalesce(integer_field(line, index), failure)
 
 
 def key_by_field(lines: DataFrame, index: int, line: str = "line") -> DataFrame:
