@@ -1,6 +1,6 @@
 """Jobs over raw Spark event-log lines (``event_log_lines``: file, line_no, line).
 
-They rebuild the study's metrics straight from the logs, without a history
+They rebuild the run metrics straight from the logs, without a history
 server: the application table, shuffle volume per stage attempt, spill per
 task, stage timelines, and the whole per-run report. Lines that are not
 valid JSON (logs cut off by a crash) are set aside in their own table.

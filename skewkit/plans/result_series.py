@@ -1,7 +1,7 @@
 """Jobs over historical benchmark result rows (``bench_results``).
 
-They repair mislabelled rows, then reshape the results into what the study's
-charts and conclusions need: runtime and spill curves per series, a size by
+They repair mislabelled rows, then reshape the results into what a benchmark
+study's charts and conclusions need: runtime and spill curves per series, a size by
 workload pivot, gap-filled shuffle-write and shuffle-read curves, manager
 and skew ratios, and least-squares scaling fits.
 

@@ -1,6 +1,6 @@
 """Jobs over the saved application listing (``apps``).
 
-They turn the listing into the study's runtime table and the checks around
+They turn the listing into the runtime table of benchmark runs and the checks around
 it: which grid cells ran, which runs are unfinished, which overlapped in
 time, and how runtimes compare across repeated runs of a cell.
 
@@ -20,7 +20,7 @@ from skewkit.sources.keyed_table import read_keyed_table, upsert
 from skewkit.sources.results import read_results, write_results
 from skewkit.sources.tables import read_table
 
-# The study's grid: six sizes (millions of rows), two shuffle managers, three workloads.
+# The benchmark grid: six sizes (millions of rows), two shuffle managers, three workloads.
 GRID_SIZES = ["2m", "4m", "8m", "16m", "32m", "64m"]
 GRID_MANAGERS = ["hash", "sort"]
 GRID_WORKLOADS = ["reduce", "sort", "sort-skew"]

@@ -1,13 +1,14 @@
 """The benchmark sweep: every workload at every ladder size under each shuffle configuration.
 
-The study ran its three main-job workloads at six data sizes under two
-shuffle managers and compared runtimes. Spark no longer has a choice of
-shuffle manager; the configurations swept here are the shuffle settings a
-user still controls (by default adaptive execution on or off, which decides
-whether small shuffle partitions are merged and skewed ones split at run
-time). Each run is named ``Bench-<config>-<workload>-<size>`` like the
-study's runs, set as the Spark job description so its stages can be found in
-the event log, and timed from submission to committed output.
+A benchmark study runs the three main-job workloads at several data sizes
+under each shuffle configuration and compares runtimes. Current Spark has no
+choice of shuffle manager, so the configurations swept here are the shuffle
+settings a user controls (by default adaptive execution on or off, which
+decides whether small shuffle partitions are merged and skewed ones split at
+run time). Each run is named ``Bench-<config>-<workload>-<size>``, like the
+runs in the application listing, set as the Spark job description so its
+stages can be found in the event log, and timed from submission to
+committed output.
 
 Ladder sizes are whole copies of the input lines (1x, 2x, 4x, ...), so every
 run reads all of the input and the work grows with it.

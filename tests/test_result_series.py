@@ -1,4 +1,4 @@
-"""Jobs over benchmark result rows, compared with SQL and with values from the study."""
+"""Jobs over benchmark result rows, compared with SQL and with worked example values."""
 
 from __future__ import annotations
 
