@@ -65,11 +65,20 @@ def _end_ms() -> Column:
     return F.max(F.when(_is(ev.APPLICATION_END), F.col("event.Timestamp")))
 
 
+def _starts(valid: DataFrame) -> DataFrame:
+    """(app_id, __start) from start events only: about one row per application.
+
+    The name is text, so this aggregation is sort-based; restricting it to the
+    start events keeps every other event out of that sort.
+    """
+    return valid.where(_is(ev.APPLICATION_START)).groupBy("app_id").agg(_start_event().alias("__start"))
+
+
 def application_times(events: DataFrame) -> DataFrame:
     """Per application with a start event: name, start_ts, end_ts, runtime_sec."""
     valid = events.where(F.col("valid"))
-    per_app = valid.groupBy("app_id").agg(_start_event().alias("__start"), _end_ms().alias("__end_ms"))
-    started = per_app.where(F.col("__start").isNotNull())
+    ends = valid.groupBy("app_id").agg(_end_ms().alias("__end_ms"))
+    started = _starts(valid).join(ends, "app_id", "left")
     start_ts = F.timestamp_millis(F.col("__start.t"))
     end_ts = F.timestamp_millis(F.col("__end_ms"))
     return started.select(
@@ -116,15 +125,8 @@ def stage_timeline(events: DataFrame) -> DataFrame:
     )
 
 
-def app_totals(events: DataFrame) -> DataFrame:
-    """One aggregation per application of everything the run report needs.
-
-    Columns: app_id, __start (struct of start time and name, null without a
-    start event), __end_ms, and the byte totals __remote, __local, __write,
-    __mem, __disk over task-end events (null when the app has none). The same aggregation
-    runs as a batch job and as the state of the streaming ingest.
-    """
-    valid = events.where(F.col("valid"))
+def _counters() -> list[Column]:
+    """Aggregates of the end time and the byte totals over task-end events (null without any)."""
     metrics = F.col("event.Task Metrics")
     read = metrics["Shuffle Read Metrics"]
     is_task = _is(ev.TASK_END)
@@ -132,15 +134,38 @@ def app_totals(events: DataFrame) -> DataFrame:
     def task_sum(c: Column) -> Column:
         return F.sum(F.when(is_task, _zero_if_null(c)))
 
-    return valid.groupBy("app_id").agg(
-        _start_event().alias("__start"),
+    return [
         _end_ms().alias("__end_ms"),
         task_sum(read["Remote Bytes Read"]).alias("__remote"),
         task_sum(read["Local Bytes Read"]).alias("__local"),
         task_sum(metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]).alias("__write"),
         task_sum(metrics["Memory Bytes Spilled"]).alias("__mem"),
         task_sum(metrics["Disk Bytes Spilled"]).alias("__disk"),
-    )
+    ]
+
+
+def app_totals(events: DataFrame) -> DataFrame:
+    """Everything the run report needs, one row per application with a start event.
+
+    Columns: app_id, __start (struct of start time and name), __end_ms, and the
+    byte totals __remote, __local, __write, __mem, __disk over task-end events
+    (null when the app has none). The counters are a hash aggregation over all
+    events; only start events go through the aggregation that carries the name.
+    """
+    valid = events.where(F.col("valid"))
+    counters = valid.groupBy("app_id").agg(*_counters())
+    return _starts(valid).join(counters, "app_id", "left")
+
+
+def app_totals_state(events: DataFrame) -> DataFrame:
+    """The columns of :func:`app_totals` as one aggregation, for a streaming query.
+
+    A stream keeps this aggregation as its state; each micro-batch is bounded,
+    so carrying the name through it costs little. Rows of apps whose start
+    event has not arrived yet have a null __start.
+    """
+    valid = events.where(F.col("valid"))
+    return valid.groupBy("app_id").agg(_start_event().alias("__start"), *_counters())
 
 
 def report_from_totals(totals: DataFrame) -> DataFrame:

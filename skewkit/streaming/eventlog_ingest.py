@@ -2,7 +2,7 @@
 
 Lines arrive in any order and in batches of any size; every metric of the
 report is an aggregation keyed by application (see
-``operators.eventlog.app_totals``), so the report is the same whatever the
+``operators.eventlog.app_totals_state``), so the report is the same whatever the
 order. Two streaming queries read the same files:
 
 * the report query keeps the per-application totals as streaming state and,
@@ -54,7 +54,7 @@ def run_eventlog_ingest(
         upsert(spark, quarantine_path, batch, ["file", "line_no"])
 
     report = (
-        ev_ops.app_totals(events)
+        ev_ops.app_totals_state(events)
         .writeStream.outputMode("update")
         .foreachBatch(write_report)
         .option("checkpointLocation", f"{checkpoint_path}/report")
