@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from skewkit.plans.text_jobs import KEYED_WORKLOADS, keyed_job_frame
 from skewkit.session import new_output_dir
 from skewkit.sources import text
+from skewkit.sources.results import read_results, write_results
 from skewkit.sources.tables import table_path
 
 # Session settings of each swept shuffle configuration.
@@ -105,6 +106,12 @@ def run_sweep(
 
 
 def benchmark_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Sweep the stored workload lines at 1x, 2x and 4x under each configuration."""
+    """Sweep the stored workload lines at 1x, 2x and 4x under each configuration.
+
+    The run records are also written as a headered CSV results table
+    (``runs`` beside the run outputs) and read back from it.
+    """
     lines = text.read_lines(spark, table_path(base_dir, "record_lines"), "parquet")
-    return run_sweep(spark, lines, new_output_dir(spark, "benchmark_sweep"))
+    root = new_output_dir(spark, "benchmark_sweep")
+    write_results(run_sweep(spark, lines, f"{root}/outputs"), f"{root}/runs")
+    return read_results(spark, f"{root}/runs", RUN_SCHEMA)
