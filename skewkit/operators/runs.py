@@ -168,21 +168,27 @@ def latest_per_cell(runs: DataFrame) -> DataFrame:
     )
 
 
-def overlapping_pairs(runs: DataFrame, bucket_sec: int = 3600) -> DataFrame:
+def overlapping_pairs(runs: DataFrame, bucket_sec: float | None = None) -> DataFrame:
     """Pairs of runs whose [start, end) intervals overlap, each pair once (a < b).
 
     A range join: every run is listed in each time bucket it touches, runs are
     equi-joined on the bucket, and a pair is kept only in the bucket holding
-    the later of the two starts, so it is reported once. No pair of
-    non-overlapping runs that share no bucket is ever formed.
+    the later of the two starts, so it is reported once. Only runs that share
+    a bucket are ever compared. Without ``bucket_sec`` the bucket width is the
+    median run duration (from a quantile sketch), so a typical run touches one
+    or two buckets and few compared pairs fail to overlap.
     Columns: app_id_a, app_id_b, overlap_sec.
     """
-    width = bucket_sec * 1000
     timed = runs.select(
         "app_id",
         F.unix_millis("start_ts").alias("s"),
         F.unix_millis("end_ts").alias("e"),
     ).where(F.col("s").isNotNull() & F.col("e").isNotNull())
+    if bucket_sec is None:
+        median = timed.agg(F.percentile_approx(F.col("e") - F.col("s"), 0.5).alias("m")).first()
+        width = max(int(median["m"] or 0), 1000) if median is not None else 1000
+    else:
+        width = max(int(bucket_sec * 1000), 1)
     first = F.floor(F.col("s") / width)
     last = F.floor(F.greatest(F.col("e") - 1, F.col("s")) / width)
     bucketed = timed.select("*", F.explode(F.sequence(first, last)).alias("bucket"))

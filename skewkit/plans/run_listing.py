@@ -298,7 +298,9 @@ FROM fin a JOIN fin b ON a.app_id < b.app_id AND a.start_ts < b.end_ts AND b.sta
 )
 
 
-def overlapping_runs(spark: SparkSession, base_dir: str, bucket_sec: int = 3600) -> DataFrame:
+def overlapping_runs(
+    spark: SparkSession, base_dir: str, bucket_sec: float | None = None
+) -> DataFrame:
     """Pairs of finished runs that overlapped in time, with the overlap in seconds."""
     finished = _runs(spark, base_dir).where(F.col("completed"))
     return run_ops.overlapping_pairs(finished, bucket_sec)

@@ -46,6 +46,41 @@ def test_name_parsing_examples(spark):
 
 
 def test_overlap_bucket_width_does_not_matter(spark, sf001):
-    a = to_pandas(rl.overlapping_runs(spark, sf001, 60)).sort_values(["app_id_a", "app_id_b"])
-    b = to_pandas(rl.overlapping_runs(spark, sf001, 86400)).sort_values(["app_id_a", "app_id_b"])
-    assert a.reset_index(drop=True).equals(b.reset_index(drop=True))
+    frames = [
+        to_pandas(rl.overlapping_runs(spark, sf001, width)).sort_values(["app_id_a", "app_id_b"])
+        for width in (None, 0.5, 60, 86400)
+    ]
+    for other in frames[1:]:
+        assert frames[0].reset_index(drop=True).equals(other.reset_index(drop=True))
+
+
+def test_overlaps_match_brute_force(spark):
+    import datetime as dt
+    import random
+
+    from skewkit.operators.runs import overlapping_pairs
+
+    # Made-up run intervals: many short runs, some long ones, touching and nested ones.
+    rnd = random.Random(3)
+    base = dt.datetime(2026, 3, 1)
+    rows = []
+    for i in range(120):
+        start = base + dt.timedelta(milliseconds=rnd.randrange(0, 4 * 3600 * 1000))
+        length = rnd.choice([0, 500, 20_000, 90_000, 2 * 3600 * 1000])
+        rows.append((f"app-{i:03d}", start, start + dt.timedelta(milliseconds=length)))
+    rows.append(("app-touch-a", base, base + dt.timedelta(seconds=10)))
+    rows.append(("app-touch-b", base + dt.timedelta(seconds=10), base + dt.timedelta(seconds=20)))
+    runs = spark.createDataFrame(rows, "app_id string, start_ts timestamp, end_ts timestamp")
+    expected = set()
+    for a in rows:
+        for b in rows:
+            if a[0] < b[0] and a[1] < b[2] and b[1] < a[2]:
+                overlap = (min(a[2], b[2]) - max(a[1], b[1])).total_seconds()
+                expected.add((a[0], b[0], round(overlap, 3)))
+    assert expected
+    for width in (None, 1, 60, 3600):
+        got = {
+            (r["app_id_a"], r["app_id_b"], round(r["overlap_sec"], 3))
+            for r in overlapping_pairs(runs, width).collect()
+        }
+        assert got == expected, width
