@@ -12,7 +12,7 @@ long stage details and everything else.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -109,19 +109,26 @@ def parse_events(lines: DataFrame, file: str = "file", line: str = "line") -> Da
 
 
 def read_event_log_files(spark: SparkSession, path: str) -> DataFrame:
-    """Event-log files as (file, line_no, line) rows; ``.zstd`` and other codecs are decoded.
+    """Event-log files under ``path`` as (file, line_no, line) rows; compressed logs are decoded.
 
-    ``line_no`` is 1-based within each file chunk read by one task, which is
-    the whole file for compressed logs (they are not split).
+    ``line_no`` is the 1-based line number within the file. A file chunk is read
+    by one task in order, so row ids inside a chunk are consecutive; lines are
+    counted per chunk, the counts become per-file offsets (one small row per
+    chunk) and are joined back, so no log is gathered into a single task.
     """
-    from pyspark.sql import Window
-
     raw = spark.read.option("recursiveFileLookup", True).text(path).select(
         F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("__start"),
         F.col("value").alias("line"),
         F.monotonically_increasing_id().alias("__id"),
     )
-    first = Window.partitionBy("file")
-    return raw.select(
-        "file", ((F.col("__id") - F.min("__id").over(first)) + 1).alias("line_no"), "line"
+    chunks = raw.groupBy("file", "__start").agg(
+        F.count(F.lit(1)).alias("__n"), F.min("__id").alias("__first")
+    )
+    before = Window.partitionBy("file").orderBy("__start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = chunks.select(
+        "file", "__start", "__first", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset")
     )
+    numbered = raw.join(offsets, ["file", "__start"])
+    line_no = F.col("__offset") + (F.col("__id") - F.col("__first")) + 1
+    return numbered.select("file", line_no.alias("line_no"), "line")

@@ -57,3 +57,21 @@ def test_report_from_a_real_event_log(spark, scratch):
     assert ev_ops.quarantined(events).count() == 0
     io = ev_ops.stage_io(events).collect()
     assert sum(r["shuffle_write_bytes"] for r in io) == sum(r["shuffle_read_bytes"] for r in io)
+
+
+def test_line_numbers_of_split_files(spark, scratch):
+    """A plain log file read in several chunks is still numbered 1..n in file order."""
+    folder = os.path.join(tempfile.mkdtemp(prefix="plainlog-", dir=scratch), "eventlog_v2_app-9")
+    os.makedirs(folder)
+    # Made-up event lines for the test.
+    lines = [f'{{"Event":"SparkListenerLogStart","N":{i},"Pad":"{"x" * 200}"}}' for i in range(3000)]
+    with open(os.path.join(folder, "events_1_app-9"), "w") as handle:
+        handle.write("\n".join(lines) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        rows = eventlog.read_event_log_files(spark, folder)
+        assert rows.rdd.getNumPartitions() > 1
+        got = sorted((r["line_no"], r["line"]) for r in rows.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == list(enumerate(lines, start=1))
