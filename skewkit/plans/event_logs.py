@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skewkit.operators import eventlog as ev_ops
@@ -163,9 +164,13 @@ def run_event_log_report(
     earlier output) and the lines that are not valid JSON as a Parquet table
     at ``quarantine_path`` (also replaced). The lines are parsed once: the
     parsed columns the two outputs need are kept on the executors while both
-    are written.
+    are written, with the raw text kept only for the invalid lines.
     """
-    events = eventlog.parse_events(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = eventlog.parse_events(lines)
+    slim = parsed.select(
+        "file", "line_no", "app_id", "valid", "event", F.when(~F.col("valid"), F.col("line")).alias("line")
+    )
+    events = slim.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         ev_ops.quarantined(events).write.mode("overwrite").parquet(quarantine_path)
         write_results(ev_ops.run_report(events), report_path)
