@@ -49,13 +49,18 @@ def salt_slot(salts: int, row_id: Column | None = None) -> Column:
 
 
 def group_then_sum(
-    df: DataFrame, key: str, value: str, spread: int = 16, row_id: Column | None = None
+    df: DataFrame, key: str, value: str, spread: int | None = None, row_id: Column | None = None
 ) -> DataFrame:
     """Same rows as :func:`sum_by_key`, but every row is exchanged before any summing.
 
     The exchange is hash-partitioned on ``(key, slot)`` with ``spread`` slots per
-    key, so a hot key lands on up to ``spread`` reducers instead of one.
+    key, so a hot key lands on up to ``spread`` reducers instead of one. By
+    default ``spread`` is the session's shuffle partition count, so however
+    large the hot key, it is divided over all reducers; a cold key gets at
+    most one partial row per slot that holds any of its rows.
     """
+    if spread is None:
+        spread = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     moved = df.select(
         F.col(key), F.col(value).cast("long").alias(value), salt_slot(spread, row_id).alias(_SALT)
     ).repartition(key, _SALT)

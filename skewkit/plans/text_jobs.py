@@ -80,7 +80,7 @@ def run_keyed_job(
 
 
 def pair_job_frame(
-    line_df: DataFrame, op: str, spread: int = 16, row_id: Column | None = None
+    line_df: DataFrame, op: str, spread: int | None = None, row_id: Column | None = None
 ) -> DataFrame:
     """The lazy (k, total) result of a pair-job operation over a frame of lines."""
     pairs = lines.parse_pairs(line_df)

@@ -51,7 +51,9 @@ def sum_value_by_skew_key(spark: SparkSession, base_dir: str) -> DataFrame:
     return keyed.sum_by_key(_records(spark, base_dir), "skew_key", "value")
 
 
-def group_then_sum_by_skew_key(spark: SparkSession, base_dir: str, spread: int = 16) -> DataFrame:
+def group_then_sum_by_skew_key(
+    spark: SparkSession, base_dir: str, spread: int | None = None
+) -> DataFrame:
     """The heavy-shuffle variant: every row crosses the exchange before summing.
 
     Same rows as :func:`sum_value_by_skew_key`; see ``keyed.group_then_sum``
