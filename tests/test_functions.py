@@ -14,6 +14,7 @@ def _one(spark, expr, value, schema="s string"):
 
 
 def test_strict_integers(spark):
+    # Made-up field texts, malformed on purpose.
     cases = {"+0042": 42, "0042": 42, "-7": -7, " 7": None, "7 ": None, "1.0": None, "": None,
              "99999999999999999999": None, "x": None}
     for text, expected in cases.items():

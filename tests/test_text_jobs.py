@@ -53,6 +53,7 @@ def test_reduce_counts_and_writes_pairs(spark, scratch):
     assert written == ["(-2,2)", "(7,3)"]
 
 
+# Made-up malformed lines for the test.
 @pytest.mark.parametrize(
     "bad",
     ["1,,3", "1, 2,3", "1,2.0,3", "1", "", "1,99999999999999999999,3"],
@@ -115,6 +116,7 @@ def test_pair_parsing_rules(spark, scratch):
     tj.run_pair_job(spark, good, out, "group")
     got = dict((r["key"], r["value"]) for r in text.read_pairs(spark, out).collect())
     assert got == {1: 2147483654, -3: -4}
+    # Made-up malformed pair lines for the test.
     for bad in ["1,2,3", "1", "a,2", "1 ,2", ",1,2"]:
         path = _lines(spark, scratch, f"pairs-bad-{abs(hash(bad))}", ["1,2", bad])
         with pytest.raises(Exception):
@@ -141,3 +143,44 @@ def test_command_line(spark, scratch):
     got = [r["line"] for r in ordering.read_text_in_written_order(spark, out).orderBy("position").collect()]
     assert got == ["1,1,1", "2,1,1", "3,1,1"]
     assert tj.main(["keyed", path]) == 2
+
+
+def _reference_field(line: str, index: int):
+    """Plain-Python statement of a strict integer field: sign, digits, 64 bits."""
+    fields = line.split(",")
+    if index >= len(fields):
+        return None
+    text = fields[index]
+    digits = text[1:] if text[:1] in "+-" else text
+    if not digits or not digits.isdigit() or not digits.isascii():
+        return None
+    value = int(text)
+    return value if -(2**63) <= value < 2**63 else None
+
+
+def _reference_pair(line: str):
+    fields = line.rstrip(",").split(",")
+    if len(fields) != 2:
+        return None
+    k, v = (_reference_field(f, 0) for f in fields)
+    return None if k is None or v is None else (k, v)
+
+
+def test_parsers_agree_with_plain_python(spark):
+    import random
+
+    from skewkit.functions.parsing import integer_field
+
+    # Made-up random lines over an alphabet of digits, signs, commas, blanks and dots.
+    rnd = random.Random(11)
+    alphabet = "0123456789+-,. ,,9"
+    lines = ["".join(rnd.choice(alphabet) for _ in range(rnd.randrange(0, 14))) for _ in range(3000)]
+    lines += ["9223372036854775807,-9223372036854775808,1", "9223372036854775808,1,1", "+0,-0,00,"]
+    df = spark.createDataFrame([(i, l) for i, l in enumerate(lines)], "i int, line string")
+    got = df.select("i", *[integer_field(F.col("line"), j).alias(f"f{j}") for j in range(3)]).collect()
+    for row in got:
+        for j in range(3):
+            assert row[f"f{j}"] == _reference_field(lines[row["i"]], j), (lines[row["i"]], j)
+    pairs_ok = [l for l in lines if _reference_pair(l) is not None]
+    parsed = parse_pairs(spark.createDataFrame([(l,) for l in pairs_ok], "line string")).collect()
+    assert sorted(tuple(r) for r in parsed) == sorted(_reference_pair(l) for l in pairs_ok)
