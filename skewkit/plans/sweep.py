@@ -3,9 +3,10 @@
 A benchmark study runs the three main-job workloads at several data sizes
 under each shuffle configuration and compares runtimes. Current Spark has no
 choice of shuffle manager, so the configurations swept here are the shuffle
-settings a user controls (by default adaptive execution on or off, which
-decides whether small shuffle partitions are merged and skewed ones split at
-run time). Each run is named ``Bench-<config>-<workload>-<size>``, like the
+choices a user controls: adaptive execution on or off (which decides whether
+small shuffle partitions are merged and skewed ones split at run time), and
+whether the sorts split ties on a hot key (without it, every line of the hot
+key meets in one range partition). Each run is named ``Bench-<config>-<workload>-<size>``, like the
 runs in the application listing, set as the Spark job description so its
 stages can be found in the event log, and timed from submission to
 committed output.
@@ -29,10 +30,11 @@ from skewkit.sources import text
 from skewkit.sources.results import read_results, write_results
 from skewkit.sources.tables import table_path
 
-# Session settings of each swept shuffle configuration.
-SHUFFLE_CONFIGS: dict[str, dict[str, str]] = {
-    "adaptive": {"spark.sql.adaptive.enabled": "true"},
-    "static": {"spark.sql.adaptive.enabled": "false"},
+# Each swept shuffle configuration: session settings, and whether sorts split ties.
+SHUFFLE_CONFIGS: dict[str, tuple[dict[str, str], bool]] = {
+    "adaptive": ({"spark.sql.adaptive.enabled": "true"}, True),
+    "static": ({"spark.sql.adaptive.enabled": "false"}, True),
+    "unsplit": ({"spark.sql.adaptive.enabled": "true"}, False),
 }
 
 RUN_SCHEMA = T.StructType(
@@ -78,13 +80,13 @@ def run_sweep(
     output_root: str,
     copies: Sequence[int] = (1, 2, 4),
     workloads: Sequence[str] = KEYED_WORKLOADS,
-    configs: Mapping[str, Mapping[str, str]] = SHUFFLE_CONFIGS,
+    configs: Mapping[str, tuple[Mapping[str, str], bool]] = SHUFFLE_CONFIGS,
 ) -> DataFrame:
     """Run the grid and return one row per run with its runtime in seconds."""
     records = []
     for factor in copies:
         size = f"{factor}x"
-        for config, settings in configs.items():
+        for config, (settings, split_ties) in configs.items():
             for workload in workloads:
                 name = f"Bench-{config}-{workload}-{size}"
                 out = f"{output_root.rstrip('/')}/{name}"
@@ -92,7 +94,9 @@ def run_sweep(
                 spark.sparkContext.setJobDescription(name)
                 try:
                     started = time.perf_counter()
-                    result = keyed_job_frame(replicate(lines, factor), workload)
+                    result = keyed_job_frame(
+                        replicate(lines, factor), workload, split_ties=split_ties
+                    )
                     if workload == "reduce":
                         text.write_pairs(result, "key", "count", out)
                     else:

@@ -47,15 +47,24 @@ def _row_id(input_format: str) -> Column | None:
     return parquet_row_id() if input_format == "parquet" else None
 
 
-def keyed_job_frame(line_df: DataFrame, workload: str, row_id: Column | None = None) -> DataFrame:
+def keyed_job_frame(
+    line_df: DataFrame, workload: str, row_id: Column | None = None, split_ties: bool = True
+) -> DataFrame:
     """The lazy result of a main-job workload over a frame of lines.
 
     ``reduce`` gives (key, count); the sorts give (sort_key, line) in order,
-    with ties split by ``row_id`` (see ``ordering.spread_sort``).
+    with ties split by ``row_id`` (see ``ordering.spread_sort``). With
+    ``split_ties=False`` the sorts order by the key alone, so all lines of a
+    hot key meet in one range partition (kept to measure that cost).
     """
     if workload == "reduce":
         keys = line_df.select(lines.required_field(F.col("line"), _REDUCE_FIELD).alias("key"))
         return keyed.count_by_key(keys, "key")
+    if workload in _SORT_FIELD and not split_ties:
+        keyed_lines = line_df.select(
+            lines.required_field(F.col("line"), _SORT_FIELD[workload]).alias("sort_key"), "line"
+        )
+        return keyed_lines.orderBy(F.col("sort_key").asc_nulls_first())
     if workload in _SORT_FIELD:
         tie = row_id if row_id is not None else F.monotonically_increasing_id()
         keyed_lines = line_df.select(

@@ -67,7 +67,7 @@ def test_key_by_field(spark):
 def test_sweep_runs_every_cell(spark, sf0001, scratch):
     lines = spark.read.parquet(os.path.join(sf0001, "record_lines.parquet"))
     runs = sweep.run_sweep(spark, lines, os.path.join(scratch, "sweep"), copies=(1, 2)).collect()
-    assert len(runs) == 2 * 2 * 3
+    assert len(runs) == 2 * 3 * 3
     assert all(r["runtime_sec"] > 0 for r in runs)
     for r in runs:
         assert os.path.exists(os.path.join(r["output_path"], "_SUCCESS"))
