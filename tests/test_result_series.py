@@ -76,3 +76,17 @@ def test_pivot_and_ratio_examples(spark):
          / series.mean_where(F.col("manager") == "hash", F.col("runtime_sec"))).alias("r")
     ).first()["r"]
     assert round(ratio, 3) == 1.246
+
+
+def test_linear_fit_edge_cases(spark):
+    points = spark.createDataFrame(
+        [("flat", 2, 5.0), ("flat", 4, 5.0), ("flat", 8, 5.0), ("same_x", 4, 1.0), ("same_x", 4, 3.0),
+         ("one", 2, 7.0), ("line", 2, 1.0), ("line", 4, 2.0)],
+        "k string, size_num int, y double",
+    )
+    got = {r["k"]: r for r in series.linear_fit(points, ["k"], "size_num", "y").collect()}
+    assert (got["flat"]["slope"], got["flat"]["intercept"], got["flat"]["r2"]) == (0.0, 5.0, 1.0)
+    assert (got["line"]["slope"], got["line"]["intercept"], got["line"]["r2"]) == (0.5, 0.0, 1.0)
+    for k in ("same_x", "one"):
+        assert got[k]["slope"] is None and got[k]["intercept"] is None and got[k]["r2"] is None
+    assert (got["same_x"]["points"], got["same_x"]["min_sec"], got["same_x"]["max_sec"]) == (2, 1.0, 3.0)
