@@ -178,6 +178,19 @@ def run_event_log_report(
         events.unpersist()
 
 
+def run_event_log_folder_report(
+    spark: SparkSession, log_root: str, report_path: str, quarantine_path: str
+) -> DataFrame:
+    """The metrics job over the application log folders (``eventlog_v2_<app>/``) in ``log_root``.
+
+    Only files inside those folders are read; compressed logs are decoded by
+    the file reader. Returns the report read back from ``report_path``.
+    """
+    lines = eventlog.read_event_log_files(spark, f"{log_root.rstrip('/')}/eventlog_v2_*")
+    run_event_log_report(spark, lines, report_path, quarantine_path)
+    return read_results(spark, report_path, RUN_REPORT_SCHEMA)
+
+
 def eventlog_run_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the event-log metrics job on the stored lines and read back the report it wrote."""
     out = new_output_dir(spark, "eventlog_run_report")

@@ -9,6 +9,7 @@ import tempfile
 import textwrap
 
 from skewkit.operators import eventlog as ev_ops
+from skewkit.plans import event_logs
 from skewkit.sources import eventlog
 
 _APP = textwrap.dedent(
@@ -58,6 +59,14 @@ def test_report_from_a_real_event_log(spark, scratch):
     io = ev_ops.stage_io(events).collect()
     assert sum(r["shuffle_write_bytes"] for r in io) == sum(r["shuffle_read_bytes"] for r in io)
 
+    written = event_logs.run_event_log_folder_report(
+        spark, log_dir, os.path.join(log_dir, "report"), os.path.join(log_dir, "quarantine")
+    ).collect()
+    assert [(r["app_id"], r["workload"], r["has_tasks"]) for r in written] == [
+        (row["app_id"], "sort-skew", True)
+    ]
+    assert spark.read.parquet(os.path.join(log_dir, "quarantine")).count() == 0
+
 
 def test_line_numbers_of_split_files(spark, scratch):
     """A plain log file read in several chunks is still numbered 1..n in file order."""
