@@ -94,3 +94,18 @@ def test_eventlog_ingest_matches_batch_across_restart(spark, request, folder, sc
     assert len(mid) <= len(got)
     bad = to_pandas(eventlog_ingest.read_quarantine(spark, quarantine))
     assert_frames_match(bad, to_pandas(ev_ops.quarantined(eventlog.parse_events(lines))))
+
+
+def test_upsert_recovers_from_a_half_written_version(spark, scratch):
+    from skewkit.sources.keyed_table import latest_version, upsert
+
+    path = tempfile.mkdtemp(prefix="halfway-", dir=scratch)
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    assert upsert(spark, path, rows, ["k"]) == 1
+    # A write of version 2 that died before commit leaves only its temporary folder.
+    os.makedirs(os.path.join(path, "version=2-0123456789ab", "_temporary", "0"))
+    assert latest_version(spark, path) == 1
+    assert upsert(spark, path, spark.createDataFrame([("b", 3)], "k string, v int"), ["k"]) == 2
+    got = sorted(tuple(r) for r in read_keyed_table(spark, path, rows.schema).collect())
+    assert got == [("a", 1), ("b", 3)]
+    assert os.path.isdir(os.path.join(path, "version=2-0123456789ab"))
