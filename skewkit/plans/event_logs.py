@@ -20,6 +20,7 @@ from skewkit.operators import eventlog as ev_ops
 from skewkit.session import new_output_dir
 from skewkit.sources import eventlog
 from skewkit.sources.results import read_results, write_results
+from skewkit.sources.snapshots import next_snapshot
 from skewkit.sources.tables import read_table
 
 # SQL building block: valid events as JSON with their application id.
@@ -162,7 +163,8 @@ def run_event_log_report(
 
     Writes the per-application report as a headered CSV table (replacing
     earlier output) and the lines that are not valid JSON as a Parquet table
-    at ``quarantine_path`` (also replaced). The lines are parsed once: the
+    at ``quarantine_path`` (also replaced; both are snapshot tables, so earlier
+    output is superseded, not deleted). The lines are parsed once: the
     parsed columns the two outputs need are kept on the executors while both
     are written, with the raw text kept only for the invalid lines.
     """
@@ -172,7 +174,8 @@ def run_event_log_report(
     )
     events = slim.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        ev_ops.quarantined(events).write.mode("overwrite").parquet(quarantine_path)
+        _, folder = next_snapshot(spark, quarantine_path)
+        ev_ops.quarantined(events).write.mode("errorifexists").parquet(folder)
         write_results(ev_ops.run_report(events), report_path)
     finally:
         events.unpersist()

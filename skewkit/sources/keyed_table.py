@@ -1,12 +1,9 @@
 """A stored results table kept current by upserting rows by key.
 
-The table is a folder of immutable snapshots, ``<path>/version=<n>-<id>/``,
-each a complete Parquet copy of the table. An upsert reads the newest
-snapshot, drops the rows whose key appears in the new rows, adds the new rows
-and writes snapshot ``n + 1`` into a folder of its own (``<id>`` is fresh for
-every attempt). Readers always see a whole snapshot: a write that fails before
-commit leaves no data files in its folder, so it is never read, and the next
-attempt neither collides with it nor needs to remove it.
+The table is a series of immutable Parquet snapshots (see ``sources.snapshots``).
+An upsert reads the newest snapshot, drops the rows whose key appears in the
+new rows, adds the new rows and writes the result as the next snapshot.
+Readers always see a whole snapshot, and nothing is ever removed.
 
 Upserting the same rows again yields the same table, and upserting pieces of
 a row set in any order yields the same table as upserting it at once, which
@@ -19,43 +16,26 @@ run or application; the new rows themselves can be any size.
 
 from __future__ import annotations
 
-import re
-import uuid
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-_SNAPSHOT = re.compile(r"/(version=(\d+)-[0-9a-f]+)/")
-
-
-def _snapshots(spark: SparkSession, path: str) -> list[tuple[int, str]]:
-    """(version, folder name) of every snapshot that holds committed data files."""
-    try:
-        files = spark.read.parquet(path).inputFiles()
-    except AnalysisException:
-        return []
-    return sorted({(int(m.group(2)), m.group(1)) for f in files if (m := _SNAPSHOT.search(f))})
-
-
-def _latest(spark: SparkSession, path: str) -> tuple[int, str] | None:
-    snapshots = _snapshots(spark, path)
-    return snapshots[-1] if snapshots else None
+from skewkit.sources.snapshots import latest_snapshot, next_snapshot
 
 
 def latest_version(spark: SparkSession, path: str) -> int | None:
     """The newest committed snapshot number, or None for an empty table."""
-    latest = _latest(spark, path)
+    latest = latest_snapshot(spark, path)
     return latest[0] if latest else None
 
 
 def read_keyed_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The newest snapshot of the table at ``path`` (empty when nothing was written yet)."""
-    latest = _latest(spark, path)
+    latest = latest_snapshot(spark, path)
     if latest is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/{latest[1]}")
+    return spark.read.schema(schema).parquet(latest[1])
 
 
 def upsert(spark: SparkSession, path: str, rows: DataFrame, keys: Sequence[str]) -> int:
@@ -63,11 +43,9 @@ def upsert(spark: SparkSession, path: str, rows: DataFrame, keys: Sequence[str])
 
     ``rows`` must hold at most one row per key.
     """
-    version = latest_version(spark, path)
     current = read_keyed_table(spark, path, rows.schema)
     kept = current.join(rows.select(*keys), list(keys), "left_anti")
     merged = kept.unionByName(rows)
-    new_version = 1 if version is None else version + 1
-    folder = f"version={new_version}-{uuid.uuid4().hex[:12]}"
-    merged.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/{folder}")
-    return new_version
+    version, folder = next_snapshot(spark, path)
+    merged.write.mode("errorifexists").parquet(folder)
+    return version

@@ -84,3 +84,17 @@ def test_overlaps_match_brute_force(spark):
             for r in overlapping_pairs(runs, width).collect()
         }
         assert got == expected, width
+
+
+def test_results_table_is_replaced_without_removing_anything(spark, sf001, scratch):
+    import os
+    import tempfile
+
+    from skewkit.sources.snapshots import snapshots
+
+    path = os.path.join(tempfile.mkdtemp(prefix="results-", dir=scratch), "runtime")
+    first = rl.runtime_report(spark, sf001, path).count()
+    again = rl.runtime_report(spark, sf001, path).count()
+    assert first == again > 0
+    kept = snapshots(spark, path)
+    assert [v for v, _ in kept] == [1, 2] and all(os.path.isdir(f.replace("file:", "")) for _, f in kept)
