@@ -297,3 +297,35 @@ def spill_onset_size(spark: SparkSession, base_dir: str) -> DataFrame:
         F.min(F.when(F.col("spill_memory_mb") > 0, F.col("size_num"))).alias("onset_size_num"),
         F.count_distinct("size_num").alias("sizes_seen"),
     )
+
+
+SPILL_GROWTH_PROFILE_SQL = (
+    _REPAIRED
+    + """, p AS (SELECT study, manager, workload, size_num, avg(spill_memory_mb) AS mem,
+                  avg(spill_disk_mb) AS disk
+           FROM r WHERE spill_memory_mb IS NOT NULL AND spill_disk_mb IS NOT NULL GROUP BY ALL),
+q AS (SELECT * FROM p WHERE mem > 0)
+SELECT study, manager, workload, count(*) AS points, min(size_num) AS onset_size_num,
+       regr_slope(mem, size_num) AS memory_mb_per_m, regr_r2(mem, size_num) AS memory_r2,
+       regr_slope(disk, size_num) AS disk_mb_per_m, regr_r2(disk, size_num) AS disk_r2
+FROM q GROUP BY ALL"""
+)
+
+
+def spill_growth_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How spill grows with size once it appears: least-squares lines of mean memory and disk
+    spill over size, per curve, over the sizes with positive memory spill."""
+    rows = _results(spark, base_dir).where(
+        F.col("spill_memory_mb").isNotNull() & F.col("spill_disk_mb").isNotNull()
+    )
+    pts = series.points(
+        rows, series.SERIES, {"mem": F.avg("spill_memory_mb"), "disk": F.avg("spill_disk_mb")}
+    ).where(F.col("mem") > 0)
+    return pts.groupBy(*series.SERIES).agg(
+        F.count(F.lit(1)).alias("points"),
+        F.min("size_num").alias("onset_size_num"),
+        F.regr_slope("mem", "size_num").alias("memory_mb_per_m"),
+        F.regr_r2("mem", "size_num").alias("memory_r2"),
+        F.regr_slope("disk", "size_num").alias("disk_mb_per_m"),
+        F.regr_r2("disk", "size_num").alias("disk_r2"),
+    )

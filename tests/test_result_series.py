@@ -23,6 +23,7 @@ SQL_CASES = [
     ("scaling_profile", rs.SCALING_PROFILE_SQL),
     ("runtime_extrapolation", rs.RUNTIME_EXTRAPOLATION_SQL),
     ("spill_onset_size", rs.SPILL_ONSET_SIZE_SQL),
+    ("spill_growth_profile", rs.SPILL_GROWTH_PROFILE_SQL),
 ]
 
 
