@@ -20,6 +20,7 @@ replayed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from skewkit.operators import eventlog as ev_ops
 from skewkit.plans.event_logs import QUARANTINE_SCHEMA, RUN_REPORT_SCHEMA
@@ -39,8 +40,13 @@ def run_eventlog_ingest(
     file_pattern: str = "*.parquet",
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-) -> None:
-    """Ingest the event-log line files of ``source_folder`` into the report and quarantine tables."""
+) -> list[StreamingQuery]:
+    """Ingest the event-log line files of ``source_folder`` into the report and quarantine tables.
+
+    With ``available_now`` both queries process what is there and have stopped
+    on return; otherwise they keep running and the returned queries are used
+    to watch or stop them.
+    """
     lines = stream_parquet(
         spark, source_folder, SCHEMAS["event_log_lines"], file_pattern, max_files_per_trigger
     )
@@ -72,6 +78,7 @@ def run_eventlog_ingest(
     if available_now:
         for query in queries:
             query.awaitTermination()
+    return queries
 
 
 def eventlog_incremental_ingest(spark: SparkSession, base_dir: str) -> DataFrame:

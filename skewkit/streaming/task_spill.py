@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from skewkit.operators.stages import TASK_KEY
 from skewkit.session import new_output_dir
@@ -54,11 +55,12 @@ def run_task_spill_stream(
     file_pattern: str = "*.parquet",
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-) -> None:
+) -> StreamingQuery:
     """Process the task files of ``source_folder`` into the totals table at ``table_path``.
 
-    With ``available_now`` the job processes what is there and stops;
-    otherwise it keeps running until stopped.
+    With ``available_now`` the job processes what is there and returns when it
+    has stopped; otherwise it keeps running and the returned query is used to
+    watch or stop it.
     """
     tasks = stream_parquet(
         spark, source_folder, SCHEMAS["stage_tasks"], file_pattern, max_files_per_trigger
@@ -77,6 +79,7 @@ def run_task_spill_stream(
     query = writer.start()
     if available_now:
         query.awaitTermination()
+    return query
 
 
 def task_stream_spill_totals(spark: SparkSession, base_dir: str) -> DataFrame:
