@@ -126,7 +126,11 @@ FROM records
 
 
 def balanced_skew_sort(spark: SparkSession, base_dir: str, parts: int = 200) -> DataFrame:
-    """Sort by (skew_key, id) into ``parts`` evenly sized, globally ordered part files."""
+    """Sort by (skew_key, id) into ``parts`` evenly sized, globally ordered part files.
+
+    Each part is sorted by one task, so choose ``parts`` from the input size
+    (around one part per gigabyte keeps every task's sort in memory).
+    """
     df = _sorted_records(spark, base_dir, ["skew_key", "id"], "balanced_skew_sort", parts)
     return df.select("position", "skew_key", "id", "value")
 
