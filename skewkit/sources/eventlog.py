@@ -3,7 +3,7 @@
 An application's log lives in a folder ``.../eventlog_v2_<app id>/`` and may
 be split over several files; task-end events carry no application id, so the
 id is taken from the folder name. Logs of crashed applications may end in a
-cut-off line. A line counts as valid when it parses as one JSON object
+cut-off line. A line counts as valid when it is exactly one JSON object
 (blanks around it allowed); other lines are kept aside, never guessed at.
 
 Only the fields the metric jobs use are in the schema, so the parser skips the
@@ -85,6 +85,31 @@ def app_id_from_path(path: Column) -> Column:
     return F.regexp_extract(path, r"eventlog_v2_([^/]+)", 1)
 
 
+# A JSON string literal, written as an unrolled loop with possessive quantifiers
+# so long strings are matched without deep backtracking.
+_JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+# Outside strings, a "}" inside one JSON value is followed only by a blank, ",", "}" or "]".
+_AFTER_CLOSE = r"\}\s*+[^\s,}\]]"
+
+
+def _single_value(text: Column) -> Column:
+    """False when the text holds more than one JSON value (e.g. two objects back to back).
+
+    The parser stops after the first value, so this is checked on the text:
+    with string literals removed, braces and brackets must balance and no
+    value may follow a closing brace. Only lines where some "}" is followed
+    by another character are checked in full; for the rest it is plainly true.
+    """
+    bare = F.regexp_replace(text, _JSON_STRING, '""')
+
+    def count(ch: str) -> Column:
+        return F.length(bare) - F.length(F.replace(bare, F.lit(ch), F.lit("")))
+
+    balanced = (count("{") == count("}")) & (count("[") == count("]"))
+    strict = balanced & ~bare.rlike(_AFTER_CLOSE)
+    return F.when(text.rlike(_AFTER_CLOSE), strict).otherwise(F.lit(True))
+
+
 def parse_events(lines: DataFrame, file: str = "file", line: str = "line") -> DataFrame:
     """Parse log lines: adds ``app_id``, ``valid`` and the struct ``event``.
 
@@ -99,6 +124,7 @@ def parse_events(lines: DataFrame, file: str = "file", line: str = "line") -> Da
         & F.col("__parsed").isNotNull()
         & trimmed.startswith("{")
         & trimmed.endswith("}")
+        & _single_value(trimmed)
     )
     return with_parsed.select(
         *lines.columns,

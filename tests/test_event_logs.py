@@ -37,11 +37,16 @@ def test_validity_rules(spark):
         "null",
         "",
         '{"Event":"A"} trailing',
+        '{"Event":"A"}{"Event":"B"}',
+        '{"Event":"A"} {"Event":"B"}',
+        '{"Event":"A","x":"}{ inside a string"}',
+        '{"Event":"A","y":[{"b":1},{"c":"}x"}]}',
+        '{"Event":"A","z":"\\"}{"}',
     ]
     df = spark.createDataFrame(
         [("logs/eventlog_v2_app-1/events_1", i + 1, l) for i, l in enumerate(lines)],
         "file string, line_no long, line string",
     )
     got = [r["valid"] for r in eventlog.parse_events(df).orderBy("line_no").collect()]
-    assert got == [True, True, False, False, False, False, False]
+    assert got == [True, True, False, False, False, False, False, False, False, True, True, True]
     assert eventlog.parse_events(df).select("app_id").distinct().collect()[0][0] == "app-1"
