@@ -13,7 +13,6 @@ tables, as an executable specification for tests.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skewkit.operators import approx, keyed, ordering, records, skew
 from skewkit.session import new_output_dir

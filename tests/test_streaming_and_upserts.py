@@ -7,7 +7,6 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from skewkit.operators import eventlog as ev_ops
 from skewkit.plans import event_logs, run_listing, stage_metrics
