@@ -184,3 +184,18 @@ def test_parsers_agree_with_plain_python(spark):
     pairs_ok = [l for l in lines if _reference_pair(l) is not None]
     parsed = parse_pairs(spark.createDataFrame([(l,) for l in pairs_ok], "line string")).collect()
     assert sorted(tuple(r) for r in parsed) == sorted(_reference_pair(l) for l in pairs_ok)
+
+
+def test_line_sources_and_pair_round_trip(spark, scratch, sf001):
+    from skewkit.sources.tables import table_path
+
+    as_parquet = text.read_lines(spark, table_path(sf001, "pair_lines"), "parquet")
+    assert as_parquet.columns == ["line"] and as_parquet.count() > 0
+    path = _lines(spark, scratch, "fmt-in", ["1,2", "3,4"])
+    assert sorted(r["line"] for r in text.read_lines(spark, path).collect()) == ["1,2", "3,4"]
+    with pytest.raises(ValueError):
+        text.read_lines(spark, path, "orc")
+    pairs = spark.createDataFrame([(-5, 2**40), (7, -1)], "k bigint, t bigint")
+    out = os.path.join(scratch, "pairs-round-trip")
+    text.write_pairs(pairs, "k", "t", out)
+    assert sorted(tuple(r) for r in text.read_pairs(spark, out, "k", "t").collect()) == [(-5, 2**40), (7, -1)]
