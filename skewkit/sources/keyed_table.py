@@ -43,9 +43,13 @@ def upsert(spark: SparkSession, path: str, rows: DataFrame, keys: Sequence[str])
 
     ``rows`` must hold at most one row per key.
     """
-    current = read_keyed_table(spark, path, rows.schema)
-    kept = current.join(rows.select(*keys), list(keys), "left_anti")
-    merged = kept.unionByName(rows)
-    version, folder = next_snapshot(spark, path)
+    latest = latest_snapshot(spark, path)
+    if latest is None:
+        merged = rows
+    else:
+        current = spark.read.schema(rows.schema).parquet(latest[1])
+        kept = current.join(rows.select(*keys), list(keys), "left_anti")
+        merged = kept.unionByName(rows)
+    version, folder = next_snapshot(spark, path, latest)
     merged.write.mode("errorifexists").parquet(folder)
     return version

@@ -36,8 +36,14 @@ def latest_snapshot(spark: SparkSession, path: str) -> tuple[int, str] | None:
     return found[-1] if found else None
 
 
-def next_snapshot(spark: SparkSession, path: str) -> tuple[int, str]:
-    """(version, folder path) for a new snapshot, one above the newest committed one."""
-    latest = latest_snapshot(spark, path)
+def next_snapshot(
+    spark: SparkSession, path: str, latest: tuple[int, str] | None = None
+) -> tuple[int, str]:
+    """(version, folder path) for a new snapshot, one above the newest committed one.
+
+    Pass ``latest`` when the caller has just looked it up, to list the table once.
+    """
+    if latest is None:
+        latest = latest_snapshot(spark, path)
     version = 1 if latest is None else latest[0] + 1
     return version, f"{path.rstrip('/')}/version={version}-{uuid.uuid4().hex[:12]}"
