@@ -149,3 +149,21 @@ def test_balanced_skew_sort_writes_even_parts(spark, request, folder):
     ).fetchall()[0][0]
     assert len(sizes) == 200
     assert max(r["count"] for r in sizes) <= 2 * math.ceil(total / 200) + copies
+
+
+def test_hot_key_is_spread_over_reducers(spark):
+    from skewkit.operators import keyed
+
+    # Made-up rows: 80% share key 1.
+    rows = spark.range(0, 40_000, 1, 4).select(
+        F.when(F.col("id") % 10 < 8, F.lit(1)).otherwise(F.col("id")).alias("k"), F.col("id").alias("v")
+    )
+    moved = rows.select("k", keyed.salt_slot(16).alias("slot")).repartition(16, "k", "slot")
+    per_reducer = (
+        moved.where("k = 1").groupBy(F.spark_partition_id().alias("p")).count().collect()
+    )
+    hot = 32_000
+    assert len(per_reducer) >= 8
+    assert max(r["count"] for r in per_reducer) <= hot / 4
+    totals = {r["k"]: r["total"] for r in keyed.group_then_sum(rows, "k", "v", 16).collect()}
+    assert totals[1] == sum(i for i in range(40_000) if i % 10 < 8)
