@@ -57,9 +57,11 @@ def test_balanced_sort_parts_are_even(spark, sf001):
     assert max(r["count"] for r in sizes) <= 2 * math.ceil(total / parts) + largest_copy_group
 
 
-def test_range_partition_load_laws(spark, sf001):
-    out = to_pandas(wr.range_partition_load(spark, sf001, 16)).sort_values("partition")
-    con = duck(sf001)
+@pytest.mark.parametrize("folder", ["sf001", "odd", "sf01"])
+def test_range_partition_load_laws(spark, request, folder):
+    base = request.getfixturevalue(folder)
+    out = to_pandas(wr.range_partition_load(spark, base, 16)).sort_values("partition")
+    con = duck(base)
     placed = con.sql("SELECT count(*) FROM records WHERE skew_key IS NOT NULL").fetchall()[0][0]
     hottest = con.sql(
         "SELECT max(c) FROM (SELECT count(*) c FROM records WHERE skew_key IS NOT NULL GROUP BY skew_key)"
