@@ -73,9 +73,11 @@ def test_range_partition_load_laws(spark, request, folder):
     assert out["rows"].max() <= 2 * math.ceil(placed / 16) + hottest
 
 
-def test_approx_distinct_within_bound(spark, sf001):
-    est = wr.approx_distinct_keys(spark, sf001).first()
-    exact = duck(sf001).sql(
+@pytest.mark.parametrize("folder", ["sf001", "sf01"])
+def test_approx_distinct_within_bound(spark, request, folder):
+    base = request.getfixturevalue(folder)
+    est = wr.approx_distinct_keys(spark, base).first()
+    exact = duck(base).sql(
         "SELECT count(DISTINCT skew_key), count(DISTINCT value) FROM records"
     ).fetchall()[0]
     assert abs(est["est_distinct_keys"] - exact[0]) <= 0.05 * exact[0]
@@ -96,7 +98,7 @@ def test_approx_quantiles_within_bound(spark, sf001):
             assert below <= (p + 0.01) * n and upto >= (p - 0.01) * n
 
 
-@pytest.mark.parametrize("folder", ["sf001", "odd"])
+@pytest.mark.parametrize("folder", ["sf001", "odd", "sf01"])
 def test_heavy_hitters_within_bound(spark, request, folder):
     base = request.getfixturevalue(folder)
     got = {r["skew_key"]: r["est_share"] for r in wr.approx_heavy_hitters(spark, base).collect()}
