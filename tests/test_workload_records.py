@@ -84,9 +84,11 @@ def test_approx_distinct_within_bound(spark, request, folder):
     assert abs(est["est_distinct_values"] - exact[1]) <= 0.05 * exact[1]
 
 
-def test_approx_quantiles_within_bound(spark, sf001):
-    out = to_pandas(wr.approx_key_quantiles(spark, sf001)).sort_values("p")
-    con = duck(sf001)
+@pytest.mark.parametrize("folder", ["sf001", "odd", "sf01"])
+def test_approx_quantiles_within_bound(spark, request, folder):
+    base = request.getfixturevalue(folder)
+    out = to_pandas(wr.approx_key_quantiles(spark, base)).sort_values("p")
+    con = duck(base)
     assert len(out) == 9
     for col, src in (("key_q", "skew_key"), ("value_q", "value")):
         n = con.sql(f"SELECT count({src}) FROM records").fetchall()[0][0]
