@@ -18,6 +18,8 @@ _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _PRIME_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: Everything but ASCII letters, digits and characters beyond ASCII.
+NOT_LETTERS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -71,9 +73,21 @@ def _pieces(raw: np.ndarray) -> Iterator[tuple[int, int]]:
         start = end
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(hashes, offsets): the words of text ``i`` are ``hashes[offsets[i]:offsets[i + 1]]``."""
-    raw, bounds = text_bytes(texts)
+def word_hashes(
+    texts: pa.Array, separators: np.ndarray = _SPACE, prefix: int | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """(hashes, offsets): the words of text ``i`` are ``hashes[offsets[i]:offsets[i + 1]]``.
+
+    ``separators`` says for each byte value whether it ends a word; white space
+    always must. With ``prefix`` only so many leading bytes of a word count.
+    """
+    return byte_word_hashes(*text_bytes(texts), separators, prefix)
+
+
+def byte_word_hashes(
+    raw: np.ndarray, bounds: np.ndarray, separators: np.ndarray = _SPACE, prefix: int | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`word_hashes` of texts given as :func:`text_bytes` returns them."""
     hashes, starts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     up, down = _UP, _DOWN
     for begin, end in _pieces(raw):
@@ -81,7 +95,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         n = len(piece)
         if n > len(up):
             up, down = _powers(_PRIME, n), _powers(_PRIME_INVERSE, n)
-        word = ~_SPACE[piece]
+        word = ~separators[piece]
         first = word.copy()
         first[1:] &= ~word[:-1]
         texts_here = bounds[np.searchsorted(bounds, begin) : np.searchsorted(bounds, end)] - begin
@@ -89,6 +103,8 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         last = word.copy()
         last[:-1] &= ~word[1:] | first[1:]
         s, e = np.flatnonzero(first), np.flatnonzero(last)
+        if prefix is not None:
+            e = np.minimum(e, s + prefix - 1)
         total = np.cumsum(_BYTE_CODE[piece] * up[:n])
         before = np.where(s > 0, total[s - 1], np.uint64(0))
         hashes.append(mix((total[e] - before) * down[s]))
