@@ -1,12 +1,13 @@
 """Document fingerprints by consistent weighted sampling, in DataFrame expressions alone.
 
-A text is a set of weighted terms: pairs of neighbouring words, weighted by how often
-they occur. For each of ``SAMPLES`` samples, every term draws two gamma and one uniform
-variate from a hash of the term and the sample's number, so all documents draw the same
-ones. They place the term's weight on a grid and give the term a rank; the term of least
-rank, with its grid point, is the sample. Two documents agree in a sample with a
-probability equal to their generalised Jaccard similarity, the sum of the smaller weights
-over the sum of the larger ones.
+A text is a set of weighted terms: runs of one to six words, weighted by how often they
+occur. A run ends after a word that ends in a given letter, so an edit changes the runs
+around it and no others. For each of ``SAMPLES`` samples, every term draws two gamma
+variates and a uniform one from a hash of the term and the sample's number, so all
+documents draw the same ones. They place the term's weight on a grid and give the term a
+rank; the term of least rank, with its grid point, is the sample. Two documents agree in
+a sample with a probability equal to their generalised Jaccard similarity, the sum of the
+smaller weights over the sum of the larger ones.
 """
 
 from __future__ import annotations
@@ -15,57 +16,67 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SAMPLES = 24
-_WORD_GAP = r"[\x20\x09-\x0D]+"
+#: Samples drawn by one row. More make the generated method too long for the JVM to compile.
+_TOGETHER = 8
 _DIGITS = 8
+#: Up to five words that do not end a run, then one more.
+_RUN = r"(?:[^\x20\x09-\x0D]*[^\x20\x09-\x0Dae.][\x20\x09-\x0D]+){0,5}[^\x20\x09-\x0D]+"
 
 
-def _sample(term: Column, log_weight: Column, number: int) -> Column:
-    """The term's rank in sample ``number`` (upper half) and a digest of term and grid point (lower half).
+def _samples(terms: DataFrame, by: list[str]) -> DataFrame:
+    """Samples ``s0``, ``s1``, ... of number ``turn`` of the weighted terms (term, log_weight) of each group.
 
-    One hash gives both uniform variates of the first gamma and the grid offset, the
-    other those of the second gamma.
+    Each is the least rank (upper half of a long) with a digest of its term and grid
+    point (lower half). Every step is a projection of its own, so no value is computed
+    twice.
     """
-    first, second = F.xxhash64(term, F.lit(2 * number)), F.xxhash64(term, F.lit(2 * number + 1))
 
-    def uniform(bits: Column, shift: int, width: int) -> Column:
-        own = F.shiftrightunsigned(bits, shift).bitwiseAND(F.lit((1 << width) - 1))
-        return (own + 0.5) * (2.0**-width)
+    def uniform(i: int, shift: int, width: int) -> Column:
+        bits = F.shiftrightunsigned(F.col(f"h{i}"), shift).bitwiseAND(F.lit((1 << width) - 1))
+        return (bits + 0.5) * (2.0**-width)
 
-    scale = -F.log(uniform(first, 43, 21) * uniform(first, 22, 21))
-    offset = uniform(first, 0, 22)
-    step = F.floor(log_weight / scale + offset)
-    rank = F.log(-F.log(uniform(second, 32, 32) * uniform(second, 0, 32))) - scale * (step - offset + 1.0)
-    # Ranks lie between about -900 and 4; 20 fractional bits keep ties out.
-    ordered = F.shiftleft(((rank + 1024.0) * 1048576.0).cast("long"), 32)
-    return ordered.bitwiseOR(F.xxhash64(first, step).bitwiseAND(F.lit(0xFFFFFFFF)))
+    each = range(_TOGETHER)
+    hashed = terms.select("*", *(F.xxhash64("term", "turn", F.lit(i)).alias(f"h{i}") for i in each))
+    scaled = hashed.select("*", *((-F.log(uniform(i, 51, 13) * uniform(i, 38, 13))).alias(f"r{i}") for i in each))
+    placed = scaled.select(
+        "*", *(F.floor(F.col("log_weight") / F.col(f"r{i}") + uniform(i, 26, 12)).alias(f"t{i}") for i in each)
+    )
+    least = []
+    for i in each:
+        second = F.log(-F.log(uniform(i, 13, 13) * uniform(i, 0, 13)))
+        rank = second - F.col(f"r{i}") * (F.col(f"t{i}") - uniform(i, 26, 12) + 1.0)
+        # Ranks lie above -1024; 20 fractional bits keep ties out.
+        ordered = F.shiftleft(((rank + 1024.0) * 1048576.0).cast("long"), 32)
+        digest = F.xxhash64("term", f"t{i}").bitwiseAND(F.lit(0xFFFFFFFF))
+        least.append(F.min(ordered.bitwiseOR(digest)).alias(f"s{i}"))
+    return placed.groupBy(*by).agg(*least)
 
 
 def fingerprints(docs: DataFrame, key: str, texts: dict[str, str], samples: int = SAMPLES) -> DataFrame:
     """One row for each value of ``key``, with the fingerprint of each text column under its new name.
 
     ``texts`` maps text columns to fingerprint columns. A fingerprint is a string of
-    ``samples`` codes of eight hexadecimal digits. Equal texts have equal fingerprints; null,
+    ``samples`` codes (a multiple of eight) of eight hexadecimal digits. Equal texts have equal fingerprints; null,
     empty and blank texts share one. ``key`` should be unique: the texts of rows that
     repeat it are fingerprinted together. Input partitioned by ``key`` is not shuffled again.
     """
     columns = [F.struct(F.lit(i).alias("number"), F.col(c).alias("text")) for i, c in enumerate(texts)]
     each = docs.select(F.col(key).alias("key"), F.explode(F.array(*columns)).alias("one"))
-    words = F.split(F.trim(F.regexp_replace(F.coalesce("one.text", F.lit("")), _WORD_GAP, " ")), " ")
-    split = each.select("key", "one.number", words.alias("words"))
-    pairs = F.arrays_zip(F.concat(F.array(F.lit("")), "words").alias("a"), F.col("words").alias("b"))
-    terms = split.select("key", "number", F.explode(pairs).alias("pair"))
+    runs = F.regexp_extract_all(F.coalesce("one.text", F.lit("")), F.lit(_RUN), F.lit(0))
+    split = each.select("key", "one.number", F.explode_outer(runs).alias("run"))
     counted = (
-        terms.select("key", "number", F.xxhash64("pair.a", "pair.b").alias("term"))
+        split.select("key", "number", F.xxhash64("run").alias("term"))
         .groupBy("key", "number", "term")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select("key", "number", "term", F.log("n").alias("log_weight"))
-    )
-    drawn = counted.groupBy("key", "number").agg(
-        *(F.min(_sample(F.col("term"), F.col("log_weight"), i)).alias(f"s{i}") for i in range(samples))
+        .agg(F.log(F.count(F.lit(1))).alias("log_weight"))
     )
-    codes = [F.lpad(F.lower(F.hex(F.col(f"s{i}").bitwiseAND(F.lit(0xFFFFFFFF)))), _DIGITS, "0") for i in range(samples)]
-    coded = drawn.select("key", "number", F.concat(*codes).alias("code"))
-    named = [F.max(F.when(F.col("number") == i, F.col("code"))).alias(name) for i, name in enumerate(texts.values())]
+    turns = range(samples // _TOGETHER)
+    drawn = _samples(counted.withColumn("turn", F.explode(F.array(*map(F.lit, turns)))), ["key", "number", "turn"])
+    codes = [F.lpad(F.lower(F.hex(F.col(f"s{i}").bitwiseAND(F.lit(0xFFFFFFFF)))), _DIGITS, "0") for i in range(_TOGETHER)]
+    coded = drawn.select("key", "number", "turn", F.concat(*codes).alias("code"))
+    named = [
+        F.concat(*(F.max(F.when((F.col("number") == i) & (F.col("turn") == t), F.col("code"))) for t in turns)).alias(name)
+        for i, name in enumerate(texts.values())
+    ]
     return coded.groupBy("key").agg(*named).withColumnRenamed("key", key)
 
 

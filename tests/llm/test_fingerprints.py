@@ -1,4 +1,4 @@
-"""Fingerprints estimate the generalised Jaccard similarity of word-pair counts."""
+"""Fingerprints estimate the generalised Jaccard similarity of word-run counts."""
 
 from __future__ import annotations
 
@@ -10,23 +10,32 @@ from pyspark.sql import functions as F
 from skewkit.llm.fingerprints import fingerprints, likeness
 
 
+def runs(text: str) -> Counter:
+    out, run = Counter(), []
+    for word in text.split():
+        run.append(word)
+        if word[-1] in "ae." or len(run) == 6:
+            out[" ".join(run)] += 1
+            run = []
+    return out + Counter([" ".join(run)] if run else [])
+
+
 def similarity(a: str, b: str) -> float:
-    pairs = [Counter(zip(["", *t.split()], t.split())) for t in (a, b)]
-    terms = set().union(*pairs)
-    return sum(min(p[t] for p in pairs) for t in terms) / sum(max(p[t] for p in pairs) for t in terms)
+    one, other = runs(a), runs(b)
+    return (one & other).total() / (one | other).total()
 
 
 def test_agreement_is_the_generalised_jaccard_similarity(spark):
     rng, rows = random.Random(2), []
     for i in range(300):
-        words = rng.choices("abcdef", k=80)
+        words = rng.choices("abcd", k=80)
         other = words[: rng.randint(0, 80)]
-        rows.append((i, " ".join(words), " ".join(other + rng.choices("abcdef", k=80 - len(other) + rng.randint(0, 60)))))
+        rows.append((i, " ".join(words), " ".join(other + rng.choices("abcd", k=80 - len(other) + rng.randint(0, 60)))))
     docs = spark.createDataFrame(rows, "id long, a string, b string")
     marked = fingerprints(docs, "id", {"a": "x", "b": "y"}).select("id", likeness(F.col("x"), F.col("y")).alias("found"))
     found = {r["id"]: r["found"] for r in marked.collect()}
     errors = [found[i] - similarity(a, b) for i, a, b in rows]
-    assert abs(sum(errors) / len(errors)) < 0.02
+    assert abs(sum(errors) / len(errors)) < 0.015
     assert sum(e * e for e in errors) / len(errors) < 0.015
 
 
