@@ -12,6 +12,7 @@ The vocabulary file is read once on the driver and sent to the tasks (a few MB).
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -265,6 +266,11 @@ def token_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
     )
 
 
-def document_tokens(spark: SparkSession, folder: str, vocabulary_path: str) -> DataFrame:
-    """Token digests of the whole ``documents`` table under the vocabulary file at ``vocabulary_path``."""
-    return token_digests(spark.read.parquet(f"{folder}/documents.parquet"), read_vocabulary(vocabulary_path))
+def document_tokens(spark: SparkSession, folder: str, vocabulary_path: str | None = None) -> DataFrame:
+    """Token digests of the whole ``documents`` table.
+
+    Without ``vocabulary_path`` the vocabulary is ``byte_bpe_50k.json`` in the folder that the
+    environment variable ``TOKENIZER_DIR`` names.
+    """
+    path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return token_digests(spark.read.parquet(f"{folder}/documents.parquet"), read_vocabulary(path))
