@@ -10,12 +10,14 @@ Bands of six values find candidates: at a similarity of 0.75 a pair misses all
 How groups of any size are linked without comparing all their pairs:
 
 * Documents with the same set are one node from the start, so copies cost nothing.
-* In each band bucket all members are first compared with one pivot. Components
-  are then contracted, and only buckets that still hold several components go
-  on, with 32 times as many pivots each time, comparing only members of other
-  components. The search ends when no bucket has an untried pair across
-  components, so no link inside a bucket is left out.
-* A pair is read in full only if one bit of each signature value does not already
+* In each band bucket all members are first compared with one pivot, and linked
+  documents are contracted into components.
+* Where a bucket still holds several components, every member outside its largest
+  component is a seeker. Seekers that share buckets are put into blocks of a few hundred.
+  A block's shingles are indexed in a task, and all members of the block's buckets stream
+  past the index once, each compared with all its seekers together. So every pair across
+  components is compared, while a member is sent once for each block, not for each pair.
+* A pivot pair is read in full only if one bit of each signature value does not already
   rule it out (five standard deviations below the threshold).
 """
 
@@ -26,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skewkit.llm.components import components
@@ -37,7 +39,9 @@ SHINGLE_WORDS = 5
 PERMUTATIONS = 144
 BAND_VALUES = 6
 SIGNATURE_LONGS = math.ceil(2 * PERMUTATIONS / 64)
-PIVOT_GROWTH = 32
+#: Seekers that are indexed together, and members that stream past one copy of the index.
+BLOCK_SEEKERS = 256
+STREAMED_MEMBERS = 8192
 
 _SEEDS = mix(np.arange(1, 2 * PERMUTATIONS + 1, dtype=np.uint64))
 _FACTORS = _SEEDS[:PERMUTATIONS].astype(np.uint32) | np.uint32(1)
@@ -131,34 +135,101 @@ def _buckets(nodes: DataFrame) -> DataFrame:
     return placed.join(shared, "bucket")
 
 
-def _candidates(members: DataFrame, tried: int, pivots: int, threshold: int) -> DataFrame:
-    """Pairs of a member and one of the pivots number ``tried`` to ``pivots`` of its bucket.
-
-    ``members`` carry their component; pairs inside one component are left out,
-    as are pairs whose sizes or signature bits rule the threshold out.
-    """
-    order = Window.partitionBy("bucket").orderBy("id")
-    chosen = members.withColumn("__rank", F.row_number().over(order)).filter(F.col("__rank") <= pivots)
-    chosen = chosen.filter(F.col("__rank") > tried).select(
-        "bucket",
-        F.col("id").alias("a"),
-        F.col("n_shingles").alias("__n"),
-        F.col("bits").alias("__bits"),
-        F.col("component").alias("__component"),
-    )
+def _pivot_pairs(buckets: DataFrame, threshold: int) -> DataFrame:
+    """Pairs of each bucket's least id and its other members that size and signature bits allow to be linked."""
+    pivots = buckets.groupBy("bucket").agg(F.min("id").alias("a"))
+    pivots = pivots.join(
+        buckets.select("bucket", F.col("id").alias("a"), F.col("n_shingles").alias("n_a"), F.col("bits").alias("bits_a")),
+        ["bucket", "a"],
+    ).withColumnRenamed("bucket", "bucket_a")
     differing = sum(
-        (F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("__bits")[i])) for i in range(SIGNATURE_LONGS)),
-        F.lit(0),
+        (F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("bits_a")[i])) for i in range(SIGNATURE_LONGS)), F.lit(0)
     )
     near = (
-        (F.col("component") != F.col("__component"))
-        & (F.least("n_shingles", "__n") * 100 >= F.greatest("n_shingles", "__n") * threshold)
+        (F.col("id") != F.col("a"))
+        & (F.least("n_shingles", "n_a") * 100 >= F.greatest("n_shingles", "n_a") * threshold)
         & (differing <= _differing_bits_bound(threshold))
     )
-    pairs = members.withColumnRenamed("bucket", "__bucket").join(
-        chosen, (F.col("__bucket") == F.col("bucket")) & near
+    pairs = buckets.join(pivots, (F.col("bucket") == F.col("bucket_a")) & near)
+    return pairs.select("a", F.col("id").alias("b")).distinct()
+
+
+class _Index:
+    """The shingle sets of a block of seekers, searched all at once."""
+
+    def __init__(self) -> None:
+        self.ids: list[int] = []
+        self.sets: list[np.ndarray] = []
+        self.shingles: np.ndarray | None = None
+
+    def linked(self, own: np.ndarray, threshold: int) -> list[int]:
+        """Ids of the seekers linked with the document whose distinct shingles are ``own``."""
+        if self.shingles is None:
+            flat = np.concatenate(self.sets)
+            owner = np.repeat(np.arange(len(self.sets)), [len(s) for s in self.sets])
+            order = np.argsort(flat, kind="stable")
+            self.shingles, self.owner = flat[order], owner[order]
+            self.sizes = np.array([len(s) for s in self.sets])
+        low, high = np.searchsorted(self.shingles, own), np.searchsorted(self.shingles, own, side="right")
+        found = high > low
+        sizes = (high - low)[found]
+        ends = np.cumsum(sizes)
+        at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(low[found] - ends + sizes, sizes)
+        common = np.bincount(self.owner[at], minlength=len(self.sets))
+        hits = (common > 0) & (100 * common >= threshold * (self.sizes + len(own) - common))
+        return [self.ids[i] for i in np.flatnonzero(hits)]
+
+
+def _searched(threshold: int):
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows (block, part, member, id, text) in order, so a block's seekers come before its members."""
+        current, index = None, _Index()
+        for batch in batches:
+            runs, at = shingle_hashes(batch.column(4), SHINGLE_WORDS)
+            left, right = [], []
+            for i, row in enumerate(zip(*(c.to_pylist() for c in batch.columns[:4]))):
+                own = np.unique(runs[at[i] : at[i + 1]])
+                if row[:2] != current:
+                    current, index = row[:2], _Index()
+                if not row[2]:
+                    index.ids.append(row[3])
+                    index.sets.append(own)
+                else:
+                    others = [x for x in index.linked(own, threshold) if x != row[3]]
+                    left += [row[3]] * len(others[:1])
+                    right += others[:1]
+                    # The member joins these seekers; one link to each of them is enough.
+                    left += others[:-1]
+                    right += others[1:]
+            yield pa.RecordBatch.from_arrays([pa.array(left, pa.int64()), pa.array(right, pa.int64())], names=["a", "b"])
+
+    return search
+
+
+def _seeker_links(members: DataFrame, texts: DataFrame, threshold: int) -> DataFrame:
+    """Links between members (bucket, id, component) of one bucket that are in different components."""
+    counts = members.groupBy("bucket", "component").count()
+    largest = counts.groupBy("bucket").agg(
+        F.max(F.struct("count", "component"))["component"].alias("largest"), F.sum("count").alias("n")
+    )
+    seekers = members.join(largest, "bucket").filter("component != largest").select("bucket", "id", "n")
+    # Seekers of one group meet in its largest buckets.
+    homes = seekers.groupBy("id").agg(F.max(F.struct("n", "bucket"))["bucket"].alias("home"))
+    parts = homes.groupBy("home").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SEEKERS).alias("parts"))
+    block = F.xxhash64("home", F.pmod(F.xxhash64("id"), F.col("parts")))
+    blocks = stored(homes.join(parts, "home").select("id", block.alias("block")), "seekers")
+    visited = seekers.join(blocks, "id").select("bucket", "block").distinct()
+    visits = stored(members.select("bucket", "id").join(visited, "bucket").select("id", "block").distinct(), "visits")
+    copies = visits.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / STREAMED_MEMBERS).alias("copies"))
+    streamed = visits.join(copies, "block").select(
+        "block", F.pmod(F.xxhash64("id"), F.col("copies")).alias("part"), F.lit(True).alias("member"), "id"
+    )
+    indexed = blocks.join(copies, "block").select(
+        "block", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("part"), F.lit(False).alias("member"), "id"
     )
-    return pairs.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
+    rows = streamed.unionByName(indexed).join(texts, "id").select("block", "part", "member", "id", "text")
+    rows = rows.repartition("block", "part").sortWithinPartitions("block", "part", "member")
+    return rows.mapInArrow(_searched(threshold), "a long, b long").distinct()
 
 
 def near_duplicate_groups(
@@ -189,28 +260,24 @@ def near_duplicate_groups(
         classes.select("set_a", "set_b", F.col("id").alias("node")), ["set_a", "set_b"]
     )
     links = same_set.filter("id != node").select(F.col("node").alias("a"), F.col("id").alias("b"))
-    members = buckets.withColumn("component", F.col("id"))
     wanted = stored(texts.join(buckets.select("id").distinct(), "id", "left_semi"), "candidate-texts")
-    found, tried, pivots = None, 0, 1
-    while True:
-        pairs = _candidates(members, tried, pivots, threshold)
-        both = pairs.join(wanted.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a").join(
-            wanted.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"
-        )
-        new = both.select("a", "b", "text_a", "text_b").mapInArrow(_confirmed(threshold), "a long, b long")
-        found = stored(new if found is None else found.unionByName(new), "confirmed-links")
-        groups = components(found)
-        now = buckets.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn(
-            "component", F.coalesce("component", "id")
-        )
-        mixed = now.groupBy("bucket").agg(
-            F.min("component").alias("__low"), F.max("component").alias("__high"), F.count("*").alias("__n")
-        )
-        mixed = mixed.filter((F.col("__low") < F.col("__high")) & (F.col("__n") > pivots + 1))
-        members = stored(now.join(mixed.select("bucket"), "bucket"), "open-buckets")
-        if members.isEmpty():
-            break
-        tried, pivots = pivots, pivots * PIVOT_GROWTH
+    both = (
+        _pivot_pairs(buckets, threshold)
+        .join(wanted.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+        .join(wanted.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+        .select("a", "b", "text_a", "text_b")
+    )
+    found = stored(both.mapInArrow(_confirmed(threshold), "a long, b long"), "pivot-links")
+    groups = components(found).withColumnRenamed("node", "id")
+    members = buckets.select("bucket", "id").join(groups, "id", "left")
+    members = members.withColumn("component", F.coalesce("component", "id"))
+    mixed = members.groupBy("bucket").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n")
+    )
+    # In a bucket of two the pivot has met the only other member.
+    mixed = mixed.filter("low < high and n > 2").select("bucket")
+    members = stored(members.join(mixed, "bucket"), "open-buckets")
+    found = found.unionByName(_seeker_links(members, wanted, threshold))
     reached = components(found.unionByName(links)).select(
         F.col("node").alias("id"), F.col("component").alias("component_id")
     )
