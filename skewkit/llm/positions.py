@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-CHUNK_ROWS = 50_000
+CHUNK_ROWS = 10_000
 
 
 def running_start(rows: DataFrame, group: str, tie: str, value: str, across_groups: bool, start: str) -> DataFrame:
