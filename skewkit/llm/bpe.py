@@ -11,9 +11,12 @@ The vocabulary file is read once on the driver and sent to the tasks (a few MB).
 
 from __future__ import annotations
 
+import heapq
 import json
 import os
+import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +29,14 @@ WORD = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
+#: The same for texts of Latin-1 characters without ``UNUSUAL`` ones, in the faster standard module.
+LATIN_WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+"
+#: Separators that only one module counts as white space, numbers that are not digits, and other scripts.
+UNUSUAL = "[\x1c-\x1f\xb2\xb3\xb9\xbc-\xbe\u0100-\U0010ffff]"
 #: Words a task remembers; the memory is emptied when it is full.
 MEMORY_WORDS = 1_000_000
-_NEVER = np.int64(1) << 40
+_NEVER = 1 << 40
+_LONG_WORD = 64
 
 
 def _byte_symbols() -> dict[str, int]:
@@ -70,7 +78,7 @@ class ByteBpe:
         self._pair_ranks = np.array([r for _, r in keys] or [0], np.int64)
         split = "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))
         self._special = regex.compile(f"({split})") if split else None
-        self._words = regex.compile(WORD)
+        self._words, self._latin_words, self._unusual = regex.compile(WORD), re.compile(LATIN_WORD), re.compile(UNUSUAL)
         self._known: dict[str, int] = {}
         self._forget()
 
@@ -80,11 +88,12 @@ class ByteBpe:
 
     def words(self, text: str) -> list[str]:
         """The text cut into words and special tokens."""
+        find = (self._words if self._unusual.search(text) else self._latin_words).findall
         if self._special is None or not self._special.search(text):
-            return self._words.findall(text)
+            return find(text)
         out: list[str] = []
         for part in self._special.split(text):
-            out += [part] if part in self.special else self._words.findall(part)
+            out += [part] if part in self.special else find(part)
         return out
 
     def greedy(self, word: bytes) -> list[int]:
@@ -99,24 +108,45 @@ class ByteBpe:
         return out
 
     def merge(self, word: bytes) -> list[int]:
-        """Tokens of ``word`` by applying the merges one by one, the earliest learnt first."""
+        """Tokens of ``word`` by applying the merges one by one, the earliest learnt and then leftmost first."""
         parts = [self.ids[word[i : i + 1]] for i in range(len(word))]
-        while len(parts) > 1:
-            ranks = [self.rank.get(pair, (_NEVER, 0)) for pair in zip(parts, parts[1:])]
+        if len(parts) > _LONG_WORD:
+            return self._merge_long(parts)
+        rank, none = self.rank, (_NEVER, 0)
+        ranks = [rank.get(pair, none) for pair in zip(parts, parts[1:])]
+        while ranks:
             best = min(ranks)
-            if best[0] == _NEVER:
+            if best is none:
                 break
-            out, i = [], 0
-            while i < len(parts):
-                if i < len(ranks) and ranks[i] == best:
-                    out.append(best[1])
-                    i += 2
-                else:
-                    out.append(parts[i])
-                    i += 1
-            parts = out
+            i = ranks.index(best)
+            parts[i : i + 2] = [best[1]]
+            del ranks[i]
+            if i:
+                ranks[i - 1] = rank.get((parts[i - 1], parts[i]), none)
+            if i < len(ranks):
+                ranks[i] = rank.get((parts[i], parts[i + 1]), none)
         return parts
 
+    def _merge_long(self, parts: list[int]) -> list[int]:
+        """The same with a heap of possible merges, for words of any length."""
+        n = len(parts)
+        before, after = list(range(-1, n - 1)), list(range(1, n + 1))
+        heap = [(*self.rank[pair], i, *pair) for i, pair in enumerate(zip(parts, parts[1:])) if pair in self.rank]
+        heap = [(rank, i, made, a, b) for rank, made, i, a, b in heap]
+        heapq.heapify(heap)
+        while heap:
+            _, i, made, a, b = heapq.heappop(heap)
+            j = after[i]
+            if parts[i] != a or j >= n or parts[j] != b:
+                continue
+            parts[i], parts[j], after[i] = made, -1, after[j]
+            if after[i] < n:
+                before[after[i]] = i
+            for left, right in ((before[i], i), (i, after[i])):
+                if left >= 0 and right < n and (pair := (parts[left], parts[right])) in self.rank:
+                    heapq.heappush(heap, (self.rank[pair][0], left, self.rank[pair][1], *pair))
+        return [t for t in parts if t >= 0]
+
     def _merge_rank(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         key = a.astype(np.int64) << 32 | b
         at = np.minimum(np.searchsorted(self._pair_keys, key), len(self._pair_keys) - 1)
@@ -159,23 +189,24 @@ class ByteBpe:
         fine = self.compatible(flat[inside], flat[inside + 1])
         for i in np.unique(owner[inside[~fine]]).tolist():
             proposed[i] = self.merge(spelled[i])
-        for word, tokens in zip(words, proposed):
-            number = len(self._known)
-            while self._used + len(tokens) > len(self._tokens):
-                self._tokens = np.concatenate([self._tokens, np.zeros_like(self._tokens)])
-            if number + 2 > len(self._ends):
-                self._ends = np.concatenate([self._ends, np.zeros_like(self._ends)])
-            self._tokens[self._used : self._used + len(tokens)] = tokens
-            self._used += len(tokens)
-            self._ends[number + 1] = self._used
-            self._known[word] = number
+        flat = np.fromiter(chain.from_iterable(proposed), np.int32)
+        ends = self._used + np.cumsum(np.fromiter(map(len, proposed), np.int64, len(proposed)))
+        number = len(self._known)
+        while self._used + len(flat) > len(self._tokens):
+            self._tokens = np.concatenate([self._tokens, np.zeros_like(self._tokens)])
+        while number + len(ends) >= len(self._ends):
+            self._ends = np.concatenate([self._ends, np.zeros_like(self._ends)])
+        self._tokens[self._used : self._used + len(flat)] = flat
+        self._ends[number + 1 : number + 1 + len(ends)] = ends
+        self._used += len(flat)
+        self._known.update(zip(words, range(number, number + len(words))))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The token ids of every text."""
         if len(self._known) > MEMORY_WORDS:
             self._forget()
         split = [self.words(t) for t in texts]
-        fresh = [w for w in dict.fromkeys(w for words in split for w in words) if w not in self._known]
+        fresh = [w for w in dict.fromkeys(chain.from_iterable(split)) if w not in self._known]
         if fresh:
             self._learn(fresh)
         out = []

@@ -36,6 +36,7 @@ def test_random_text_encodes_as_the_library_does(library, bpe):
     pools = [
         "ab cd\n\t  '.,!0123456789",
         "etaoin shrdlu'",
+        "".join(map(chr, range(256))),
         "".join(map(chr, range(0x80, 0x2100))),
         "\x1c\x1d\x1e\x1f\x85\xa0 　 \x0b\x0cx",
         "日本語漢字かな🙂👩‍👩‍👧",
@@ -43,7 +44,7 @@ def test_random_text_encodes_as_the_library_does(library, bpe):
     ]
     texts = ["".join(rng.choices(rng.choice(pools), k=rng.randint(1, 60))) for _ in range(20_000)]
     texts += ["".join(rng.choices("".join(pools), k=40)) for _ in range(2_000)]
-    texts += ["", "a<|endoftext|>b", "<|endoftext|><|endoftext|> x", "<|endoftext|", "a" * 5000, " " * 3000]
+    texts += ["", "a<|endoftext|>b", "<|endoftext|><|endoftext|> x", "<|endoftext|", "a" * 5000, " " * 3000, "thonederea" * 900]
     expected = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
     assert [ids.tolist() for ids in bpe.encode(texts)] == expected
     assert [bpe.decode(ids) for ids in expected] == texts
