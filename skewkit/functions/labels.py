@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # prefix, manager, workload (may hold '-'), size such as '64m'
-RUN_NAME_PATTERN = r"^([^-]+)-([^-]+)-(.+)-([0-9]+m)$"
+RUN_NAME_PATTERN = r"^([^-]+)-([^-]+)-(.+)-([0-9]+m)\z"
 
 
 def parse_run_name(name: Column) -> dict[str, Column]:
@@ -31,8 +31,8 @@ def format_run_name(prefix: Column, manager: Column, workload: Column, size: Col
 
 
 def size_num(size: Column) -> Column:
-    """``'64m'`` -> 64, null for anything else."""
-    return F.when(size.rlike(r"^[0-9]+m$"), F.regexp_extract(size, r"^([0-9]+)m$", 1).cast("int"))
+    """``'64m'`` -> 64, null for anything else and for numbers beyond 32 bits."""
+    return F.regexp_extract(size, r"^([0-9]+)m\z", 1).try_cast("int")
 
 
 def size_tag(num: Column) -> Column:

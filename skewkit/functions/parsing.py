@@ -18,7 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional sign, then one or more decimal digits, nothing else.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def strict_long(text: Column) -> Column:
@@ -32,7 +32,7 @@ def integer_field(line: Column, index: int) -> Column:
     Null when the field is missing, is not an optional sign followed by digits,
     or does not fit in 64 bits. Later fields are not looked at.
     """
-    pattern = "^" + "[^,]*," * index + "([+-]?[0-9]+)(?:,|$)"
+    pattern = "^" + "[^,]*," * index + r"([+-]?[0-9]+)(?:,|\z)"
     return F.regexp_extract(line, pattern, 1).try_cast("long")
 
 

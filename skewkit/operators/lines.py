@@ -57,7 +57,7 @@ def parse_fields(lines: DataFrame, fields: dict[str, int], line: str = "line") -
 
 
 # Two integers (optional sign, digits), then nothing but empty trailing fields.
-_PAIR_LINE = r"^[+-]?[0-9]+,[+-]?[0-9]+,*$"
+_PAIR_LINE = r"^[+-]?[0-9]+,[+-]?[0-9]+,*\z"
 
 
 def parse_pairs(lines: DataFrame, line: str = "line", key: str = "k", value: str = "v") -> DataFrame:

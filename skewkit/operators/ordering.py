@@ -9,7 +9,7 @@ order valid for the requested keys while letting range bounds fall inside a
 hot key, even one made of identical copies.
 
 Sorted output is written with one part file per range partition, so the part
-files in name order hold the global order. The ``read_*_in_written_order`` readers read
+files in order of their numbers hold the global order. The ``read_*_in_written_order`` readers read
 such a folder back and numbers every row with its 0-based global position:
 per-file row counts are turned into file offsets (one row per file chunk, a
 small table) and joined back, so no data passes through a single task.
@@ -58,19 +58,23 @@ def write_sorted_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
-# Above this many part files the offsets table is joined by shuffle, not broadcast.
-MAX_BROADCAST_FILES = 100_000
+
+def _file_number(name: str) -> list[Column]:
+    """The numbers in a part file's name, task and piece, in whose order the files were written."""
+    file = F.col(name)
+    return [
+        F.regexp_extract(file, r"^part-([0-9]+)", 1).try_cast("long").alias("__part"),
+        F.coalesce(F.regexp_extract(file, r"-c([0-9]+)\.", 1).try_cast("long"), F.lit(0)).alias("__piece"),
+    ]
 
 
 def _number_rows(
-    spark: SparkSession,
     indexed: DataFrame,
-    path: str,
     chunk_cols: Sequence[str],
     index_col: str,
     index_is_global: bool,
 ) -> DataFrame:
-    """Give each row ``offset of its chunk + index inside the chunk``, chunks in name order.
+    """Give each row ``offset of its chunk + index inside the chunk``, chunks in the order of ``chunk_cols``.
 
     ``index_col`` is the row's index inside its chunk, or, when
     ``index_is_global``, a row id that is consecutive inside a chunk.
@@ -82,11 +86,8 @@ def _number_rows(
     before = Window.orderBy(*chunk_cols).rowsBetween(Window.unboundedPreceding, -1)
     offsets = chunks.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0)))
     offsets = offsets.drop("__n")
-    # One offsets row per part-file chunk; the file count bounds its size.
-    files = len(indexed.inputFiles())
-    if files <= MAX_BROADCAST_FILES:
-        offsets = F.broadcast(offsets)
-    joined = indexed.join(offsets, list(chunk_cols))
+    # A few numbers for each part-file chunk: some 30 MB for 100 TB in 128 MB chunks.
+    joined = indexed.join(F.broadcast(offsets), list(chunk_cols))
     inside = F.col(index_col) - F.col("__first") if index_is_global else F.col(index_col)
     return joined.withColumn("position", (F.col("__offset") + inside).cast("long"))
 
@@ -100,10 +101,10 @@ def read_parquet_in_written_order(
     cols = raw.columns
     indexed = raw.select(
         *cols,
-        F.col("_metadata.file_name").alias("__file"),
+        *_file_number("_metadata.file_name"),
         F.col("_metadata.row_index").alias("__row"),
     )
-    numbered = _number_rows(spark, indexed, path, ["__file"], "__row", index_is_global=False)
+    numbered = _number_rows(indexed, ["__part", "__piece"], "__row", index_is_global=False)
     return numbered.select("position", *cols)
 
 
@@ -113,13 +114,13 @@ def read_text_in_written_order(spark: SparkSession, path: str) -> DataFrame:
     A file chunk is read by one task in file order, so row ids inside a chunk
     are consecutive and the smallest one marks the chunk's first line.
     """
-    indexed = spark.read.text(path).select(
+    indexed = spark.read.option("lineSep", "\n").text(path).select(
         F.col("value").alias("line"),
-        F.col("_metadata.file_name").alias("__file"),
+        *_file_number("_metadata.file_name"),
         F.col("_metadata.file_block_start").alias("__start"),
         F.monotonically_increasing_id().alias("__id"),
     )
     numbered = _number_rows(
-        spark, indexed, path, ["__file", "__start"], "__id", index_is_global=True
+        indexed, ["__part", "__piece", "__start"], "__id", index_is_global=True
     )
     return numbered.select("position", "line")

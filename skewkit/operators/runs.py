@@ -23,7 +23,7 @@ def applications(apps: DataFrame) -> DataFrame:
     Columns: app_id, name, start_ts, end_ts, completed, attempts (list size),
     last_updated_ts.
     """
-    latest = F.element_at("attempts", 1)
+    latest = F.try_element_at("attempts", F.lit(1))
     # Copies of an app are identical, so grouping on all projected columns keeps one.
     flat = apps.select(
         "app_id",

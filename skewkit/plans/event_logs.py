@@ -20,7 +20,7 @@ from skewkit.operators import eventlog as ev_ops
 from skewkit.session import new_output_dir
 from skewkit.sources import eventlog
 from skewkit.sources.results import read_results, write_results
-from skewkit.sources.snapshots import next_snapshot
+from skewkit.sources.snapshots import write_snapshot
 from skewkit.sources.tables import read_table
 
 # SQL building block: valid events as JSON with their application id.
@@ -174,8 +174,7 @@ def run_event_log_report(
     )
     events = slim.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        _, folder = next_snapshot(spark, quarantine_path)
-        ev_ops.quarantined(events).write.mode("errorifexists").parquet(folder)
+        write_snapshot(ev_ops.quarantined(events), quarantine_path, "parquet")
         write_results(ev_ops.run_report(events), report_path)
     finally:
         events.unpersist()

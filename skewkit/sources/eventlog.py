@@ -72,6 +72,15 @@ EVENT_SCHEMA = _struct(
 )
 
 _PARSE_SCHEMA = T.StructType(EVENT_SCHEMA.fields + [T.StructField(_CORRUPT, T.StringType())])
+# Decides validity where a field's type differs from the event schema.
+_ANY_OBJECT = T.StructType([EVENT_SCHEMA["Event"], T.StructField(_CORRUPT, T.StringType())])
+_STRICT_JSON = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": _CORRUPT,
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
+_JSON_BLANKS = " \t\r\n"
 
 APPLICATION_START = "SparkListenerApplicationStart"
 APPLICATION_END = "SparkListenerApplicationEnd"
@@ -113,14 +122,19 @@ def _single_value(text: Column) -> Column:
 def parse_events(lines: DataFrame, file: str = "file", line: str = "line") -> DataFrame:
     """Parse log lines: adds ``app_id``, ``valid`` and the struct ``event``.
 
-    ``event`` is null for invalid lines. Every input column is kept.
+    ``event`` is null for invalid lines; a field of another type than expected is
+    null in it. Every input column is kept.
     """
     text = F.col(line)
-    parsed = F.from_json(text, _PARSE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    trimmed = F.trim(text)
+    parsed = F.from_json(text, _PARSE_SCHEMA, _STRICT_JSON)
+    trimmed = F.trim(text, F.lit(_JSON_BLANKS))
     with_parsed = lines.withColumn("__parsed", parsed)
+    # Only lines that the event schema does not fit are parsed again.
+    readable = F.when(F.col(f"__parsed.{_CORRUPT}").isNull(), True).otherwise(
+        F.from_json(text, _ANY_OBJECT, _STRICT_JSON)[_CORRUPT].isNull()
+    )
     valid = (
-        F.col(f"__parsed.{_CORRUPT}").isNull()
+        readable
         & F.col("__parsed").isNotNull()
         & trimmed.startswith("{")
         & trimmed.endswith("}")

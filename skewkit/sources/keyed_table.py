@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from skewkit.sources.snapshots import latest_snapshot, next_snapshot
+from skewkit.sources.snapshots import latest_snapshot, write_snapshot
 
 
 def latest_version(spark: SparkSession, path: str) -> int | None:
@@ -50,6 +50,4 @@ def upsert(spark: SparkSession, path: str, rows: DataFrame, keys: Sequence[str])
         current = spark.read.schema(rows.schema).parquet(latest[1])
         kept = current.join(rows.select(*keys), list(keys), "left_anti")
         merged = kept.unionByName(rows)
-    version, folder = next_snapshot(spark, path, latest)
-    merged.write.mode("errorifexists").parquet(folder)
-    return version
+    return write_snapshot(merged, path, "parquet", latest)[0]

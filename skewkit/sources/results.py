@@ -13,9 +13,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from skewkit.sources.snapshots import latest_snapshot, next_snapshot
+from skewkit.sources.snapshots import latest_snapshot, write_snapshot
 
-_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
+# Quotes inside a field are doubled, as other CSV readers expect.
+_FORMAT = {
+    "header": True,
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "escape": '"',
+}
 
 
 def write_results(df: DataFrame, path: str) -> str:
@@ -23,16 +30,7 @@ def write_results(df: DataFrame, path: str) -> str:
 
     Returns the snapshot folder holding the CSV files.
     """
-    _, folder = next_snapshot(df.sparkSession, path)
-    (
-        df.write.mode("errorifexists")
-        .option("header", True)
-        .option("timestampFormat", _TIMESTAMP_FORMAT)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(folder)
-    )
-    return folder
+    return write_snapshot(df, path, "csv", **_FORMAT)[1]
 
 
 def read_results(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -42,12 +40,7 @@ def read_results(spark: SparkSession, path: str, schema: T.StructType | None = N
     """
     latest = latest_snapshot(spark, path)
     source = latest[1] if latest else path
-    reader = (
-        spark.read.option("header", True)
-        .option("timestampFormat", _TIMESTAMP_FORMAT)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-    )
+    reader = spark.read.options(**_FORMAT, multiLine=True)
     if schema is None:
         return reader.option("inferSchema", True).csv(source)
     return reader.schema(schema).option("enforceSchema", False).csv(source)

@@ -1,49 +1,52 @@
 """Tables kept as a series of immutable snapshot folders.
 
 A table at ``<path>`` is written as ``<path>/version=<n>-<id>/``, one folder per
-write, numbered upward; ``<id>`` is fresh for every attempt. Readers take the
-newest snapshot that holds committed files, so a new write replaces the
-table for every reader without removing anything: a write that fails before
-commit leaves no data files, is never read, and the next attempt neither
-collides with it nor needs to clean it up. Earlier snapshots stay as history.
+write, numbered upward; ``<id>`` is fresh for every attempt. After a write has
+returned, one small commit record names its folder, and readers take the newest
+recorded snapshot. A write that dies half way, even while its files are being
+moved into place, is therefore never read, and the next attempt neither collides
+with it nor needs to clean it up. Earlier snapshots stay as history.
 """
 
 from __future__ import annotations
 
-import re
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-_SNAPSHOT = re.compile(r"/(version=(\d+)-[0-9a-f]+)/")
+_COMMITS = "commits"
 
 
 def snapshots(spark: SparkSession, path: str) -> list[tuple[int, str]]:
-    """(version, folder path) of every snapshot under ``path`` that holds committed files."""
+    """(version, folder path) of every recorded snapshot of the table at ``path``, oldest first."""
+    root = path.rstrip("/")
     try:
-        files = spark.read.text(path).inputFiles()
+        records = spark.read.schema("version long, folder string").json(f"{root}/{_COMMITS}")
     except AnalysisException:
         return []
-    root = path.rstrip("/")
-    found = {(int(m.group(2)), m.group(1)) for f in files if (m := _SNAPSHOT.search(f))}
-    return [(version, f"{root}/{folder}") for version, folder in sorted(found)]
+    return [(r["version"], f"{root}/{r['folder']}") for r in records.orderBy("version", "folder").collect()]
 
 
 def latest_snapshot(spark: SparkSession, path: str) -> tuple[int, str] | None:
-    """The newest committed snapshot (version, folder path), or None if there is none."""
+    """The newest recorded snapshot (version, folder path), or None if there is none."""
     found = snapshots(spark, path)
     return found[-1] if found else None
 
 
-def next_snapshot(
-    spark: SparkSession, path: str, latest: tuple[int, str] | None = None
+def write_snapshot(
+    df: DataFrame, path: str, file_format: str, latest: tuple[int, str] | None = None, **options: str | bool
 ) -> tuple[int, str]:
-    """(version, folder path) for a new snapshot, one above the newest committed one.
+    """Write ``df`` as the new contents of the table at ``path``; returns (version, folder path).
 
-    Pass ``latest`` when the caller has just looked it up, to list the table once.
+    Pass ``latest`` when the caller has just looked it up, to read the records once.
     """
-    if latest is None:
-        latest = latest_snapshot(spark, path)
+    spark, root = df.sparkSession, path.rstrip("/")
+    latest = latest or latest_snapshot(spark, root)
     version = 1 if latest is None else latest[0] + 1
-    return version, f"{path.rstrip('/')}/version={version}-{uuid.uuid4().hex[:12]}"
+    folder = f"version={version}-{uuid.uuid4().hex[:12]}"
+    writer: DataFrameWriter = df.write.mode("errorifexists").format(file_format)
+    writer.options(**options).save(f"{root}/{folder}")
+    record = spark.createDataFrame([(version, folder)], "version long, folder string").coalesce(1)
+    record.write.mode("append").json(f"{root}/{_COMMITS}")
+    return version, f"{root}/{folder}"

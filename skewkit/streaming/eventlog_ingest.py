@@ -9,12 +9,11 @@ order. Two streaming queries read the same files:
   in each micro-batch, upserts the changed applications' report rows into
   the results table. An application appears once its start event has
   arrived; its runtime stays null until its end event arrives.
-* the quarantine query upserts lines that are not valid JSON, keyed by
-  (file, line_no), into their own table.
+* the quarantine query appends lines that are not valid JSON to their own
+  table through Spark's file sink, which writes each batch once.
 
 Both save progress under the checkpoint folder, so a restart resumes without
-counting a line twice, and both upserts are idempotent when a micro-batch is
-replayed.
+counting a line twice, and replaying a micro-batch changes neither table.
 """
 
 from __future__ import annotations
@@ -28,7 +27,7 @@ from skewkit.session import new_output_dir
 from skewkit.sources import eventlog
 from skewkit.sources.keyed_table import read_keyed_table, upsert
 from skewkit.sources.tables import SCHEMAS
-from skewkit.streaming.sources import stream_parquet
+from skewkit.streaming.sources import stream_parquet, table_pattern
 
 
 def run_eventlog_ingest(
@@ -56,9 +55,6 @@ def run_eventlog_ingest(
         rows = ev_ops.report_from_totals(batch)
         upsert(spark, report_path, rows.select(*RUN_REPORT_SCHEMA.fieldNames()), ["app_id"])
 
-    def write_quarantine(batch: DataFrame, _epoch: int) -> None:
-        upsert(spark, quarantine_path, batch, ["file", "line_no"])
-
     report = (
         ev_ops.app_totals_state(events)
         .writeStream.outputMode("update")
@@ -68,7 +64,8 @@ def run_eventlog_ingest(
     quarantine = (
         ev_ops.quarantined(events)
         .writeStream.outputMode("append")
-        .foreachBatch(write_quarantine)
+        .format("parquet")
+        .option("path", quarantine_path)
         .option("checkpointLocation", f"{checkpoint_path}/quarantine")
     )
     if available_now:
@@ -86,15 +83,14 @@ def eventlog_incremental_ingest(spark: SparkSession, base_dir: str) -> DataFrame
     out = new_output_dir(spark, "eventlog_incremental_ingest")
     run_eventlog_ingest(
         spark,
-        base_dir,
+        table_pattern(base_dir, "event_log_lines"),
         f"{out}/report",
         f"{out}/quarantine",
         f"{out}/checkpoint",
-        "event_log_lines.parquet",
     )
     return read_keyed_table(spark, f"{out}/report", RUN_REPORT_SCHEMA)
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
     """The quarantined lines stored by :func:`run_eventlog_ingest`."""
-    return read_keyed_table(spark, quarantine_path, QUARANTINE_SCHEMA)
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path)

@@ -24,7 +24,7 @@ from skewkit.operators.stages import TASK_KEY
 from skewkit.session import new_output_dir
 from skewkit.sources.keyed_table import read_keyed_table, upsert
 from skewkit.sources.tables import SCHEMAS
-from skewkit.streaming.sources import stream_parquet
+from skewkit.streaming.sources import stream_parquet, table_pattern
 
 TOTALS_SCHEMA = T.StructType(
     [
@@ -85,5 +85,5 @@ def run_task_spill_stream(
 def task_stream_spill_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the stored task table through the totals job and return the resulting table."""
     out = new_output_dir(spark, "task_stream_spill_totals")
-    run_task_spill_stream(spark, base_dir, f"{out}/table", f"{out}/checkpoint", "stage_tasks.parquet")
+    run_task_spill_stream(spark, table_pattern(base_dir, "stage_tasks"), f"{out}/table", f"{out}/checkpoint")
     return read_keyed_table(spark, f"{out}/table", TOTALS_SCHEMA)
