@@ -27,7 +27,17 @@ def _point_at_least(links: DataFrame, upwards: bool) -> DataFrame:
         centres = least.select(F.col("a").alias("x"), F.col("least").alias("y"))
         pairs = moved.select("x", "y").unionByName(centres)
     ordered = pairs.filter(F.col("x") != F.col("y"))
-    return ordered.select(F.col("y").alias("a"), F.col("x").alias("b")).distinct()
+    return ordered.select(F.col("y").alias("a"), F.col("x").alias("b"))
+
+
+def _only_stars(links: DataFrame) -> bool:
+    """Whether every node is either a centre or the upper end of a single link."""
+    ends = F.array(
+        F.struct(F.col("a").alias("node"), F.lit(0).alias("upper")),
+        F.struct(F.col("b").alias("node"), F.lit(1).alias("upper")),
+    )
+    nodes = links.select(F.inline(ends)).groupBy("node").agg(F.max("upper").alias("upper"), F.count(F.lit(1)).alias("n"))
+    return nodes.filter("upper = 1 and n > 1").isEmpty()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -40,16 +50,9 @@ def components(links: DataFrame) -> DataFrame:
     current = links.filter(F.col("a") != F.col("b")).select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
     )
-    current = stored(current.distinct(), "links")
-    before = None
-    while True:
-        state = current.agg(
-            F.count(F.lit(1)), F.coalesce(F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")), F.lit(0))
-        ).first()
-        if tuple(state) == before:
-            break
-        before = tuple(state)
-        current = stored(_point_at_least(_point_at_least(current, True), False), "links")
+    current = stored(current, "links")
+    while not _only_stars(current):
+        current = stored(_point_at_least(_point_at_least(current, True), False).distinct(), "links")
     stars = current.select(F.col("b").alias("node"), F.col("a").alias("component"))
     centres = current.select(F.col("a").alias("node"), F.col("a").alias("component"))
-    return stars.unionByName(centres).distinct()
+    return stars.unionByName(centres.distinct())

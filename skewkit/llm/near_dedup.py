@@ -126,12 +126,16 @@ def _differing_bits_bound(threshold: int) -> int:
     return math.ceil(n * p + 5 * math.sqrt(n * p * (1 - p)))
 
 
-def _buckets(nodes: DataFrame) -> DataFrame:
-    """(bucket, id, n_shingles, bits) of every band bucket that holds more than one node."""
+def _buckets(filled: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(bucket, id, n_shingles, bits) of every band bucket that holds more than one node.
+
+    Which buckets those are is counted on all ``filled`` documents, so that the
+    nodes, one for each distinct set, are gathered only once.
+    """
     placed = nodes.select("id", "n_shingles", "bits", F.explode("bands").alias("bucket"))
-    slim = nodes.select("id", F.explode("bands").alias("bucket"))
-    shared = slim.groupBy("bucket").agg(F.min("id").alias("__low"), F.max("id").alias("__high"))
-    shared = shared.filter("__low < __high").select("bucket")
+    sets = filled.select("set_a", "set_b", F.explode("bands").alias("bucket")).groupBy("bucket")
+    ends = sets.agg(*[end(c).alias(f"{end.__name__}_{c}") for c in ("set_a", "set_b") for end in (F.min, F.max)])
+    shared = ends.filter("min_set_a < max_set_a or min_set_b < max_set_b").select("bucket")
     return placed.join(shared, "bucket")
 
 
@@ -229,7 +233,7 @@ def _seeker_links(members: DataFrame, texts: DataFrame, threshold: int) -> DataF
     )
     rows = streamed.unionByName(indexed).join(texts, "id").select("block", "part", "member", "id", "text")
     rows = rows.repartition("block", "part").sortWithinPartitions("block", "part", "member")
-    return rows.mapInArrow(_searched(threshold), "a long, b long").distinct()
+    return rows.mapInArrow(_searched(threshold), "a long, b long")
 
 
 def near_duplicate_groups(
@@ -255,7 +259,7 @@ def near_duplicate_groups(
         F.first("bits").alias("bits"),
         F.first("bands").alias("bands"),
     )
-    buckets = stored(_buckets(classes), "buckets")
+    buckets = stored(_buckets(filled, classes), "buckets")
     same_set = filled.select("id", "set_a", "set_b").join(
         classes.select("set_a", "set_b", F.col("id").alias("node")), ["set_a", "set_b"]
     )
