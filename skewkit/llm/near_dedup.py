@@ -13,10 +13,11 @@ How groups of any size are linked without comparing all their pairs:
 * In each band bucket all members are first compared with one pivot, and linked
   documents are contracted into components.
 * Where a bucket still holds several components, every member outside its largest
-  component is a seeker. Seekers that share buckets are put into blocks of a few hundred.
-  A block's shingles are indexed in a task, and all members of the block's buckets stream
-  past the index once, each compared with all its seekers together. So every pair across
-  components is compared, while a member is sent once for each block, not for each pair.
+  component is a seeker. Seekers that share buckets are put into blocks of about a
+  million shingles. A block's shingles are indexed in a task, and all members of the
+  block's buckets stream past the index once, each compared with all its seekers together.
+  So every pair across components is compared, while a member is sent once for each block,
+  not for each pair.
 * A pivot pair is read in full only if one bit of each signature value does not already
   rule it out (five standard deviations below the threshold).
 """
@@ -39,9 +40,9 @@ SHINGLE_WORDS = 5
 PERMUTATIONS = 144
 BAND_VALUES = 6
 SIGNATURE_LONGS = math.ceil(2 * PERMUTATIONS / 64)
-#: Seekers that are indexed together, and members that stream past one copy of the index.
-BLOCK_SEEKERS = 256
-STREAMED_MEMBERS = 8192
+#: Shingles that are indexed together, and members that stream past one copy of the index.
+BLOCK_SHINGLES = 1 << 20
+STREAMED_MEMBERS = 1024
 
 _SEEDS = mix(np.arange(1, 2 * PERMUTATIONS + 1, dtype=np.uint64))
 _FACTORS = _SEEDS[:PERMUTATIONS].astype(np.uint32) | np.uint32(1)
@@ -167,21 +168,29 @@ class _Index:
         self.shingles: np.ndarray | None = None
 
     def linked(self, own: np.ndarray, threshold: int) -> list[int]:
-        """Ids of the seekers linked with the document whose distinct shingles are ``own``."""
+        """Ids of seekers linked with the document whose distinct shingles are ``own``.
+
+        The document joins its seekers to one group, and one seeker stands for each group
+        from before. So all links together are no more than the documents and seekers.
+        """
         if self.shingles is None:
             flat = np.concatenate(self.sets)
             owner = np.repeat(np.arange(len(self.sets)), [len(s) for s in self.sets])
             order = np.argsort(flat, kind="stable")
             self.shingles, self.owner = flat[order], owner[order]
             self.sizes = np.array([len(s) for s in self.sets])
+            self.group = np.arange(len(self.sets))
         low, high = np.searchsorted(self.shingles, own), np.searchsorted(self.shingles, own, side="right")
         found = high > low
         sizes = (high - low)[found]
         ends = np.cumsum(sizes)
         at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(low[found] - ends + sizes, sizes)
         common = np.bincount(self.owner[at], minlength=len(self.sets))
-        hits = (common > 0) & (100 * common >= threshold * (self.sizes + len(own) - common))
-        return [self.ids[i] for i in np.flatnonzero(hits)]
+        hits = np.flatnonzero((common > 0) & (100 * common >= threshold * (self.sizes + len(own) - common)))
+        groups, first = np.unique(self.group[hits], return_index=True)
+        if len(groups) > 1:
+            self.group[np.isin(self.group, groups)] = groups[0]
+        return [self.ids[i] for i in hits[first]]
 
 
 def _searched(threshold: int):
@@ -200,26 +209,25 @@ def _searched(threshold: int):
                     index.sets.append(own)
                 else:
                     others = [x for x in index.linked(own, threshold) if x != row[3]]
-                    left += [row[3]] * len(others[:1])
-                    right += others[:1]
-                    # The member joins these seekers; one link to each of them is enough.
-                    left += others[:-1]
-                    right += others[1:]
+                    left += [row[3]] * len(others)
+                    right += others
             yield pa.RecordBatch.from_arrays([pa.array(left, pa.int64()), pa.array(right, pa.int64())], names=["a", "b"])
 
     return search
 
 
 def _seeker_links(members: DataFrame, texts: DataFrame, threshold: int) -> DataFrame:
-    """Links between members (bucket, id, component) of one bucket that are in different components."""
+    """Links between members (bucket, id, n_shingles, component) of one bucket that are in different components."""
     counts = members.groupBy("bucket", "component").count()
     largest = counts.groupBy("bucket").agg(
         F.max(F.struct("count", "component"))["component"].alias("largest"), F.sum("count").alias("n")
     )
-    seekers = members.join(largest, "bucket").filter("component != largest").select("bucket", "id", "n")
-    # Seekers of one group meet in its largest buckets.
-    homes = seekers.groupBy("id").agg(F.max(F.struct("n", "bucket"))["bucket"].alias("home"))
-    parts = homes.groupBy("home").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SEEKERS).alias("parts"))
+    seekers = members.join(largest, "bucket").filter("component != largest").select("bucket", "id", "n_shingles", "n")
+    # Seekers of one group meet in the largest bucket that any of their buckets' seekers is in.
+    own = seekers.groupBy("id").agg(F.max(F.struct("n", "bucket")).alias("home"))
+    near = seekers.join(own, "id").groupBy("bucket").agg(F.max("home").alias("home"))
+    homes = seekers.join(near, "bucket").groupBy("id", "n_shingles").agg(F.max("home")["bucket"].alias("home"))
+    parts = homes.groupBy("home").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("parts"))
     block = F.xxhash64("home", F.pmod(F.xxhash64("id"), F.col("parts")))
     blocks = stored(homes.join(parts, "home").select("id", block.alias("block")), "seekers")
     visited = seekers.join(blocks, "id").select("bucket", "block").distinct()
@@ -273,7 +281,7 @@ def near_duplicate_groups(
     )
     found = stored(both.mapInArrow(_confirmed(threshold), "a long, b long"), "pivot-links")
     groups = components(found).withColumnRenamed("node", "id")
-    members = buckets.select("bucket", "id").join(groups, "id", "left")
+    members = buckets.select("bucket", "id", "n_shingles").join(groups, "id", "left")
     members = members.withColumn("component", F.coalesce("component", "id"))
     mixed = members.groupBy("bucket").agg(
         F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n")
