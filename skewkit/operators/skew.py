@@ -28,14 +28,16 @@ def top_keys(df: DataFrame, key: str, top: int = 20, count_name: str = "rows") -
     every row of ``df``, null keys included. Columns: rank, key, count_name, share.
     """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias(count_name))
+    # The null key sorts last and is dropped after the limit: a filter before it would reach
+    # the scan, and the total below could not share the counts.
     best = (
-        counts.where(F.col(key).isNotNull())
-        .orderBy(F.col(count_name).desc(), F.col(key).asc())
+        counts.orderBy(F.col(key).isNull(), F.col(count_name).desc(), F.col(key).asc())
         .limit(top)
+        .where(F.col(key).isNotNull())
         .withColumn("__total_row", F.lit(False))
     )
-    # Every row counts toward the total; a plain count needs no column of the input.
-    total = df.agg(F.count(F.lit(1)).alias(count_name)).select(
+    # Every row counts toward the total, null keys included.
+    total = counts.agg(F.sum(count_name).alias(count_name)).select(
         F.lit(None).cast(df.schema[key].dataType).alias(key),
         F.coalesce(F.col(count_name), F.lit(0)).cast("long").alias(count_name),
         F.lit(True).alias("__total_row"),
