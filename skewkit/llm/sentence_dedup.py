@@ -1,7 +1,7 @@
 """Removing passages that occur in several documents, by sliding spans of sentences.
 
-Every text is cut into sentences (long ones into pieces of at most ``LONG_SENTENCE``
-words). A span is the shortest run of at least two sentences and ``SPAN_WORDS`` words that
+Every text is cut into sentences, and those of more than ``LONG_SENTENCE`` words into
+pieces where their words decide. A span is the shortest run of at least two sentences and ``SPAN_WORDS`` words that
 starts or ends at a sentence, so a shared passage is covered up to both its ends. Spans are hashed and joined over the whole corpus. The first
 occurrence of a span, that in the document with the least id, stays; sentences covered by
 any other occurrence are removed.
@@ -15,7 +15,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+import zlib
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -24,20 +26,73 @@ from pyspark.sql import functions as F
 
 SPAN_WORDS = 20
 LONG_SENTENCE = 12
+WINDOW = 8
+#: Scripts written without blanks, by how many characters make a word on average.
+_CHARACTERS = {
+    2: "぀-ヿ㐀-䶿一-鿿豈-﫿\U00020000-\U0003ffff",
+    4: "฀-໿က-႟ក-៿",
+}
+_UNSPACED = "".join(_CHARACTERS.values())
+_ANY_UNSPACED = re.compile(f"[{_UNSPACED}]")
+_SPACED_WORD = re.compile(rf"[^\s{_UNSPACED}]+")
+_SHARES = [(1 / n, re.compile(f"[{characters}]")) for n, characters in _CHARACTERS.items()]
+_WORD = re.compile(r"\S+\s*")
+_WORD_OR_CHARACTER = re.compile(rf"(?:[{_UNSPACED}]|[^\s{_UNSPACED}]+)\s*")
+#: Marks before white space, a line's end, and marks that need no blank after them.
+_MARKS, _FULL_MARKS = ".!?…։؟۔।॥።፧፨", "。！？｡။។៕"
+_END = re.compile(
+    rf"[{_MARKS}{_FULL_MARKS}\n](?:(?<=[{_MARKS}])\s+|(?<=\n)\s*"
+    rf"|(?<=[{_FULL_MARKS}])[{_FULL_MARKS}」』”’）]*\s*)"
+)
+
+
+def _size(part: str) -> float:
+    """The number of words, those of scripts without blanks estimated from their characters."""
+    if part.isascii() or not _ANY_UNSPACED.search(part):
+        return len(part.split())
+    return len(_SPACED_WORD.findall(part)) + sum(share * len(found.findall(part)) for share, found in _SHARES)
+
+
+def _pieces(sentence: str) -> list[str]:
+    """A long sentence cut after every word whose hash is the least of some ``WINDOW`` words in a row.
+
+    Of equal ones the last counts. Only the words around a cut decide on it, so a passage is
+    cut alike wherever it stands, but for its ends.
+    """
+    if sentence.isascii() or not _ANY_UNSPACED.search(sentence):
+        units, words = _WORD.findall(sentence), sentence.lower().split()
+    else:
+        units = _WORD_OR_CHARACTER.findall(sentence)
+        words = [u.strip().lower() for u in units]
+    ends = list(accumulate(map(len, units), initial=len(sentence) - len(sentence.lstrip())))
+    marks = list(map(zlib.crc32, map(str.encode, words)))
+    out, start, least, mark = [], 0, -1, 0
+    for last in range(WINDOW - 1, len(marks)):
+        if least > last - WINDOW:
+            if marks[last] > mark:
+                continue
+            least, mark = last, marks[last]
+        else:
+            near = marks[last - WINDOW + 1 : last + 1]
+            mark = min(near)
+            least = last - near[::-1].index(mark)
+        out.append(sentence[start : ends[least + 1]])
+        start = ends[least + 1]
+    return [*out, sentence[start:]] if start < len(sentence) else out
+
 
 def sentences(text: str) -> list[str]:
-    """The text's sentences; joined together they are the text."""
-    out, start, words = [], 0, 0
-    for word in re.finditer(r"\S+\s*", text):
-        words += 1
-        token = word.group()
-        if words == LONG_SENTENCE or "\n" in token or token.rstrip()[-1] in ".!?":
-            out.append(text[start : word.end()])
-            start, words = word.end(), 0
-    return [*out, text[start:]] if start < len(text) else out
-
-
-def _runs(sizes: list[int]) -> list[tuple[int, int]]:
+    """The text's sentences, long ones in pieces; joined together they are the text."""
+    out, start = [], 0
+    for end in [*(m.end() for m in _END.finditer(text, len(text) - len(text.lstrip()))), len(text)]:
+        if start < end:
+            sentence = text[start:end]
+            out += _pieces(sentence) if _size(sentence) > LONG_SENTENCE else [sentence]
+            start = end
+    return out
+
+
+def _runs(sizes: list[float]) -> list[tuple[int, int]]:
     """(start, end) of the shortest long enough run from each sentence on and up to each sentence."""
     found, end, size = set(), 0, 0
     for start in range(len(sizes)):
@@ -63,8 +118,9 @@ def spans(parts: list[str]) -> list[tuple[int, int, int]]:
     """(hash, start, end) of every span of the sentences, in order."""
     words = [part.lower().split() for part in parts]
     joined = [" ".join(w).encode() for w in words]
+    plain = not _ANY_UNSPACED.search("".join(parts))
     out = []
-    for start, end in _runs([len(w) for w in words]):
+    for start, end in _runs([len(w) for w in words] if plain else [_size(part) for part in parts]):
         digest = hashlib.blake2b(b" ".join(joined[start:end]), digest_size=8).digest()
         out.append((int.from_bytes(digest, "big", signed=True), start, end))
     return out
@@ -82,14 +138,15 @@ def _span_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _without(text: str, repeated: set[int]) -> tuple[str, int, int]:
     """(what stays of the text, its sentences, those removed)."""
-    parts, seen, covered = sentences(text), set(), 0
+    parts, seen, covered = sentences(text), {}, 0
     kept = [True] * len(parts)
     for span, start, end in spans(parts):
         if span in repeated or span in seen:
-            for i in range(max(start, covered), end):
+            # A copy that overlaps the first occurrence takes nothing from it.
+            for i in range(max(start, covered, seen.get(span, 0)), end):
                 kept[i] = False
             covered = max(covered, end)
-        seen.add(span)
+        seen.setdefault(span, end)
     gone = kept.count(False)
     return ("".join(p for p, k in zip(parts, kept) if k) if gone else text), len(parts), gone
 

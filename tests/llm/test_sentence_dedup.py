@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from skewkit.llm.sentence_dedup import drop_repeated_sentences, sentences, spans
+import pytest
+
+from skewkit.llm.sentence_dedup import LONG_SENTENCE, drop_repeated_sentences, sentences, spans
 
 
 def made_up_text(rng: random.Random, words: int) -> str:
@@ -15,7 +17,37 @@ def made_up_text(rng: random.Random, words: int) -> str:
 def test_sentences_make_up_the_text():
     for text in ["", " ", "a b. c! d\n\n e", "\n a", "x " * 100, "no end", "é? ü!  "]:
         assert "".join(sentences(text)) == text
-    assert len(sentences("x " * 100)) == 9 and spans(sentences("a b. c d.")) == []
+    pieces = sentences("x " * 100)
+    assert len(pieces) >= 9 and all(len(p.split()) <= LONG_SENTENCE for p in pieces)
+    assert spans(sentences("a b. c d.")) == []
+
+
+@pytest.mark.parametrize("script", ["Latin", "Chinese"])
+def test_passages_inside_one_sentence_are_found_at_any_offset(spark, script):
+    # Made-up words and characters.
+    rng = random.Random(8)
+
+    def words(n: int) -> str:
+        if script == "Chinese":
+            return "".join(chr(rng.randrange(0x4E00, 0x9FA0)) for _ in range(2 * n))
+        return "".join(f"w{rng.randrange(10**6)} " for _ in range(n))
+
+    passage = words(60)
+    rows = [(i, words(i) + passage + words(25)) for i in range(30)]
+    left = {r[0]: r[1] for r in drop_repeated_sentences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert left[0] == rows[0][1]
+    middle = passage[len(passage) // 3 : -len(passage) // 3]
+    assert all(middle not in left[i] and len(left[i]) < len(t) - len(passage) / 2 for i, t in rows[1:])
+
+
+def test_marks_of_other_scripts_end_sentences():
+    assert sentences("你好。再见！「好。」走") == ["你好。", "再见！", "「好。」", "走"]
+    assert sentences("क ख। ग घ। ") == ["क ख। ", "ग घ। "]
+
+
+def test_a_stuttering_text_keeps_its_first_words(spark):
+    docs = spark.createDataFrame([(1, "ha " * 200)], "doc_id long, text string")
+    assert 20 <= len(drop_repeated_sentences(docs).first()[1].split()) < 60
 
 
 def test_shared_passages_stay_once(spark):
