@@ -1,8 +1,10 @@
 """Document fingerprints by consistent weighted sampling, in DataFrame expressions alone.
 
-A text is a set of weighted terms: runs of one to six words, weighted by how often they
-occur. A run ends after a word that ends in a given letter, so an edit changes the runs
-around it and no others. For each of ``SAMPLES`` samples, every term draws two gamma
+A text is a set of weighted terms: every word with the two after it, weighted by how often
+they occur. In scripts without blanks, every character begins a term of up to three
+characters. So an edit changes the terms it touches and no others.
+
+For each of ``SAMPLES`` samples, every term draws two gamma
 variates and a uniform one from a hash of the term and the sample's number, so all
 documents draw the same ones. They place the term's weight on a grid and give the term a
 rank; the term of least rank, with its grid point, is the sample. Two documents agree in
@@ -19,8 +21,22 @@ SAMPLES = 24
 #: Samples drawn by one row. More make the generated method too long for the JVM to compile.
 _TOGETHER = 8
 _DIGITS = 8
-#: Up to five words that do not end a run, then one more.
-_RUN = r"(?:[^\x20\x09-\x0D]*[^\x20\x09-\x0Dae.][\x20\x09-\x0D]+){0,5}[^\x20\x09-\x0D]+"
+#: Characters of scripts without blanks between words.
+_UNSPACED = (
+    r"฀-໿က-႟ក-៿぀-ヿ㐀-䶿一-鿿豈-﫿\x{20000}-\x{3FFFF}"
+)
+_BLANK = r"\x20\x09-\x0D"
+_RUN = rf"(?=([^{_BLANK}]+(?:[{_BLANK}]+[^{_BLANK}]+){{0,2}}))[^{_BLANK}]+"
+_SPACED_WORD = rf"[^{_BLANK}{_UNSPACED}]+"
+_RUN_OR_CHARACTERS = (
+    rf"(?=([{_UNSPACED}]{{1,3}}|{_SPACED_WORD}(?:[{_BLANK}]+{_SPACED_WORD}){{0,2}}))(?:[{_UNSPACED}]|{_SPACED_WORD})"
+)
+
+
+def _terms(text: Column) -> Column:
+    """The terms of a text in order, as an array."""
+    spaced, unspaced = (F.regexp_extract_all(text, F.lit(p), F.lit(1)) for p in (_RUN, _RUN_OR_CHARACTERS))
+    return F.when(text.rlike(f"[{_UNSPACED}]"), unspaced).otherwise(spaced)
 
 
 def _samples(terms: DataFrame, by: list[str]) -> DataFrame:
@@ -62,8 +78,7 @@ def fingerprints(docs: DataFrame, key: str, texts: dict[str, str], samples: int
     """
     columns = [F.struct(F.lit(i).alias("number"), F.col(c).alias("text")) for i, c in enumerate(texts)]
     each = docs.select(F.col(key).alias("key"), F.explode(F.array(*columns)).alias("one"))
-    runs = F.regexp_extract_all(F.coalesce("one.text", F.lit("")), F.lit(_RUN), F.lit(0))
-    split = each.select("key", "one.number", F.explode_outer(runs).alias("run"))
+    split = each.select("key", "one.number", F.explode_outer(_terms(F.coalesce("one.text", F.lit("")))).alias("run"))
     counted = (
         split.select("key", "number", F.xxhash64("run").alias("term"))
         .groupBy("key", "number", "term")

@@ -5,19 +5,15 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
-from skewkit.llm.fingerprints import fingerprints, likeness
+from skewkit.llm.fingerprints import SAMPLES, fingerprints, likeness
 
 
 def runs(text: str) -> Counter:
-    out, run = Counter(), []
-    for word in text.split():
-        run.append(word)
-        if word[-1] in "ae." or len(run) == 6:
-            out[" ".join(run)] += 1
-            run = []
-    return out + Counter([" ".join(run)] if run else [])
+    words = text.split()
+    return Counter(" ".join(words[i : i + 3]) for i in range(len(words)))
 
 
 def similarity(a: str, b: str) -> float:
@@ -25,20 +21,36 @@ def similarity(a: str, b: str) -> float:
     return (one & other).total() / (one | other).total()
 
 
-def test_agreement_is_the_generalised_jaccard_similarity(spark):
+@pytest.mark.parametrize("samples", [SAMPLES, 192])
+def test_agreement_is_the_generalised_jaccard_similarity(spark, samples):
     rng, rows = random.Random(2), []
     for i in range(300):
         words = rng.choices("abcd", k=80)
         other = words[: rng.randint(0, 80)]
         rows.append((i, " ".join(words), " ".join(other + rng.choices("abcd", k=80 - len(other) + rng.randint(0, 60)))))
     docs = spark.createDataFrame(rows, "id long, a string, b string")
-    marked = fingerprints(docs, "id", {"a": "x", "b": "y"}).select("id", likeness(F.col("x"), F.col("y")).alias("found"))
+    marked = fingerprints(docs, "id", {"a": "x", "b": "y"}, samples)
+    marked = marked.select("id", likeness(F.col("x"), F.col("y"), samples).alias("found"))
     found = {r["id"]: r["found"] for r in marked.collect()}
     errors = [found[i] - similarity(a, b) for i, a, b in rows]
     assert abs(sum(errors) / len(errors)) < 0.015
     assert sum(e * e for e in errors) / len(errors) < 0.015
 
 
+def test_one_inserted_word_changes_little_in_any_script(spark):
+    # Made-up sentences.
+    texts = [
+        "THE OLD SHIP LEFT PORT WITH FORTY MEN ON BOARD BUT NOT ONE OF THEM KNEW HOW FAR IT WOULD GO",
+        "Старый корабль вышел из порта рано утром и никто из команды не знал куда он идёт под этим ветром",
+        "那艘旧船清晨离开港口船上有四十个人但是没有一个人知道它要开往哪里也不知道风向会不会改变",
+    ]
+    words = ["NOW ", "Вот ", "今"]
+    docs = spark.createDataFrame([(i, t, w + t) for i, (t, w) in enumerate(zip(texts, words))], "id long, a string, b string")
+    marked = fingerprints(docs, "id", {"a": "x", "b": "y"}, samples=96)
+    found = [r[0] for r in marked.select(likeness(F.col("x"), F.col("y"), 96)).collect()]
+    assert len(found) == 3 and min(found) > 0.75
+
+
 def test_odd_texts(spark):
     texts = [None, "", " \n\t", "one", "One", "é é", "x " * 200_000, " x" * 200_000]
     docs = spark.createDataFrame([(i, t, "z") for i, t in enumerate(texts)], "key long, text string, number string")
