@@ -1,8 +1,9 @@
 """A quality classifier: a linear support vector machine on naive Bayes features.
 
-The features are n-grams of word shapes, such as ``Aa aa. Aa`` or ``aa### aa***``,
-which tell prose from shouting, mark-up debris, tables and stuttering in any
-language. A word that repeats the one before it has a shape of its own. Each n-gram
+The features are n-grams of words and of word shapes. Shapes, such as ``Aa aa. Aa`` or
+``aa### aa***``, tell prose from shouting, mark-up debris, tables and stuttering in any
+language; the words tell advertising or boilerplate from other prose. A word that repeats
+the one before it has a shape of its own. Each n-gram
 a text contains counts once, scaled by the log ratio of how often texts of either
 class contain it. A hinge-loss model on top is fitted by dual coordinate descent,
 and a logistic curve over its margins turns them into probabilities.
@@ -21,9 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skewkit.llm.labelled import drawn, fold, with_texts
-from skewkit.llm.words import byte_word_hashes, mix, text_bytes
+from skewkit.llm.words import NOT_LETTERS, byte_word_hashes, mix, text_bytes, word_hashes
 
-FEATURE_BITS = 20
+FEATURE_BITS = 21
 MAX_ROWS = 20_000
 THRESHOLD = 0.3
 
@@ -52,18 +53,32 @@ def _shapes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.where(again, _REPEATED, shapes), at
 
 
-def features(texts: pa.Array) -> list[np.ndarray]:
-    """For each text, the sorted numbers of the shape n-grams (one to three words) it contains."""
-    shapes, at = _shapes(texts)
-    two, three = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
-    grams = [shapes, mix(shapes[:-1] * two + shapes[1:]), mix((shapes[:-2] * two + shapes[1:-1]) * three + shapes[2:])]
-    codes = [(mix(g) >> np.uint64(64 - FEATURE_BITS)).astype(np.int32) for g in grams]
+def _grams(words: np.ndarray, at: np.ndarray, most: int) -> list[np.ndarray]:
+    """For each text, the sorted numbers of its n-grams of one to ``most`` words."""
+    factors = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
+    grams, joined = [words], words
+    for n in range(1, most):
+        joined = joined[:-1] * factors[n - 1] + words[n:]
+        grams.append(mix(joined))
+    codes = [(mix(g) >> np.uint64(65 - FEATURE_BITS)).astype(np.int32) for g in grams]
     return [
         np.unique(np.concatenate([c[low : max(low, high - n)] for n, c in enumerate(codes)]))
         for low, high in zip(at[:-1].tolist(), at[1:].tolist())
     ]
 
 
+def features(texts: pa.Array) -> list[np.ndarray]:
+    """For each text, the sorted numbers of the shape n-grams (one to three words) it contains."""
+    return _grams(*_shapes(texts), 3)
+
+
+def all_features(texts: pa.Array) -> list[np.ndarray]:
+    """:func:`features`, then the numbers of the n-grams of one or two words, in the upper half of the range."""
+    wordings = _grams(*word_hashes(texts, NOT_LETTERS), 2)
+    half = np.int32(1 << (FEATURE_BITS - 1))
+    return [np.concatenate([shapes, words + half]) for shapes, words in zip(features(texts), wordings)]
+
+
 @dataclass
 class QualityModel:
     """Weight of each n-gram, the threshold and the logistic curve over margins."""
@@ -139,7 +154,7 @@ def fit(rows: list[np.ndarray], labels: np.ndarray, cost: float = 1.0, passes: i
 
 def _feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = features(batch.column(1))
+        rows = all_features(batch.column(1))
         packed = pa.array([r.tobytes() for r in rows], pa.binary())
         yield pa.RecordBatch.from_arrays([batch.column(0), packed], names=["label", "features"])
 
@@ -177,7 +192,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text",
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = shared.value.scores(features(batch.column(at)))
+            scores = shared.value.scores(all_features(batch.column(at)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], names=names)
 
     return plain.mapInArrow(score, schema).toDF(*docs.columns, score_col)

@@ -48,6 +48,17 @@ def test_shapes_ignore_the_letters_but_see_repeats():
     assert a.tolist() == b.tolist() and a.tolist() != c.tolist() and len(d) == 0 and len(e)
 
 
+def test_wording_alone_decides_between_texts_of_one_shape(spark):
+    # Made-up sentences of equal shape; every second one is advertising.
+    rng = np.random.default_rng(3)
+    kinds = ["order cheap pills today save money click offer".split(), "river stone winter paper garden letter music table".split()]
+    rows = [(i, " ".join(rng.choice(kinds[i % 2], 6, replace=False)) + ".", i % 2) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    model = fit_labelled(docs, docs.filter("doc_id < 300").select("doc_id", "label"))
+    found = score_quality(docs, model).filter("doc_id >= 300").collect()
+    assert np.mean([(r["score"] > 0.5) == r["label"] for r in found]) > 0.95
+
+
 def test_odd_rows_and_missing_labels(spark):
     # Made-up texts, one group of them shouting.
     rows = [(i, "Some calm words here." if i % 2 else "LOUD!! WORDS!! HERE!!", i % 2) for i in range(40)]
