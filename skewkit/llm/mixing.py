@@ -136,11 +136,14 @@ def mix_sources(
     spark = docs.sparkSession
     kept = docs.select(*(F.col(c) for c in (docs.columns if keep is None else keep)))
     size = F.coalesce(F.regexp_count(docs[text_col], F.lit(WORD)), F.lit(0)).cast("long")
+    # Maps have no hash. The order must not hang on how the input is split, as row numbers do.
+    hashed = [docs[f.name] for f in kept.schema if "map<" not in f.dataType.simpleString()]
     named = docs.select(
         F.struct(*(docs[c] for c in kept.columns)).alias("document"),
         docs[source_col].alias("source"),
         size.alias("size"),
         F.monotonically_increasing_id().alias("row"),
+        F.xxhash64(docs[text_col], *hashed).alias("order"),
     )
     rows = stored(named, "mix-documents")
     found = rows.groupBy("source").agg(F.sum("size").alias("size")).collect()
@@ -162,12 +165,12 @@ def mix_sources(
     )
     planned = spark.createDataFrame(plan, "shard long, slot long, source long, first long, count long, blocks long")
     taken = planned.mapInArrow(_slot_rows, ", ".join(f"{n} long" for n in _SLOT_NAMES))
-    numbered = rows.select("row", "source", "size").filter("size > 0")
+    numbered = rows.select("row", "order", "source", "size").filter("size > 0")
     numbered = numbered.join(
         sources.select(F.col("source").alias("__source"), "source_number"),
         F.col("source").eqNullSafe(F.col("__source")),
-    ).select("row", "source_number", "size")
-    placed = running_start(numbered, "source_number", "row", "size", across_groups=False, start="start")
+    ).select("row", "order", "source_number", "size")
+    placed = running_start(numbered, "source_number", "order", "size", across_groups=False, start="start", row="row")
     end = F.col("start") + F.col("size")
     parts = placed.withColumn(
         "block", F.explode(F.sequence(F.floor(F.col("start") / block_words), F.floor((end - 1) / block_words)))

@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 CHUNK_ROWS = 10_000
 
 
-def running_start(rows: DataFrame, group: str, tie: str, value: str, across_groups: bool, start: str) -> DataFrame:
+def running_start(
+    rows: DataFrame, group: str, tie: str, value: str, across_groups: bool, start: str, row: str | None = None
+) -> DataFrame:
     """``rows`` with the total ``value`` of all rows before each one in the new column ``start``.
 
     Rows are ordered by ``group`` and, inside it, by a fixed shuffle that ``tie``
-    decides; totals begin anew in each group unless ``across_groups``. ``rows`` is
-    read several times and should be a stored table.
+    decides; totals begin anew in each group unless ``across_groups``. If ``tie`` can
+    repeat, ``row`` names a column that tells such rows apart. ``rows`` is read several
+    times and should be a stored table.
     """
     parts = rows.groupBy(group).agg(F.ceil(F.count(F.lit(1)) / CHUNK_ROWS).alias("__parts"))
     parts = parts.withColumnRenamed(group, "__group")
@@ -32,7 +35,8 @@ def running_start(rows: DataFrame, group: str, tie: str, value: str, across_grou
         F.col("__chunk").alias("__number"),
         F.coalesce(F.sum("__total").over(before), F.lit(0)).alias("__before"),
     )
-    inside = Window.partitionBy(group, "__chunk").orderBy(tie).rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy(group, "__chunk").orderBy(tie, *([row] if row else []))
+    inside = within.rowsBetween(Window.unboundedPreceding, -1)
     summed = cut.withColumn(start, F.coalesce(F.sum(value).over(inside), F.lit(0)))
     same = F.col(group).eqNullSafe(F.col("__group")) & (F.col("__chunk") == F.col("__number"))
     placed = summed.join(totals, same).withColumn(start, (F.col(start) + F.col("__before")).cast("long"))

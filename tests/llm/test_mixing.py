@@ -41,6 +41,14 @@ def test_stored_documents(spark, request, folder):
     assert sorted(map(tuple, document_mix(spark, folder).collect())) == sorted(map(tuple, rows))
 
 
+def test_the_mix_does_not_hang_on_how_the_input_is_split(spark):
+    rows = [(i, " ".join(f"w{j}" for j in range(i % 50 + 1)), "ab"[i % 2]) for i in range(300)]
+    rows += rows[:3]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixes = [mixed_documents(docs.repartition(n), block_words=20).collect() for n in (1, 7)]
+    assert sorted(map(tuple, mixes[0])) == sorted(map(tuple, mixes[1]))
+
+
 def test_mixed_documents_hold_the_words_taken(spark):
     words = [f"w{i}" for i in range(1000)]
     rows = [(i, "\n".join(words[i : i + 90]), "ab"[i % 2], "z") for i in range(60)]
