@@ -27,6 +27,8 @@ from skewkit.llm.words import NOT_LETTERS, byte_word_hashes, mix, text_bytes, wo
 FEATURE_BITS = 21
 MAX_ROWS = 20_000
 THRESHOLD = 0.3
+#: Texts whose features are held at once. Each takes about twenty times its size meanwhile.
+_TOGETHER = 256
 
 #: The shape class of each byte: runs of capitals, other letters and digits become one sign each.
 _SHAPE = np.arange(256, dtype=np.uint8)
@@ -152,8 +154,14 @@ def fit(rows: list[np.ndarray], labels: np.ndarray, cost: float = 1.0, passes: i
     return model
 
 
-def _feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        for start in range(0, batch.num_rows, _TOGETHER):
+            yield batch.slice(start, _TOGETHER)
+
+
+def _feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _slices(batches):
         rows = all_features(batch.column(1))
         packed = pa.array([r.tobytes() for r in rows], pa.binary())
         yield pa.RecordBatch.from_arrays([batch.column(0), packed], names=["label", "features"])
@@ -191,7 +199,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text",
     names = schema.names
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             scores = shared.value.scores(all_features(batch.column(at)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], names=names)
 
