@@ -7,13 +7,13 @@ occurrence of a span, that in the document with the least id, stays; sentences c
 any other occurrence are removed.
 
 Copies of a span inside one document are found where the text is read, so a document sends
-each span once. Spans are counted before they are shuffled, and only those of several
-documents are joined back.
+each span once. Spans are dealt out in ranges of (span, document), so one that very many
+documents share lies across several ranges. In order, every occurrence but a span's first
+follows another one; only the first span of a range needs a look at the range before.
 """
 
 from __future__ import annotations
 
-import hashlib
 import re
 import zlib
 from collections.abc import Iterator
@@ -21,12 +21,17 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skewkit.llm.stored import stored
+
 SPAN_WORDS = 20
 LONG_SENTENCE = 12
 WINDOW = 8
+#: Bytes of a span's hash: few enough to shuffle, and different spans of 100 TB of text still have different ones.
+HASH_BYTES = 12
 #: Scripts written without blanks, by how many characters make a word on average.
 _CHARACTERS = {
     2: "぀-ヿ㐀-䶿一-鿿豈-﫿\U00020000-\U0003ffff",
@@ -114,29 +119,71 @@ def _runs(sizes: list[float]) -> list[tuple[int, int]]:
     return sorted(found)
 
 
-def spans(parts: list[str]) -> list[tuple[int, int, int]]:
+def spans(parts: list[str]) -> list[tuple[bytes, int, int]]:
     """(hash, start, end) of every span of the sentences, in order."""
     words = [part.lower().split() for part in parts]
     joined = [" ".join(w).encode() for w in words]
     plain = not _ANY_UNSPACED.search("".join(parts))
-    out = []
-    for start, end in _runs([len(w) for w in words] if plain else [_size(part) for part in parts]):
-        digest = hashlib.blake2b(b" ".join(joined[start:end]), digest_size=8).digest()
-        out.append((int.from_bytes(digest, "big", signed=True), start, end))
-    return out
+    runs = _runs([len(w) for w in words] if plain else [_size(part) for part in parts])
+    digest = xxhash.xxh3_128_digest
+    return [(digest(b" ".join(joined[start:end]))[:HASH_BYTES], start, end) for start, end in runs]
 
 
 def _span_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(id, spans): the distinct hashes of each text, one after the other."""
     for whole in batches:
         for at in range(0, whole.num_rows, 512):
             batch = whole.slice(at, 512)
-            own = [list({h for h, _, _ in spans(sentences(t or ""))}) for t in batch.column(1).to_pylist()]
-            ids = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), [len(o) for o in own])
-            hashes = pa.array([h for o in own for h in o], pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), hashes], names=["id", "span"])
+            own = [b"".join({h for h, _, _ in spans(sentences(t or ""))}) for t in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(own, pa.binary())], names=["id", "spans"])
+
 
+def _later_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of ordered rows (span, id), those that follow a lower id with the same span.
+
+    The first rows of the first and of the last span are returned as well, marked as
+    ``border``: their span may have begun in, or go on to, another range.
+    """
 
-def _without(text: str, repeated: set[int]) -> tuple[str, int, int]:
+    def rows(own: pa.Array, ids: np.ndarray, border: bool) -> pa.RecordBatch:
+        marks = pa.array(np.full(len(ids), border))
+        return pa.RecordBatch.from_arrays([own, pa.array(ids, pa.int64()), marks], names=["span", "id", "border"])
+
+    current: tuple[bytes, int] | None = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        own, ids = batch.column(0), batch.column(1).to_numpy()
+        flat = np.frombuffer(b"".join(own.to_pylist()), np.uint32).reshape(len(ids), -1)
+        new = np.ones(len(ids), bool)
+        new[1:] = (flat[1:] != flat[:-1]).any(axis=1)
+        if current is None:
+            yield rows(own.slice(0, 1), ids[:1], True)
+        elif current[0] == own[0].as_py():
+            new[0] = False
+        firsts = np.concatenate([[current[1] if current else 0], ids[new]])[np.cumsum(new)]
+        later = ids != firsts
+        yield rows(own.filter(pa.array(later)), ids[later], False)
+        current = own[-1].as_py(), int(firsts[-1])
+    if current is not None:
+        yield rows(pa.array([current[0]], pa.binary()), np.array([current[1]]), True)
+
+
+def _repeated_spans(texts: DataFrame) -> DataFrame:
+    """(document, repeated): for texts (id, text), the spans of each document that one with a lower id has, too."""
+    found = stored(texts.mapInArrow(_span_rows, "id long, spans binary"), "spans").filter("length(spans) > 0")
+    each = f"transform(sequence(0, length(spans) div {HASH_BYTES} - 1), i -> substring(spans, i * {HASH_BYTES} + 1, {HASH_BYTES}))"
+    ordered = found.select(F.explode(F.expr(each)).alias("span"), "id").repartitionByRange("span", "id")
+    later = ordered.sortWithinPartitions("span", "id").mapInArrow(_later_rows, "span binary, id long, border boolean")
+    later = stored(later, "repeated-spans")
+    borders = later.filter("border").select("span", "id")
+    firsts = borders.groupBy("span").agg(F.min("id").alias("first"))
+    across = borders.join(firsts, "span").filter("id > first").select("span", "id")
+    both = later.filter("not border").select("span", "id").unionByName(across)
+    return both.groupBy(F.col("id").alias("document")).agg(F.collect_set("span").alias("repeated"))
+
+
+def _without(text: str, repeated: set[bytes]) -> tuple[str, int, int]:
     """(what stays of the text, its sentences, those removed)."""
     parts, seen, covered = sentences(text), {}, 0
     kept = [True] * len(parts)
@@ -162,10 +209,7 @@ def drop_repeated_sentences(docs: DataFrame, id_col: str = "doc_id", text_col: s
     plain = docs.toDF(*(f"c{i}" for i in range(len(docs.columns))))
     id_at, text_at = docs.columns.index(id_col), docs.columns.index(text_col)
     texts = plain.select(F.col(f"c{id_at}").cast("long").alias("id"), F.col(f"c{text_at}").alias("text"))
-    found = texts.filter("id is not null").mapInArrow(_span_rows, "id long, span long")
-    shared = found.groupBy("span").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
-    repeats = found.join(shared.select("span", "first"), "span").filter("id > first")
-    repeats = repeats.groupBy(F.col("id").alias("document")).agg(F.collect_set("span").alias("repeated"))
+    repeats = _repeated_spans(texts.filter("id is not null"))
     joined = plain.join(repeats, F.col(f"c{id_at}") == F.col("document"), "left").drop("document")
     schema = plain.withColumns({"sentences": F.lit(0).cast("long"), "removed": F.lit(0).cast("long")}).schema
     names = schema.names

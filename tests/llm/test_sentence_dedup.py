@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from skewkit.llm.sentence_dedup import LONG_SENTENCE, drop_repeated_sentences, sentences, spans
+from skewkit.llm.sentence_dedup import _repeated_spans, drop_repeated_sentences, sentences, spans
 
 
 def made_up_text(rng: random.Random, words: int) -> str:
@@ -72,3 +72,24 @@ def test_odd_rows(spark):
     same = {(5, text, False), (None, text, False), (8, None, False), (9, "", False), (11, alone, False)}
     assert found == same | {(7, "", True), (10, "Short. Short. Short.", False)}
     assert drop_repeated_sentences(docs.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_repeated_spans_equal_brute_force(spark, partitions):
+    rng = random.Random(9)
+    passages = [made_up_text(rng, 45) for _ in range(3)]
+    rows = [(rng.randrange(150), made_up_text(rng, 30) + passages[0] + passages[i % 3]) for i in range(200)]
+    first: dict[bytes, int] = {}
+    own: dict[int, set[bytes]] = {}
+    for i, text in rows:
+        for span, _, _ in spans(sentences(text)):
+            first[span] = min(i, first.get(span, i))
+            own.setdefault(i, set()).add(span)
+    expected = {i: {s for s in found if first[s] < i} for i, found in own.items()}
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        found = _repeated_spans(spark.createDataFrame(rows, "id long, text string")).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert {r[0]: set(map(bytes, r[1])) for r in found} == {i: s for i, s in expected.items() if s}
