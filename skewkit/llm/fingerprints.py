@@ -26,17 +26,21 @@ _UNSPACED = (
     r"฀-໿က-႟ក-៿぀-ヿ㐀-䶿一-鿿豈-﫿\x{20000}-\x{3FFFF}"
 )
 _BLANK = r"\x20\x09-\x0D"
-_RUN = rf"(?=([^{_BLANK}]+(?:[{_BLANK}]+[^{_BLANK}]+){{0,2}}))[^{_BLANK}]+"
 _SPACED_WORD = rf"[^{_BLANK}{_UNSPACED}]+"
 _RUN_OR_CHARACTERS = (
     rf"(?=([{_UNSPACED}]{{1,3}}|{_SPACED_WORD}(?:[{_BLANK}]+{_SPACED_WORD}){{0,2}}))(?:[{_UNSPACED}]|{_SPACED_WORD})"
 )
 
 
-def _terms(text: Column) -> Column:
-    """The terms of a text in order, as an array."""
-    spaced, unspaced = (F.regexp_extract_all(text, F.lit(p), F.lit(1)) for p in (_RUN, _RUN_OR_CHARACTERS))
-    return F.when(text.rlike(f"[{_UNSPACED}]"), unspaced).otherwise(spaced)
+def _with_terms(texts: DataFrame) -> DataFrame:
+    """One row for each term of the column ``text``, in place of it, with the term's hash; blank texts have one term."""
+    # The words are a column of their own, since a lambda would split the text anew for each of them.
+    words = F.split(F.btrim("text", F.lit(" \t\n\x0b\f\r")), f"[{_BLANK}]+")
+    runs = F.when(F.col("text").rlike(f"[{_UNSPACED}]"), F.regexp_extract_all("text", F.lit(_RUN_OR_CHARACTERS), F.lit(1)))
+    split = texts.withColumns({"words": words, "runs": runs}).drop("text")
+    spaced = F.transform("words", lambda word, i: F.xxhash64(word, F.get("words", i + 1), F.get("words", i + 2)))
+    terms = F.coalesce(F.transform("runs", lambda run: F.xxhash64(run)), spaced)
+    return split.withColumn("term", F.explode(terms)).drop("words", "runs")
 
 
 def _samples(terms: DataFrame, by: list[str]) -> DataFrame:
@@ -78,14 +82,16 @@ def fingerprints(docs: DataFrame, key: str, texts: dict[str, str], samples: int
     """
     columns = [F.struct(F.lit(i).alias("number"), F.col(c).alias("text")) for i, c in enumerate(texts)]
     each = docs.select(F.col(key).alias("key"), F.explode(F.array(*columns)).alias("one"))
-    split = each.select("key", "one.number", F.explode_outer(_terms(F.coalesce("one.text", F.lit("")))).alias("run"))
-    counted = (
-        split.select("key", "number", F.xxhash64("run").alias("term"))
-        .groupBy("key", "number", "term")
-        .agg(F.log(F.count(F.lit(1))).alias("log_weight"))
-    )
+    split = _with_terms(each.select("key", "one.number", F.coalesce("one.text", F.lit("")).alias("text")))
+    counted = split.groupBy("key", "number", "term").agg(F.count(F.lit(1)).alias("n"))
+    # Texts of one row that hold a term equally often share what it draws.
+    shared = counted.groupBy("key", "term", "n").agg(F.sum(F.expr("shiftleft(1, number)")).alias("texts"))
+    weighted = shared.select("key", "texts", "term", F.log("n").alias("log_weight"))
     turns = range(samples // _TOGETHER)
-    drawn = _samples(counted.withColumn("turn", F.explode(F.array(*map(F.lit, turns)))), ["key", "number", "turn"])
+    drawn = _samples(weighted.withColumn("turn", F.explode(F.array(*map(F.lit, turns)))), ["key", "texts", "turn"])
+    numbers = F.filter(F.array(*map(F.lit, range(len(texts)))), lambda i: F.getbit("texts", i) == 1)
+    least = [F.min(f"s{i}").alias(f"s{i}") for i in range(_TOGETHER)]
+    drawn = drawn.withColumn("number", F.explode(numbers)).groupBy("key", "number", "turn").agg(*least)
     codes = [F.lpad(F.lower(F.hex(F.col(f"s{i}").bitwiseAND(F.lit(0xFFFFFFFF)))), _DIGITS, "0") for i in range(_TOGETHER)]
     coded = drawn.select("key", "number", "turn", F.concat(*codes).alias("code"))
     named = [

@@ -23,18 +23,23 @@ def similarity(a: str, b: str) -> float:
 
 @pytest.mark.parametrize("samples", [SAMPLES, 192])
 def test_agreement_is_the_generalised_jaccard_similarity(spark, samples):
+    # Every pair of texts has words of its own, so the pairs' estimates are independent.
     rng, rows = random.Random(2), []
     for i in range(300):
-        words = rng.choices("abcd", k=80)
+        own = [f"{i}-{n}" for n in range(12)]
+        words = rng.choices(own, k=80)
         other = words[: rng.randint(0, 80)]
-        rows.append((i, " ".join(words), " ".join(other + rng.choices("abcd", k=80 - len(other) + rng.randint(0, 60)))))
+        rows.append((i, " ".join(words), " ".join(other + rng.choices(own, k=80 - len(other) + rng.randint(0, 60)))))
     docs = spark.createDataFrame(rows, "id long, a string, b string")
     marked = fingerprints(docs, "id", {"a": "x", "b": "y"}, samples)
     marked = marked.select("id", likeness(F.col("x"), F.col("y"), samples).alias("found"))
     found = {r["id"]: r["found"] for r in marked.collect()}
-    errors = [found[i] - similarity(a, b) for i, a, b in rows]
-    assert abs(sum(errors) / len(errors)) < 0.015
-    assert sum(e * e for e in errors) / len(errors) < 0.015
+    expected = {i: similarity(a, b) for i, a, b in rows}
+    errors = [found[i] - s for i, s in expected.items()]
+    # The samples of a pair agree independently, each with the similarity as its probability.
+    variance = sum(s * (1 - s) for s in expected.values()) / samples
+    assert abs(sum(errors)) < 4 * variance**0.5
+    assert 0.7 * variance < sum(e * e for e in errors) < 1.4 * variance
 
 
 def test_one_inserted_word_changes_little_in_any_script(spark):
