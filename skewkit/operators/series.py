@@ -99,12 +99,12 @@ def linear_fit(df: DataFrame, keys: Sequence[str], x: str, y: str) -> DataFrame:
     )
 
 
-def select_runs(df: DataFrame, workload: str, manager: str | None = None) -> DataFrame:
-    """Rows of one workload (and, if given, one manager); an empty result is not an error."""
-    cond = F.col("workload") == workload
-    if manager is not None:
-        cond = cond & (F.col("manager") == manager)
-    return df.where(cond)
+def select_runs(df: DataFrame, workload: str | None = None, manager: str | None = None) -> DataFrame:
+    """Rows of one workload and one manager, where given; an empty result is not an error."""
+    for name, wanted in (("workload", workload), ("manager", manager)):
+        if wanted is not None:
+            df = df.where(F.col(name) == wanted)
+    return df
 
 
 def exclude_sizes(df: DataFrame, sizes: Sequence[int]) -> DataFrame:

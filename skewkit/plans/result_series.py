@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skewkit.operators import series
+from skewkit.operators.medians import medians
 from skewkit.sources.tables import read_table
 
 # SQL building block: result rows with repaired labels and a numeric size.
@@ -329,3 +330,41 @@ def spill_growth_profile(spark: SparkSession, base_dir: str) -> DataFrame:
         F.regr_slope("disk", "size_num").alias("disk_mb_per_m"),
         F.regr_r2("disk", "size_num").alias("disk_r2"),
     )
+
+
+STUDY_SPEED_PROFILE_SQL = (
+    _REPAIRED
+    + """, v AS (SELECT study, manager, workload, size, avg(runtime_sec) AS sec FROM r GROUP BY ALL),
+n AS (SELECT manager, workload, size, median(sec) AS norm FROM v GROUP BY ALL),
+x AS (SELECT study, sec / norm AS ratio FROM v JOIN n
+      ON v.manager IS NOT DISTINCT FROM n.manager AND v.workload IS NOT DISTINCT FROM n.workload
+         AND v.size IS NOT DISTINCT FROM n.size WHERE norm <> 0)
+SELECT study, count(*) AS cells, median(ratio) AS median_ratio, max(ratio) AS max_ratio FROM x GROUP BY study"""
+)
+
+
+def study_speeds(results: DataFrame) -> DataFrame:
+    """(study, cells, median_ratio, max_ratio): each study's mean runtimes against the median study, cell by cell.
+
+    ``results`` have repaired labels. A cell is a manager, workload and size. Cells whose
+    median is 0 are left out.
+    """
+    cell = ["manager", "workload", "size"]
+    values = results.groupBy("study", *cell).agg(F.avg("runtime_sec").alias("sec"))
+    norms = medians(values, cell, "sec", "norm").where("norm <> 0").select(*(F.col(c).alias(f"__{c}") for c in cell), "norm")
+    same = [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in cell]
+    ratios = values.join(norms, same).select("study", (F.col("sec") / F.col("norm")).alias("ratio"))
+    totals = ratios.groupBy("study").agg(F.count("ratio").alias("cells"), F.max("ratio").alias("max_ratio"))
+    return totals.join(medians(ratios, ["study"], "ratio", "median_ratio"), "study").select(
+        "study", "cells", "median_ratio", "max_ratio"
+    )
+
+
+def study_speed_profile(
+    spark: SparkSession, base_dir: str, workload: str | None = None, manager: str | None = None
+) -> DataFrame:
+    """Which studies ran slower or faster than the others, cell by cell; optionally of one workload or manager.
+
+    A study far from 1 ran on a disturbed or different cluster, and its runtimes should not be mixed with others.
+    """
+    return study_speeds(series.select_runs(repair_result_labels(spark, base_dir), workload, manager))

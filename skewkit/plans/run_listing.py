@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skewkit.operators import runs as run_ops
+from skewkit.operators.medians import medians
 from skewkit.session import new_output_dir
 from skewkit.sources.keyed_table import read_keyed_table, upsert
 from skewkit.sources.results import read_results, write_results
@@ -228,13 +229,14 @@ FROM runs WHERE manager IS NOT NULL AND runtime_sec IS NOT NULL GROUP BY ALL"""
 def cell_runtime_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Count, min, max, mean and exact median runtime per benchmark cell."""
     used = _labelled(_runs(spark, base_dir)).where(F.col("runtime_sec").isNotNull())
-    return used.groupBy("manager", "workload", "size").agg(
+    cell = ["manager", "workload", "size"]
+    totals = used.groupBy(*cell).agg(
         F.count(F.lit(1)).alias("runs"),
         F.min("runtime_sec").alias("min_sec"),
         F.max("runtime_sec").alias("max_sec"),
         F.avg("runtime_sec").alias("mean_sec"),
-        F.median("runtime_sec").alias("median_sec"),
     )
+    return totals.join(medians(used, cell, "runtime_sec", "median_sec"), cell)
 
 
 RUNTIME_CHANGE_VS_PREVIOUS_SQL = (

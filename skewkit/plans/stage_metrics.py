@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skewkit.functions.times import parse_gmt_time
 from skewkit.functions.units import bytes_to_mib
+from skewkit.operators import intervals
 from skewkit.operators import runs as run_ops
 from skewkit.operators import stages as stage_ops
 from skewkit.plans.run_listing import _RUNS
@@ -266,3 +268,62 @@ FROM d GROUP BY ALL
 def stage_partition_skew(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per stage attempt, the largest partition's input against the median, and which one it is."""
     return stage_ops.partition_skew(_tasks(spark, base_dir))
+
+
+RUNTIME_BREAKDOWN_SQL = (
+    _RUNS
+    + """, spans AS (
+  SELECT DISTINCT app_id, greatest(epoch_ms(s), epoch_ms(start_ts)) AS a, least(epoch_ms(e), epoch_ms(end_ts)) AS b
+  FROM (SELECT app_id, strptime(replace(submission_time, 'GMT', ''), '%Y-%m-%dT%H:%M:%S.%g') AS s,
+               strptime(replace(completion_time, 'GMT', ''), '%Y-%m-%dT%H:%M:%S.%g') AS e FROM stage_attempts)
+  JOIN runs USING (app_id) WHERE s IS NOT NULL AND e IS NOT NULL AND start_ts IS NOT NULL AND end_ts IS NOT NULL),
+used AS (SELECT * FROM spans WHERE a < b),
+-- Stage work lasts between two neighbouring marks if an attempt spans both.
+marks AS (SELECT app_id, t, lead(t) OVER (PARTITION BY app_id ORDER BY t) AS next
+          FROM (SELECT app_id, a AS t FROM used UNION SELECT app_id, b FROM used)),
+busy AS (SELECT app_id, sum(next - t) AS ms FROM marks
+         WHERE EXISTS (SELECT 1 FROM used u WHERE u.app_id = marks.app_id AND u.a <= t AND u.b >= next) GROUP BY app_id),
+ends AS (SELECT app_id, min(a) AS first, max(b) AS last FROM used GROUP BY app_id)
+SELECT app_id, manager, workload, size, runtime_sec, (first - epoch_ms(start_ts)) / 1000.0 AS startup_sec,
+       ms / 1000.0 AS stage_sec, (last - first - ms) / 1000.0 AS idle_sec,
+       (epoch_ms(end_ts) - last) / 1000.0 AS closing_sec
+FROM runs JOIN ends USING (app_id) JOIN busy USING (app_id)"""
+)
+
+
+def split_runtime(runs: DataFrame, stages: DataFrame) -> DataFrame:
+    """Finished runs with their time split into start-up, stage work, idle gaps and closing, in seconds.
+
+    A stage attempt counts from submission to completion, cut to the run's own time; without
+    both times, or any time left, it is ignored. Runs without an attempt left are dropped.
+    """
+    times = [parse_gmt_time(F.col(c)).alias(c) for c in ("submission_time", "completion_time")]
+    attempts = stages.select("app_id", *times).where("submission_time IS NOT NULL AND completion_time IS NOT NULL")
+    finished = runs.where("start_ts IS NOT NULL AND end_ts IS NOT NULL").select(
+        "app_id", F.unix_millis("start_ts").alias("start"), F.unix_millis("end_ts").alias("end"),
+        "manager", "workload", "size", "runtime_sec",
+    )
+    within = attempts.join(finished.select("app_id", "start", "end"), "app_id").select(
+        "app_id",
+        F.greatest(F.unix_millis("submission_time"), "start").alias("from"),
+        F.least(F.unix_millis("completion_time"), "end").alias("to"),
+    )
+    busy = intervals.covered(within.where("from < to").distinct(), ["app_id"], "from", "to")
+    parts = {
+        "startup_sec": F.col("first_start") - F.col("start"),
+        "stage_sec": F.col("covered"),
+        "idle_sec": F.col("last_end") - F.col("first_start") - F.col("covered"),
+        "closing_sec": F.col("end") - F.col("last_end"),
+    }
+    return finished.join(busy, "app_id").select(
+        "app_id", "manager", "workload", "size", "runtime_sec", *((ms / 1000).alias(name) for name, ms in parts.items())
+    )
+
+
+def runtime_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long each finished benchmark run started up, ran stages, idled and closed.
+
+    Small runs spend most of their time starting up, so their runtimes say little about the workload.
+    """
+    runs = run_ops.benchmark_runs(read_table(spark, base_dir, "apps"))
+    return split_runtime(runs, read_table(spark, base_dir, "stage_attempts"))

@@ -11,7 +11,10 @@ Pair job, ``run_pair_job(input, output, op)`` over ``k,v`` lines:
 * ``reduce`` sum v per k with combining before the exchange;
 * ``group``  move every value across the exchange first, then sum.
 
-Both fail on an unknown workload name, fail the whole job on one bad line,
+Join job, ``run_join_job(records, pairs, output)``: attach to every workload line the number
+and total of the pair lines with its skewed key.
+
+They fail on an unknown workload name, fail the whole job on one bad line,
 and refuse to write into an existing folder. Sorted output is one part file
 per range partition, so reading the part files in name order gives the
 global order; ties are split by input position, so a hot key is spread over
@@ -38,7 +41,7 @@ KEYED_WORKLOADS = ("reduce", "sort", "sort-skew")
 PAIR_OPS = ("reduce", "group")
 
 # Field (0-based) each workload of the main job keys on.
-_SORT_FIELD = {"sort": 0, "sort-skew": 2}
+SORT_FIELD = {"sort": 0, "sort-skew": 2}
 _REDUCE_FIELD = 1
 
 
@@ -60,15 +63,15 @@ def keyed_job_frame(
     if workload == "reduce":
         keys = line_df.select(lines.required_field(F.col("line"), _REDUCE_FIELD).alias("key"))
         return keyed.count_by_key(keys, "key")
-    if workload in _SORT_FIELD and not split_ties:
+    if workload in SORT_FIELD and not split_ties:
         keyed_lines = line_df.select(
-            lines.required_field(F.col("line"), _SORT_FIELD[workload]).alias("sort_key"), "line"
+            lines.required_field(F.col("line"), SORT_FIELD[workload]).alias("sort_key"), "line"
         )
         return keyed_lines.orderBy(F.col("sort_key").asc_nulls_first())
-    if workload in _SORT_FIELD:
+    if workload in SORT_FIELD:
         tie = row_id if row_id is not None else F.monotonically_increasing_id()
         keyed_lines = line_df.select(
-            lines.required_field(F.col("line"), _SORT_FIELD[workload]).alias("sort_key"),
+            lines.required_field(F.col("line"), SORT_FIELD[workload]).alias("sort_key"),
             "line",
             tie.alias("__row"),
         )
@@ -109,6 +112,29 @@ def run_pair_job(
     text.write_pairs(result, "k", "total", output_path)
 
 
+def run_join_job(
+    spark: SparkSession, records_path: str, pairs_path: str, output_path: str, input_format: str = "text"
+) -> None:
+    """Write ``id,value,skew_key,pairs,total`` for every workload line, in no order, to a new folder.
+
+    The pair lines are added up per key and stored first. That checks all of them before
+    anything is written, and it leaves the join two plain inputs: Spark sends small totals
+    to every task, and otherwise splits the partitions of hot keys, which it cannot do below
+    an aggregation on the same key.
+    """
+    pairs = lines.parse_pairs(text.read_lines(spark, pairs_path, input_format))
+    totals = pairs.groupBy("k").agg(F.count(F.lit(1)).alias("pairs"), F.sum("v").alias("total"))
+    stored = new_output_dir(spark, "pair_totals")
+    totals.write.parquet(stored)
+    totals = spark.read.schema(totals.schema).parquet(stored)
+    records = lines.parse_fields(
+        text.read_lines(spark, records_path, input_format), {"id": 0, "value": 1, "skew_key": 2}
+    )
+    joined = records.join(totals, F.col("skew_key") == F.col("k"), "left")
+    zero = [F.coalesce(c, F.lit(0)) for c in ("pairs", "total")]
+    text.write_lines(joined.select(F.concat_ws(",", "id", "value", "skew_key", *zero).alias("line")), output_path)
+
+
 def main(argv: list[str] | None = None) -> int:
     """Command line: ``keyed|pair <input> <output> <workload> [text|parquet]``."""
     args = list(sys.argv[1:] if argv is None else argv)
@@ -151,7 +177,7 @@ def _sorted_lines(spark: SparkSession, base_dir: str, workload: str, job: str) -
     out = new_output_dir(spark, job)
     run_keyed_job(spark, _record_lines_path(base_dir), out, workload, "parquet")
     written = ordering.read_text_in_written_order(spark, out)
-    key = lines.required_field(F.col("line"), _SORT_FIELD[workload])
+    key = lines.required_field(F.col("line"), SORT_FIELD[workload])
     return written.select("position", key.alias("sort_key"), "line")
 
 
@@ -240,5 +266,22 @@ def pair_key_skew_profile(spark: SparkSession, base_dir: str, top: int = 20) ->
     return skew.top_keys(pairs.select("k"), "k", top, "lines")
 
 
+JOIN_WORKLOAD_SQL = """
+WITH r AS (SELECT CAST(split_part(line, ',', 1) AS BIGINT) AS id, CAST(split_part(line, ',', 2) AS BIGINT) AS "value",
+                  CAST(split_part(line, ',', 3) AS BIGINT) AS skew_key FROM record_lines),
+t AS (SELECT CAST(split_part(line, ',', 1) AS BIGINT) AS k, count(*) AS pairs,
+             CAST(sum(CAST(split_part(line, ',', 2) AS BIGINT)) AS BIGINT) AS total FROM pair_lines GROUP BY 1)
+SELECT id, "value", skew_key, coalesce(pairs, 0) AS pairs, coalesce(total, 0) AS total
+FROM r LEFT JOIN t ON k = skew_key
+"""
+
+
+def join_workload(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Join job over the stored lines; returns the written rows (id, value, skew_key, pairs, total)."""
+    out = new_output_dir(spark, "join_workload")
+    run_join_job(spark, _record_lines_path(base_dir), _pair_lines_path(base_dir), out, "parquet")
+    return spark.read.schema("id long, value long, skew_key long, pairs long, total long").csv(out)
+
+
 if __name__ == "__main__":
     sys.exit(main())

@@ -94,29 +94,17 @@ def app_id_from_path(path: Column) -> Column:
     return F.regexp_extract(path, r"eventlog_v2_([^/]+)", 1)
 
 
-# A JSON string literal, written as an unrolled loop with possessive quantifiers
-# so long strings are matched without deep backtracking.
-_JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-# Outside strings, a "}" inside one JSON value is followed only by a blank, ",", "}" or "]".
-_AFTER_CLOSE = r"\}\s*+[^\s,}\]]"
+_LINE_END = "end of the log line"
 
 
 def _single_value(text: Column) -> Column:
-    """False when the text holds more than one JSON value (e.g. two objects back to back).
+    """Whether the text holds exactly one JSON value, and not, say, two objects or a closing brace too many.
 
-    The parser stops after the first value, so this is checked on the text:
-    with string literals removed, braces and brackets must balance and no
-    value may follow a closing brace. Only lines where some "}" is followed
-    by another character are checked in full; for the rest it is plainly true.
+    The parser stops after the first value. So the text is put into a list before a
+    marker, which is the second element only if one whole value precedes it.
     """
-    bare = F.regexp_replace(text, _JSON_STRING, '""')
-
-    def count(ch: str) -> Column:
-        return F.length(bare) - F.length(F.replace(bare, F.lit(ch), F.lit("")))
-
-    balanced = (count("{") == count("}")) & (count("[") == count("]"))
-    strict = balanced & ~bare.rlike(_AFTER_CLOSE)
-    return F.when(text.rlike(_AFTER_CLOSE), strict).otherwise(F.lit(True))
+    listed = F.concat(F.lit("["), text, F.lit(f',"{_LINE_END}"]'))
+    return F.coalesce(F.get(F.from_json(listed, "array<string>"), F.lit(1)) == _LINE_END, F.lit(False))
 
 
 def parse_events(lines: DataFrame, file: str = "file", line: str = "line") -> DataFrame:

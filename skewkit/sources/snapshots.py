@@ -15,7 +15,8 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-_COMMITS = "commits"
+# The underscore keeps the records out of what other readers of the folder see.
+_COMMITS = "_commits"
 
 
 def snapshots(spark: SparkSession, path: str) -> list[tuple[int, str]]:

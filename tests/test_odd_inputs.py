@@ -70,6 +70,10 @@ def test_half_written_snapshots_are_not_read(spark, scratch):
         ('{"Event":NaN}', False),
         ('{"Event":"Cus', False),
         ('{"Event":"A"} {"Event":"B"}', False),
+        ('{"Event":"A"},{"Event":"B"}', False),
+        ('{"Event":"A"}}', False),
+        ('{"Event":"A"}]}', False),
+        ('{"Event":"A","Properties":{"a":"}] {"}}', True),
         ("", False),
     ],
 )
