@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
 from skewkit.llm.labelled import drawn, fold, with_texts
 from skewkit.llm.words import NOT_LETTERS, byte_word_hashes, mix, text_bytes, word_hashes
@@ -138,11 +139,12 @@ def fit(rows: list[np.ndarray], labels: np.ndarray, cost: float = 1.0, passes: i
         sure = 0.0 if not len(labels) else 4.0 if labels.all() else -4.0
         return QualityModel(np.zeros(size, np.float32), np.zeros(size, np.float32), 0.0, 1.0, sure)
     fitting = np.arange(len(rows)) % 5 != 0
-    counts = np.ones((2, size))
-    for row, label in zip(rows, labels):
-        counts[int(label), row] += 1
-    shares = counts / np.array([(~labels).sum() + 2, labels.sum() + 2])[:, None]
-    ratios = np.log(shares[1] / shares[0])
+    # The rows that shape the curve must not have shaped the features.
+    counts = np.ones((2, size), np.float32)
+    for i in np.flatnonzero(fitting):
+        counts[int(labels[i]), rows[i]] += 1
+    ratios = np.log(counts[1] / counts[0])
+    ratios += np.float32(np.log(((~labels[fitting]).sum() + 2) / (labels[fitting].sum() + 2)))
     own = [rows[i] for i in np.flatnonzero(fitting)]
     values = [ratios[r] / max(np.linalg.norm(ratios[r]), 1e-9) for r in own]
     weights = descend(own, values, np.where(labels[fitting], 1.0, -1.0), size, cost, passes)
@@ -185,8 +187,8 @@ def fit_labelled(
     )
     sample = with_texts(drawn(ids, max_rows, 11), docs, id_col, text_col).select("label", "text")
     found = sample.mapInArrow(_feature_rows, "label int, features binary").toArrow()
-    rows = [np.frombuffer(f, np.int32) for f in found.column(1).to_pylist()]
-    order = sorted(range(len(rows)), key=lambda i: rows[i].tobytes())
+    rows = [np.frombuffer(f.as_buffer(), np.int32) for f in found.column(1)]
+    order = sorted(range(len(rows)), key=lambda i: xxh3_128_digest(rows[i]))
     return fit([rows[i] for i in order], found.column(0).to_numpy()[order])
 
 
