@@ -172,8 +172,9 @@ def _later_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _repeated_spans(texts: DataFrame) -> DataFrame:
     """(document, repeated): for texts (id, text), the spans of each document that one with a lower id has, too."""
     found = stored(texts.mapInArrow(_span_rows, "id long, spans binary"), "spans").filter("length(spans) > 0")
-    each = f"transform(sequence(0, length(spans) div {HASH_BYTES} - 1), i -> substring(spans, i * {HASH_BYTES} + 1, {HASH_BYTES}))"
-    ordered = found.select(F.explode(F.expr(each)).alias("span"), "id").repartitionByRange("span", "id")
+    each = found.select("id", "spans", F.explode(F.expr(f"sequence(0, length(spans) div {HASH_BYTES} - 1)")).alias("at"))
+    one = F.expr(f"substring(spans, at * {HASH_BYTES} + 1, {HASH_BYTES})")
+    ordered = each.select(one.alias("span"), "id").repartitionByRange("span", "id")
     later = ordered.sortWithinPartitions("span", "id").mapInArrow(_later_rows, "span binary, id long, border boolean")
     later = stored(later, "repeated-spans")
     borders = later.filter("border").select("span", "id")

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from skewkit.llm.sentence_dedup import _repeated_spans, drop_repeated_sentences, sentences, spans
+from skewkit.llm.sentence_dedup import LONG_SENTENCE, _repeated_spans, drop_repeated_sentences, sentences, spans
 
 
 def made_up_text(rng: random.Random, words: int) -> str:
