@@ -16,9 +16,10 @@ run or application; the new rows themselves can be any size.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skewkit.sources.snapshots import latest_snapshot, write_snapshot
@@ -51,3 +52,32 @@ def upsert(spark: SparkSession, path: str, rows: DataFrame, keys: Sequence[str])
         kept = current.join(rows.select(*keys), list(keys), "left_anti")
         merged = kept.unionByName(rows)
     return write_snapshot(merged, path, "parquet", latest)[0]
+
+
+def merge(
+    spark: SparkSession, path: str, rows: DataFrame, keys: Sequence[str], matched: Mapping[str, Column]
+) -> int:
+    """Merge ``rows`` into the table at ``path`` column by column; returns the new version.
+
+    Where a key is stored already, the columns named in ``matched`` take the given values,
+    which may use ``stored.<column>`` and ``new.<column>``, and the others stay. Rows with
+    other keys are inserted. ``rows`` must hold at most one row per key and every column of
+    the table; further ones serve the expressions only. The table must exist.
+    """
+    latest = latest_snapshot(spark, path)
+    if latest is None:
+        raise ValueError(f"no table at {path}")
+    stored = spark.read.parquet(latest[1])
+    left = stored.withColumn("__stored", F.lit(True)).alias("stored")
+    right = rows.withColumn("__new", F.lit(True)).alias("new")
+    same = [F.col(f"stored.{k}") == F.col(f"new.{k}") for k in keys]
+    merged = left.join(right, same, "full").select(
+        *(
+            F.when(F.col("__stored").isNull(), F.col(f"new.{c}"))
+            .when(F.col("__new").isNull(), F.col(f"stored.{c}"))
+            .otherwise(matched.get(c, F.col(f"stored.{c}")))
+            .alias(c)
+            for c in stored.columns
+        )
+    )
+    return write_snapshot(merged, path, "parquet", latest)[0]

@@ -84,6 +84,10 @@ SCHEMAS: dict[str, T.StructType] = {
     "event_log_lines": _schema(
         ("file", T.StringType()), ("line_no", T.LongType()), ("line", T.StringType())
     ),
+    # raw event-log lines of the applications in the listing
+    "run_event_lines": _schema(
+        ("file", T.StringType()), ("line_no", T.LongType()), ("line", T.StringType())
+    ),
     # historical result rows of benchmark studies
     "bench_results": _schema(
         ("study", T.StringType()),

@@ -23,6 +23,7 @@ TABLES = [
     "stage_attempts",
     "stage_tasks",
     "event_log_lines",
+    "run_event_lines",
     "bench_results",
 ]
 
