@@ -1,7 +1,8 @@
 """One-pass, bounded-memory estimates over a key column.
 
 * distinct counts use HyperLogLog++ (``approx_count_distinct``);
-* quantiles use Spark's mergeable percentile sketch (``percentile_approx``);
+* quantiles use KLL sketches, merged in two levels: those of neighbouring input
+  partitions first, then one per group of partitions, so no task meets them all;
 * heavy hitters use a Misra-Gries summary per input partition. Each Arrow
   batch is counted exactly, merged into the partition's summary, and the
   summary is cut back to ``counters`` entries by subtracting the
@@ -17,12 +18,15 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skewkit.session import shared_dir
 
+SKETCH_SIZE = 4096
+_SKETCH_GROUPS = 512
+
 
 def approx_distinct(df: DataFrame, columns: dict[str, str], rsd: float = 0.015) -> DataFrame:
     """One row with an estimated distinct count (double) per column; nulls ignored.
@@ -38,34 +42,39 @@ def approx_distinct(df: DataFrame, columns: dict[str, str], rsd: float = 0.015)
     )
 
 
+def quantile_sketches(df: DataFrame, columns: Sequence[str], size: int = SKETCH_SIZE) -> DataFrame:
+    """One row with a KLL sketch of each of the integer ``columns``; nulls are ignored.
+
+    With the default size the rank error is about 0.1% of the non-null count. Columns of
+    up to ``size`` values are kept whole. Sketches drop values at random, so repeated runs
+    may differ within that error.
+    """
+    grouped = df.select(*columns, F.pmod(F.spark_partition_id(), F.lit(_SKETCH_GROUPS)).alias("__group"))
+    first = grouped.groupBy("__group").agg(*(F.kll_sketch_agg_bigint(c, size).alias(c) for c in columns))
+    return first.agg(*(F.kll_merge_agg_bigint(c, size).alias(c) for c in columns))
+
+
+def sketched_quantiles(sketch: str, probabilities: Sequence[float]) -> Column:
+    """The quantiles held by a sketch column, as an array; null if the sketch saw no value."""
+    at = F.array(*(F.lit(float(p)) for p in probabilities))
+    return F.when(F.kll_sketch_get_n_bigint(sketch) > 0, F.kll_sketch_get_quantile_bigint(sketch, at))
+
+
 def approx_quantiles(
-    df: DataFrame,
-    columns: dict[str, str],
-    probabilities: Sequence[float],
-    accuracy: int = 10_000,
+    df: DataFrame, columns: dict[str, str], probabilities: Sequence[float], size: int = SKETCH_SIZE
 ) -> DataFrame:
-    """One row per probability ``p`` with an approximate quantile of each column.
+    """One row per probability ``p`` with an approximate quantile of each integer column.
 
-    Every quantile is a value of its column. The rank error is at most
-    ``1 / accuracy`` of the non-null count.
+    Every quantile is a value of its column (null if it has none); see :func:`quantile_sketches`
+    for the error. ``columns`` maps output name -> input column.
     """
-    probs = [float(p) for p in probabilities]
-    sketches = df.agg(
-        *[F.percentile_approx(src, probs, accuracy).alias(out) for out, src in columns.items()]
-    )
-    # A column with no non-null value has no sketch; it still gets one (null) row per p.
-    no_values = F.array(*[F.lit(None) for _ in probs])
-    zipped = F.arrays_zip(
-        F.array(*[F.lit(p) for p in probs]).alias("p"),
-        *[
-            F.coalesce(F.col(out), no_values.cast(f"array<{df.schema[src].dataType.simpleString()}>"))
-            .alias(out)
-            for out, src in columns.items()
-        ],
-    )
-    return sketches.select(F.inline(zipped)).select(
-        F.col("p").cast("double").alias("p"), *[F.col(out) for out in columns]
-    )
+    sketches = quantile_sketches(df.select(*(F.col(src).alias(out) for out, src in columns.items())), list(columns), size)
+    quantiles = sketches.select(*(sketched_quantiles(out, probabilities).alias(out) for out in columns))
+    each = [
+        F.struct(F.lit(float(p)).alias("p"), *(F.get(out, F.lit(i)).alias(out) for out in columns))
+        for i, p in enumerate(probabilities)
+    ]
+    return quantiles.select(F.inline(F.array(*each)))
 
 
 def _misra_gries(counters: int, key: str):

@@ -171,40 +171,39 @@ def latest_per_cell(runs: DataFrame) -> DataFrame:
 def overlapping_pairs(runs: DataFrame, bucket_sec: float | None = None) -> DataFrame:
     """Pairs of runs whose [start, end) intervals overlap, each pair once (a < b).
 
-    A range join: every run is listed in each time bucket it touches, runs are
-    equi-joined on the bucket, and a pair is kept only in the bucket holding
-    the later of the two starts, so it is reported once. Only runs that share
-    a bucket are ever compared. Without ``bucket_sec`` the bucket width is the
-    median run duration (from a quantile sketch), so a typical run touches one
-    or two buckets and few compared pairs fail to overlap.
+    A range join over time buckets whose widths are ``bucket_sec`` (one second by default)
+    times the powers of two. A run is held in the two or three buckets it touches at the
+    width next above its own length, so a long run is not copied along its whole course. It
+    looks for partners there and at every larger width that some run is held at. A pair is
+    kept only in the bucket holding the later of the two starts, so it is reported once.
     Columns: app_id_a, app_id_b, overlap_sec.
     """
-    timed = runs.select(
-        "app_id",
-        F.unix_millis("start_ts").alias("s"),
-        F.unix_millis("end_ts").alias("e"),
-    ).where(F.col("s").isNotNull() & F.col("e").isNotNull())
-    if bucket_sec is None:
-        median = timed.agg(F.percentile_approx(F.col("e") - F.col("s"), 0.5).alias("m")).first()
-        width = max(int(median["m"] or 0), 1000) if median is not None else 1000
-    else:
-        width = max(int(bucket_sec * 1000), 1)
-    first = F.floor(F.col("s") / width)
-    last = F.floor(F.greatest(F.col("e") - 1, F.col("s")) / width)
-    bucketed = timed.select("*", F.explode(F.sequence(first, last)).alias("bucket"))
-    a = bucketed.alias("a")
-    b = bucketed.alias("b")
+    unit = max(int((bucket_sec or 1.0) * 1000), 1)
+    level = F.ceil(F.log2(F.greatest((F.col("e") - F.col("s")) / unit, F.lit(1.0)))).cast("int")
+    timed = (
+        runs.select("app_id", F.unix_millis("start_ts").alias("s"), F.unix_millis("end_ts").alias("e"))
+        .where(F.col("s").isNotNull() & F.col("e").isNotNull())
+        .withColumn("level", level)
+    )
+    # One number for each power of two between the shortest and the longest run.
+    levels = sorted(r["level"] for r in timed.select("level").distinct().collect()) or [0]
+    wider = F.filter(F.array(*map(F.lit, levels)), lambda at: at >= F.col("level"))
+    seeking = timed.withColumn("at", F.explode(wider)).withColumn("width", F.expr(f"shiftleft({unit}L, at)"))
+    first, last = F.expr("floor(s / width)"), F.expr("floor(greatest(e - 1, s) / width)")
+    seeking = seeking.withColumn("bucket", F.explode(F.sequence(first, last)))
+    a, b = seeking.alias("a"), seeking.where(F.col("at") == F.col("level")).alias("b")
     later_start = F.greatest(F.col("a.s"), F.col("b.s"))
     pairs = a.join(
         b,
-        (F.col("a.bucket") == F.col("b.bucket"))
-        & (F.col("a.app_id") < F.col("b.app_id"))
+        (F.col("a.at") == F.col("b.at"))
+        & (F.col("a.bucket") == F.col("b.bucket"))
+        & ((F.col("a.level") < F.col("b.level")) | (F.col("a.app_id") < F.col("b.app_id")))
         & (F.col("a.s") < F.col("b.e"))
         & (F.col("b.s") < F.col("a.e"))
-        & (F.floor(later_start / width) == F.col("a.bucket")),
+        & (F.floor(later_start / F.col("a.width")) == F.col("a.bucket")),
     )
     return pairs.select(
-        F.col("a.app_id").alias("app_id_a"),
-        F.col("b.app_id").alias("app_id_b"),
+        F.least("a.app_id", "b.app_id").alias("app_id_a"),
+        F.greatest("a.app_id", "b.app_id").alias("app_id_b"),
         ((F.least(F.col("a.e"), F.col("b.e")) - later_start) / F.lit(1000.0)).alias("overlap_sec"),
     )

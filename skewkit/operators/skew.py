@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skewkit.operators.approx import quantile_sketches, sketched_quantiles
+
 
 def _all_rows() -> Window:
     return Window.partitionBy()
@@ -123,35 +125,19 @@ def hash_partition_load(df: DataFrame, key: str, n: int = 200) -> DataFrame:
     return filled.withColumn("share", _share(F.col("rows"), F.sum("rows").over(_all_rows())))
 
 
-def range_partition_load(
-    df: DataFrame, key: str, n: int = 16, accuracy: int = 100_000
-) -> DataFrame:
-    """Load and key bounds of up to ``n`` ordered ranges of the non-null keys.
+def range_partition_load(df: DataFrame, key: str, n: int = 16) -> DataFrame:
+    """Load and key bounds of up to ``n`` ordered ranges of the non-null integer keys.
 
     Range bounds are the approximate 1/n, 2/n, ... quantiles of the key, taken
-    in one bounded-memory pass, as a range partitioner samples them; equal
-    bounds collapse, so all rows of a key share one range. Rows are then
+    from sketches in one bounded-memory pass, as a range partitioner samples them;
+    equal bounds collapse, so all rows of a key share one range. Rows are then
     counted per range where they lie, without being moved. Columns:
     partition (0-based, non-empty ranges only), rows, min_key, max_key.
     """
     if n < 1:
         raise ValueError("n must be at least 1")
     placed = df.where(F.col(key).isNotNull()).select(F.col(key).alias("__k"))
-    fractions = [i / n for i in range(1, n)]
-    bounds: list[int] = []
-    if fractions:
-        # Like a range partitioner, the driver takes the n - 1 sampled bounds.
-        row = placed.agg(
-            F.array_distinct(F.percentile_approx("__k", fractions, accuracy)).alias("b")
-        ).first()
-        bounds = sorted(row["b"] or []) if row is not None else []
-    if bounds:
-        bound_array = F.array(*[F.lit(b).cast(df.schema[key].dataType) for b in bounds])
-        slot = F.size(F.filter(bound_array, lambda b: b < F.col("__k")))
-    else:
-        slot = F.lit(0)
-    with_bounds = placed
-    per_range = with_bounds.groupBy(slot.alias("__slot")).agg(
+    per_range = placed.groupBy(range_slot(placed, "__k", n).alias("__slot")).agg(
         F.count(F.lit(1)).alias("rows"), F.min("__k").alias("min_key"), F.max("__k").alias("max_key")
     )
     # At most n ranges remain; number the non-empty ones densely.
@@ -159,3 +145,69 @@ def range_partition_load(
     return per_range.select(
         dense.cast("int").alias("partition"), "rows", "min_key", "max_key"
     )
+
+
+def range_slot(df: DataFrame, column: str, n: int) -> Column:
+    """The number, below ``n``, of the range that a value of ``column`` falls in; ranges hold about equally many rows.
+
+    Like a range partitioner, the driver takes the n - 1 bounds. Null values are in range 0.
+    """
+    bounds: list[int] = []
+    if n > 1:
+        quantiles = sketched_quantiles(column, [i / n for i in range(1, n)])
+        row = quantile_sketches(df, [column]).select(quantiles.alias("b")).first()
+        bounds = sorted(set(row["b"] or []))
+    if not bounds:
+        return F.lit(0)
+    below = F.filter(F.array(*(F.lit(b).cast("long") for b in bounds)), lambda b: b < F.col(column))
+    return F.when(F.col(column).isNull(), 0).otherwise(F.size(below))
+
+
+def value_profile(df: DataFrame, key: str, value: str, slices: int = 64) -> DataFrame:
+    """Exact median, distinct count and most frequent value of the integer column ``value`` per key.
+
+    Equal values of a key are counted first. Each key's values are then cut into ``slices``
+    ranges, which different tasks sum up; only the slices that hold a key's middle values are
+    put in order. So no task sees all values of a hot key. Null values are ignored, rows with
+    a null key form a group of their own, and of equally frequent values the smallest counts.
+    Columns: key, value_count, distinct_values, median_value, top_value, top_count.
+    """
+    pairs = df.select(F.col(key).alias("__key"), F.col(value).alias("__value"))
+    counts = pairs.groupBy("__key", "__value").agg(F.count("__value").alias("__n"))
+    counts = counts.withColumn("__slice", range_slot(pairs, "__value", slices))
+    # The complement reverses the order of integers without overflow.
+    best = F.max(F.when(F.col("__value").isNotNull(), F.struct("__n", F.bitwise_not("__value").alias("__not"))))
+    totals = counts.groupBy("__key", "__slice").agg(
+        F.sum("__n").alias("__rows"), F.count("__value").alias("__distinct"), best.alias("__best")
+    )
+    whole = Window.partitionBy("__key")
+    before = F.sum("__rows").over(whole.orderBy("__slice").rowsBetween(Window.unboundedPreceding, 0)) - F.col("__rows")
+    placed = totals.withColumns({"__before": before, "__all": F.sum("__rows").over(whole)})
+
+    def holds(at: Column, start: Column, rows: Column) -> Column:
+        return (at > start) & (at <= start + rows)
+
+    # Of n values in order, the middle ones are number (n + 1) div 2 and number n div 2 + 1.
+    middle = [F.expr("(__all + 1) div 2"), F.expr("__all div 2 + 1")]
+    start, rows = F.col("__before"), F.col("__rows")
+    wanted = placed.where(holds(middle[0], start, rows) | holds(middle[1], start, rows)).select(
+        F.col("__key").alias("__k"), F.col("__slice").alias("__s"), "__before", "__all"
+    )
+    near = counts.where(F.col("__value").isNotNull()).join(
+        wanted, F.col("__key").eqNullSafe(F.col("__k")) & (F.col("__slice") == F.col("__s"))
+    )
+    inside = Window.partitionBy("__key", "__slice").orderBy("__value").rowsBetween(Window.unboundedPreceding, 0)
+    near = near.withColumn("__start", F.col("__before") + F.sum("__n").over(inside) - F.col("__n"))
+    low, high = (F.max(F.when(holds(at, F.col("__start"), F.col("__n")), F.col("__value"))) for at in middle)
+    medians = near.groupBy("__k").agg(((low.cast("double") + high.cast("double")) / 2).alias("median_value"))
+    per_key = totals.groupBy("__key").agg(
+        F.sum("__rows").alias("value_count"), F.sum("__distinct").alias("distinct_values"), F.max("__best").alias("__best")
+    )
+    return per_key.join(medians, F.col("__key").eqNullSafe(F.col("__k")), "left").select(
+        F.col("__key").alias(key),
+        "value_count",
+        "distinct_values",
+        "median_value",
+        F.bitwise_not("__best.__not").alias("top_value"),
+        F.coalesce("__best.__n", F.lit(0)).cast("long").alias("top_count"),
+    )

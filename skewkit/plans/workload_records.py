@@ -244,3 +244,19 @@ def approx_heavy_hitters(
 ) -> DataFrame:
     """Every skew_key holding at least ``threshold`` of the keyed rows, found in one pass."""
     return approx.heavy_hitters(_records(spark, base_dir).select("skew_key"), "skew_key", threshold)
+
+
+VALUE_PROFILE_BY_SKEW_KEY_SQL = """
+WITH c AS (SELECT skew_key, value, count(value) AS n FROM records GROUP BY ALL),
+t AS (SELECT skew_key, CAST(sum(n) AS BIGINT) AS value_count, count(value) AS distinct_values,
+             arg_max(value, (n, -value)) FILTER (WHERE value IS NOT NULL) AS top_value, max(n) AS top_count
+      FROM c GROUP BY skew_key),
+m AS (SELECT skew_key, median(value) AS median_value FROM records GROUP BY skew_key)
+SELECT t.skew_key, value_count, distinct_values, median_value, top_value, top_count
+FROM t JOIN m ON t.skew_key IS NOT DISTINCT FROM m.skew_key
+"""
+
+
+def value_profile_by_skew_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact median, distinct count and most frequent value per skew_key, with the hot key's values spread over tasks."""
+    return skew.value_profile(_records(spark, base_dir).select("skew_key", "value"), "skew_key", "value")

@@ -7,6 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from skewkit.operators import skew
 from skewkit.plans import workload_records as wr
 from tests.conftest import assert_frames_match, assert_matches_sql, duck, to_pandas
 
@@ -173,3 +174,25 @@ def test_hot_key_is_spread_over_reducers(spark):
     assert max(r["count"] for r in per_reducer) <= hot / 4
     totals = {r["k"]: r["total"] for r in keyed.group_then_sum(rows, "k", "v", 16).collect()}
     assert totals[1] == sum(i for i in range(40_000) if i % 10 < 8)
+
+
+@pytest.mark.parametrize("slices", [1, 3, 64])
+def test_value_profile_by_hand(spark, slices):
+    big = 2**62
+    values = {1: [5, 5, 1, 1, 9, None], 2: [big, big + 2, -big], 3: [None], None: [4, 2], 4: [-7]}
+    rows = [(k, v) for k, column in values.items() for v in column]
+    found = skew.value_profile(spark.createDataFrame(rows, "k long, v long"), "k", "v", slices).collect()
+    assert {r["k"]: tuple(r)[1:] for r in found} == {
+        1: (5, 3, 5.0, 1, 2),
+        2: (3, 3, float(big), -big, 1),
+        3: (0, 0, None, None, 0),
+        None: (2, 2, 3.0, 2, 1),
+        4: (1, 1, -7.0, -7, 1),
+    }
+    assert len(found) == 5
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_value_profile_matches_sql(spark, request, folder):
+    base = request.getfixturevalue(folder)
+    assert_matches_sql(wr.value_profile_by_skew_key(spark, base), wr.VALUE_PROFILE_BY_SKEW_KEY_SQL, base)
