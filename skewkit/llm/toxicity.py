@@ -7,17 +7,19 @@ corrected by what toxic text contributes to it::
     p * loss(toxic, +) + max(0, loss(unlabelled, -) - p * loss(toxic, -))
 
 A negative corrected part means over-fitting; the step then goes the other way. Several
-linear classifiers, each trained in numpy on its own draw of unlabelled text, vote by
+linear classifiers, each trained in numpy on its own share of the unlabelled text, vote by
 their mean score.
 
 Features are whole words and word beginnings of four to six bytes, so a stem counts
-with any ending. Those most over-represented in toxic texts are kept. Fitting uses
-bounded samples of documents; scoring reads every text.
+with any ending. Those most over-represented in toxic texts are kept. Only the confirmed
+toxic documents are a bounded sample. How common a feature usually is, and the unlabelled
+part of the risk with its gradient in every step, are summed up over all unlabelled
+documents where they lie; the driver sees the sums alone.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,13 +31,18 @@ from skewkit.llm.labelled import drawn, fold, with_texts
 from skewkit.llm.stored import stored
 from skewkit.llm.words import NOT_LETTERS, mix, word_hashes
 
+#: Confirmed toxic documents used, at most.
 MAX_TOXIC = 4_000
-MAX_UNLABELLED = 12_000
 CLASSIFIERS = 3
 MAX_FEATURES = 1_000
+#: Steps of the training; each reads the features of all unlabelled documents once.
+STEPS = 30
 THRESHOLD = 0.3
 _PREFIXES = (None, 4, 5, 6)
 _TABLE_BITS = np.uint64(44)
+_SLICE = 256
+#: Sums are exchanged as whole numbers of this unit, so their order cannot change them.
+_UNIT = 2.0**-48
 
 
 def _codes(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -45,86 +52,151 @@ def _codes(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield mix(hashes + np.uint64(number)), at
 
 
-@dataclass
-class ToxicityModel:
-    """The chosen features' codes in ascending order, and each classifier's weights and bias."""
-
-    codes: np.ndarray
-    weights: np.ndarray
-    biases: np.ndarray
-
-    def present(self, texts: pa.Array) -> np.ndarray:
-        """A row for each text: which of the chosen features it contains."""
-        found = np.zeros((len(texts), len(self.codes)), bool)
-        if not len(self.codes):
-            return found
+def _found(wanted: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(text, number) once for each of the ``wanted`` codes, in ascending order, that a text contains."""
+    pairs = [np.zeros(0, np.int64)]
+    if len(wanted):
         likely = np.zeros(1 << 20, bool)
-        likely[self.codes >> _TABLE_BITS] = True
+        likely[wanted >> _TABLE_BITS] = True
         for codes, at in _codes(texts):
             where = np.flatnonzero(likely[codes >> _TABLE_BITS])
-            number = np.minimum(np.searchsorted(self.codes, codes[where]), len(self.codes) - 1)
-            same = self.codes[number] == codes[where]
+            number = np.minimum(np.searchsorted(wanted, codes[where]), len(wanted) - 1)
+            same = wanted[number] == codes[where]
             text = np.searchsorted(at, where[same], side="right") - 1
-            found[text, number[same]] = True
-        return found
+            pairs.append(text * len(wanted) + number[same])
+    return np.divmod(np.unique(np.concatenate(pairs)), max(len(wanted), 1))
 
-    def scores(self, present: np.ndarray) -> np.ndarray:
-        """The classifiers' mean probability that each text is toxic."""
-        margins = present.astype(np.float32) @ self.weights.T + self.biases
-        return (1 / (1 + np.exp(-np.clip(margins, -30, 30)))).mean(axis=1).astype(float)
 
+def _chance(margins: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(margins, -30, 30)))
 
-def train(toxic: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 400) -> tuple[np.ndarray, float]:
-    """(weights, bias) of a linear classifier that minimises the non-negative risk, by Adam."""
-    both = np.concatenate([toxic, unlabelled]).astype(np.float32)
-    n = len(toxic)
-    at = np.zeros(both.shape[1] + 1)
-    at[-1] = np.log(prior / (1 - prior))
+
+@dataclass
+class ToxicityModel:
+    """The chosen features' codes in ascending order, and each classifier's weights and, last, bias."""
+
+    codes: np.ndarray
+    weights: np.ndarray
+
+    def scores(self, texts: pa.Array) -> np.ndarray:
+        """The classifiers' mean probability that each text is toxic."""
+        out = [np.zeros(0)]
+        for start in range(0, len(texts), _SLICE):
+            part = texts.slice(start, _SLICE)
+            text, number = _found(self.codes, part)
+            margins = [np.bincount(text, w[number], len(part)) + w[-1] for w in self.weights]
+            out.append(_chance(np.array(margins)).mean(axis=0))
+        return np.concatenate(out)
+
+
+def train(
+    toxic: np.ndarray,
+    unlabelled: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]],
+    prior: float,
+    classifiers: int = 1,
+    steps: int = STEPS,
+) -> np.ndarray:
+    """Weights and, last, bias of each linear classifier, a row each, that minimise the non-negative risk, by Adam.
+
+    ``toxic`` has a row for each toxic text and a column for each feature. For such weights
+    ``unlabelled`` gives each classifier's mean chance over its unlabelled texts, and the
+    gradient of that mean.
+    """
+    own = np.column_stack([toxic, np.ones(len(toxic))]).astype(float)
+    at = np.zeros((classifiers, own.shape[1]))
+    at[:, -1] = np.log(prior / (1 - prior))
     mean, square = np.zeros_like(at), np.zeros_like(at)
     for step in range(1, steps + 1):
-        chance = 1 / (1 + np.exp(-np.clip(both @ at[:-1].astype(np.float32) + at[-1], -30, 30)))
         # The sigmoid loss of calling a text clean is its chance; of calling it toxic, one minus that.
-        slope = chance * (1 - chance)
-        corrected = chance[n:].mean() - prior * chance[:n].mean()
-        pull = np.zeros(len(both))
-        if corrected >= 0:
-            pull[:n] = -2 * prior * slope[:n] / n
-            pull[n:] = slope[n:] / max(len(unlabelled), 1)
-        else:
-            pull[:n] = prior * slope[:n] / n
-            pull[n:] = -slope[n:] / max(len(unlabelled), 1)
-        gradient = np.append(pull.astype(np.float32) @ both, pull.sum()) + 1e-5 * np.append(at[:-1], 0)
-        mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
-        at = at - 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-    return at[:-1].astype(np.float32), float(at[-1])
-
-
-def _code_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for whole in batches:
-        for start in range(0, whole.num_rows, 256):
-            batch = whole.slice(start, 256)
-            parts = list(_codes(batch.column(1)))
-            own = [
-                np.unique(np.concatenate([codes[at[i] : at[i + 1]] for codes, at in parts]))
-                for i in range(batch.num_rows)
-            ]
-            toxic = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), [len(o) for o in own])
-            flat = np.concatenate(own).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(toxic, pa.bool_()), pa.array(flat)], names=["toxic", "code"])
-
-
-def _chosen_codes(sample: DataFrame, toxic: int, unlabelled: int, most: int) -> np.ndarray:
-    """Codes of the features that stand out most in the toxic texts of ``sample``."""
-    counts = (
-        sample.select("toxic", "text")
-        .mapInArrow(_code_rows, "toxic boolean, code long")
-        .groupBy("code")
-        .agg(F.count_if("toxic").alias("__toxic"), F.count_if(~F.col("toxic")).alias("__others"))
-    )
-    share, usual = F.col("__toxic") / max(toxic, 1), (F.col("__others") + 1) / (unlabelled + 2)
-    excess = (share - usual) / F.sqrt(usual / max(toxic, 1))
-    best = counts.filter(F.col("__toxic") >= 3).filter(excess > 3).orderBy(excess.desc(), "code").limit(most)
-    return np.sort(best.select("code").toArrow().column(0).to_numpy().astype(np.int64).view(np.uint64))
+        chance = _chance(own @ at.T)
+        pull = (chance * (1 - chance)).T @ own / len(own)
+        usual, gradient = unlabelled(at)
+        negative = (usual < prior * chance.mean(axis=0))[:, None]
+        gradient = np.where(negative, prior * pull - gradient, gradient - 2 * prior * pull)
+        gradient[:, :-1] += 1e-5 * at[:, :-1]
+        mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
+        rate = 0.6 * (1 - (step - 1) / steps)
+        at = at - rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+    return at
+
+
+def _candidates(toxic: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Codes that at least three of the toxic texts contain, in ascending order, and in how many."""
+
+    def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                codes = np.unique(np.concatenate([codes for codes, _ in _codes(batch.column(0).slice(i, 1))]))
+                yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64))], names=["code"])
+
+    counts = toxic.select("text").mapInArrow(own, "code long").groupBy("code").count().filter("count >= 3").toArrow()
+    codes, n = (counts.column(i).to_numpy() for i in range(2))
+    order = np.argsort(codes.view(np.uint64))
+    return codes.view(np.uint64)[order], n[order]
+
+
+def _text_counts(texts: DataFrame, wanted: np.ndarray) -> np.ndarray:
+    """In how many of all ``texts`` each of the wanted codes occurs."""
+    shared = texts.sparkSession.sparkContext.broadcast(wanted)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(shared.value), np.int64)
+        for batch in batches:
+            for start in range(0, batch.num_rows, _SLICE):
+                number = _found(shared.value, batch.column(0).slice(start, _SLICE))[1]
+                total += np.bincount(number, minlength=len(total))
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["number", "n"])
+
+    sums = texts.mapInArrow(count, "number long, n long").groupBy("number").agg(F.sum("n").alias("n")).toArrow()
+    out = np.zeros(len(wanted), np.int64)
+    out[sums.column(0).to_numpy()] = sums.column(1).to_numpy()
+    return out
+
+
+def _feature_rows(texts: DataFrame, codes: np.ndarray) -> DataFrame:
+    """(share, features) of every text: the classifier it serves, and the numbers of the chosen codes in it."""
+    shared = texts.sparkSession.sparkContext.broadcast(codes)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, _SLICE):
+                part = batch.slice(start, _SLICE)
+                text, number = _found(shared.value, part.column(1))
+                at = np.searchsorted(text, np.arange(part.num_rows + 1)).astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(at), pa.array(number.astype(np.int32)))
+                yield pa.RecordBatch.from_arrays([part.column(0), lists], names=["share", "features"])
+
+    return texts.mapInArrow(rows, "share int, features array<int>")
+
+
+def _unlabelled_part(rows: DataFrame, sizes: np.ndarray, width: int) -> Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]:
+    """The function :func:`train` asks for, summed up over all stored feature rows."""
+
+    def summed(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros((len(at), width + 2))
+            for batch in batches:
+                lists = batch.column(1)
+                share = batch.column(0).to_numpy()
+                number, lengths = lists.flatten().to_numpy(), np.diff(lists.offsets.to_numpy())
+                text = np.repeat(np.arange(len(share)), lengths)
+                chance = _chance(np.bincount(text, at[share[text], number], len(share)) + at[share, -1])
+                slope = chance * (1 - chance)
+                total[:, :width] += np.bincount(share[text] * width + number, slope[text], len(at) * width).reshape(-1, width)
+                total[:, width] += np.bincount(share, slope, len(at))
+                total[:, width + 1] += np.bincount(share, chance, len(at))
+            units = np.rint(total / sizes[:, None] / _UNIT).astype(np.int64).ravel()
+            where = np.flatnonzero(units)
+            yield pa.RecordBatch.from_arrays([pa.array(where), pa.array(units[where])], names=["place", "units"])
+
+        table = rows.mapInArrow(sums, "place long, units long").groupBy("place").agg(F.sum("units").alias("units")).toArrow()
+        out = np.zeros(len(at) * (width + 2))
+        out[table.column(0).to_numpy()] = table.column(1).to_numpy() * _UNIT
+        out = out.reshape(len(at), width + 2)
+        return out[:, -1], out[:, :-1]
+
+    return summed
 
 
 def fit_toxicity(
@@ -134,46 +206,37 @@ def fit_toxicity(
     id_col: str = "doc_id",
     text_col: str = "text",
     max_toxic: int = MAX_TOXIC,
-    max_unlabelled: int = MAX_UNLABELLED,
 ) -> ToxicityModel:
-    """Learn from the documents named in ``toxic_ids`` (its first column) and from ``docs`` as unlabelled text.
+    """Learn from the documents named in ``toxic_ids`` (its first column) and from all of ``docs`` as unlabelled text.
 
-    ``prior`` is the share of toxic documents among all. At most ``max_toxic`` and
-    ``max_unlabelled`` documents are used. Without toxic ones every text scores ``prior``.
+    ``prior`` is the share of toxic documents among all. At most ``max_toxic`` confirmed
+    documents are used. Without toxic ones every text scores ``prior``. A null text counts as empty.
     """
-    confirmed = toxic_ids.select(F.col(toxic_ids.columns[0]).alias("__key")).filter("__key is not null")
-    anything = docs.select(F.col(id_col).alias("__key")).filter("__key is not null")
-    ids = drawn(confirmed, max_toxic, 21).withColumn("toxic", F.lit(True)).unionByName(
-        drawn(anything, max_unlabelled, 22).withColumn("toxic", F.lit(False))
-    )
-    sample = stored(with_texts(ids, docs, id_col, text_col), "toxicity-sample")
-    sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     prior = min(max(prior, 1e-3), 0.999)
-    start = np.log(prior / (1 - prior))
-    none = ToxicityModel(np.zeros(0, np.uint64), np.zeros((1, 0), np.float32), np.array([start]))
-    if not sizes.get(True) or not sizes.get(False):
+    none = ToxicityModel(np.zeros(0, np.uint64), np.array([[np.log(prior / (1 - prior))]]))
+    confirmed = toxic_ids.select(F.col(toxic_ids.columns[0]).alias("__key")).filter("__key is not null")
+    toxic = stored(with_texts(drawn(confirmed, max_toxic, 21), docs, id_col, text_col).select("text"), "toxic-texts")
+    share = F.pmod(F.xxhash64(F.lit(5), F.col(id_col)), F.lit(CLASSIFIERS)).cast("int").alias("share")
+    texts = docs.select(share, F.col(text_col).alias("text"))
+    n_toxic = toxic.count()
+    if not n_toxic:
         return none
-    model = ToxicityModel(_chosen_codes(sample, sizes[True], sizes[False], MAX_FEATURES), none.weights, none.biases)
-    width = (len(model.codes) + 7) // 8
-
-    def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bits = np.packbits(model.present(batch.column(1)), axis=1)
-            packed = pa.array([row.tobytes() for row in bits], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), packed], names=["toxic", "bits"])
-
-    found = sample.select("toxic", "text").mapInArrow(present, "toxic boolean, bits binary").toArrow()
-    packed = sorted(zip(found.column(0).to_pylist(), found.column(1).to_pylist()))
-    bits = np.frombuffer(b"".join(b for _, b in packed), np.uint8).reshape(len(packed), width)
-    rows = np.unpackbits(bits, axis=1, count=len(model.codes)).astype(bool)
-    toxic = np.array([t for t, _ in packed])
-    others = rows[~toxic]
-    draws = np.random.default_rng(5).permutation(len(others)) % CLASSIFIERS
-    trained = [
-        train(rows[toxic], others[draws == k] if (draws == k).any() else others, prior) for k in range(CLASSIFIERS)
-    ]
-    model.weights, model.biases = np.stack([w for w, _ in trained]), np.array([b for _, b in trained])
-    return model
+    codes, own = _candidates(toxic)
+    others, total = _text_counts(texts.select("text"), codes), docs.count()
+    usual = (others + 1) / (total + 2)
+    excess = (own / n_toxic - usual) / np.sqrt(usual / n_toxic)
+    best = np.lexsort([codes, -excess])[:MAX_FEATURES]
+    codes = np.sort(codes[best[excess[best] > 3]])
+    rows = stored(_feature_rows(texts, codes), "text-features")
+    sizes = {r["share"]: r["count"] for r in rows.groupBy("share").count().collect()}
+    known = _feature_rows(toxic.select(F.lit(0).alias("share"), "text"), codes).toArrow().column(1).to_pylist()
+    present = np.zeros((len(known), len(codes)), bool)
+    for row, numbers in zip(present, sorted(known)):
+        row[numbers] = True
+    per_share = np.array([max(sizes.get(i, 0), 1) for i in range(CLASSIFIERS)])
+    weights = train(present, _unlabelled_part(rows, per_share, len(codes)), prior, CLASSIFIERS)
+    # In a tiny corpus a share may be empty; its classifier has seen no clean text.
+    return ToxicityModel(codes, weights[sorted(sizes)])
 
 
 def score_toxicity(
@@ -188,7 +251,7 @@ def score_toxicity(
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = shared.value.scores(shared.value.present(batch.column(at)))
+            scores = shared.value.scores(batch.column(at))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], names=names)
 
     return plain.mapInArrow(score, schema).toDF(*docs.columns, score_col)

@@ -7,7 +7,14 @@ import pyarrow as pa
 import pytest
 
 from skewkit.llm.quality import descend, document_quality, features, fit_labelled, keep_good, score_quality
-from skewkit.llm.toxicity import document_toxicity, fit_toxicity, score_toxicity, train
+from skewkit.llm.toxicity import (
+    _candidates,
+    _text_counts,
+    document_toxicity,
+    fit_toxicity,
+    score_toxicity,
+    train,
+)
 
 
 def held_out(spark, folder, scored, label):
@@ -39,10 +46,27 @@ def test_unlabelled_text_may_hold_toxic_text():
     rng = np.random.default_rng(1)
     toxic = np.stack([np.ones(300, bool), rng.random(300) < 0.5], axis=1)
     unlabelled = np.stack([rng.random(3000) < 0.2, rng.random(3000) < 0.5], axis=1)
-    weights, bias = train(toxic, unlabelled, 0.2)
+    rows = np.column_stack([unlabelled, np.ones(3000)])
+
+    def summed(at):
+        chance = 1 / (1 + np.exp(-rows @ at.T))
+        return chance.mean(axis=0), (chance * (1 - chance)).T @ rows / len(rows)
+
+    *weights, bias = train(toxic, summed, 0.2)[0]
     assert weights[0] + bias > 1 and bias + max(weights[1], 0) < -1
 
 
+def test_every_unlabelled_text_counts(spark):
+    # Made-up texts. One word of the toxic ones is just as common elsewhere.
+    rows = [(i, "grim word" if i < 400 else f"grim tale{i}") for i in range(20_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    model = fit_toxicity(docs, docs.filter("doc_id < 30").select("doc_id"), 0.02)
+    scores = {r["text"]: r["score"] for r in score_toxicity(docs, model).filter("doc_id in (399, 400)").collect()}
+    assert scores["grim word"] > 0.5 > 0.1 > scores["grim tale400"]
+    counts = _text_counts(docs.select("text"), _candidates(docs.filter("doc_id < 30"))[0])
+    assert sorted(set(counts.tolist())) == [400, 20_000]
+
+
 def test_shapes_ignore_the_letters_but_see_repeats():
     a, b, c, d, e = features(pa.array(["Abc de, fg.", "Xy zzz, q.", "Abc Abc Abc", None, "ABC!! DE!!"]))
     assert a.tolist() == b.tolist() and a.tolist() != c.tolist() and len(d) == 0 and len(e)
