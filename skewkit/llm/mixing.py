@@ -8,7 +8,9 @@ more than all its blocks starts a second pass under another permutation. The slo
 then joined with the blocks by index.
 
 Draws are made without replacement from each source's share, so the totals meet the
-targets to within half a block, and no block is taken more often than allowed. Equal
+targets to within half a block, and no block is taken more often than allowed. A range of
+shards is split in two again and again, each split with a seed of its own, so every task
+draws its own shards and the driver holds no more than a row for each source. Equal
 inputs and seeds give equal mixes.
 """
 
@@ -29,8 +31,6 @@ from skewkit.llm.words import mix as scramble
 
 BLOCK_WORDS = 128
 SHARD_SLOTS = 1 << 16
-#: The plan holds a row for each shard and source; beyond so many shards they grow instead.
-MAX_SHARDS = 10_000
 WEIGHTS = (3.0, 1.0, 2.0)
 SHARE = 1.5
 MAX_PASSES = 2
@@ -58,16 +58,32 @@ def targets(sizes: list[int], weights: list[float], share: float, most: float) -
     return out
 
 
-def draw_shards(slots: np.ndarray, shard_slots: int, seed: int) -> np.ndarray:
-    """A row for each shard: multinomial counts of its slots per source, adding up to ``slots``."""
-    rng, left, rows = np.random.default_rng(seed), slots.astype(np.int64).copy(), []
-    while left.sum():
-        size, row = min(shard_slots, int(left.sum())), np.zeros_like(left)
+def draw_shards(
+    slots: np.ndarray, shard_slots: int, seed: int, first: int = 0, last: int | None = None
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(shard, before, counts) for the shards from ``first`` up to ``last``: how many of its slots go to each source.
+
+    Counts are multinomial draws, and over all shards they add up to ``slots``; ``before`` is
+    their total over earlier shards. Every shard but the last has ``shard_slots`` slots. A
+    shard's counts do not depend on which others are asked for.
+    """
+    shards = -(-int(slots.sum()) // shard_slots)
+    last = shards if last is None else min(last, shards)
+    open_ranges = [(0, shards, np.zeros(len(slots), np.int64), slots.astype(np.int64))]
+    while open_ranges:
+        low, high, before, counts = open_ranges.pop()
+        if high <= first or low >= last:
+            continue
+        if high - low == 1:
+            yield low, before, counts
+            continue
+        middle = (low + high) // 2
+        rng, size, taken = np.random.default_rng([seed, low, high]), (middle - low) * shard_slots, np.zeros_like(counts)
         while size:
+            left = counts - taken
             got = np.minimum(rng.multinomial(size, left / left.sum()), left)
-            row, left, size = row + got, left - got, size - int(got.sum())
-        rows.append(row)
-    return np.array(rows, np.int64).reshape(len(rows), len(slots))
+            taken, size = taken + got, size - int(got.sum())
+        open_ranges += [(middle, high, before + taken, counts - taken), (low, middle, before, taken)]
 
 
 def permute(index: np.ndarray, size: int, key: int) -> np.ndarray:
@@ -89,21 +105,32 @@ def permute(index: np.ndarray, size: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def _slot_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for shard, slot, source, first, count, blocks in zip(*(c.to_pylist() for c in batch.columns)):
-            for start in range(0, count, 1 << 16):
-                number = np.arange(first + start, first + min(count, start + (1 << 16)))
-                block = np.zeros(len(number), np.int64)
-                for turn in np.unique(number // blocks):
-                    own = number // blocks == turn
-                    block[own] = permute(number[own] % blocks, blocks, int(source) * 1000 + int(turn))
-                n = len(number)
-                columns = [np.full(n, shard), slot + start + np.arange(n), np.full(n, source), number // blocks, block]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=_SLOT_NAMES)
+_SLOT_NAMES = ["shard", "slot", "source_number", "pass", "block"]
 
 
-_SLOT_NAMES = ["shard", "slot", "source_number", "pass", "block"]
+def _slot_table(spark: SparkSession, slots: np.ndarray, blocks: np.ndarray, seed: int) -> DataFrame:
+    """Every slot of the mix with the block it takes; ``slots`` and ``blocks`` have a number for each source."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            shards = batch.column(0).to_numpy()
+            for shard, before, counts in draw_shards(slots, SHARD_SLOTS, seed, int(shards[0]), int(shards[-1]) + 1):
+                source = np.repeat(np.arange(len(counts)), counts)
+                slot = np.arange(len(source))
+                number = slot + np.repeat(before - (np.cumsum(counts) - counts), counts)
+                turn, block = np.divmod(number, blocks[source])
+                starts = np.flatnonzero(np.diff(source, prepend=-1) | np.diff(turn, prepend=-1))
+                for start, end in zip(starts, [*starts[1:], len(source)]):
+                    key = int(source[start]) * 1000 + int(turn[start])
+                    block[start:end] = permute(block[start:end], int(blocks[source[start]]), key)
+                columns = [np.full(len(source), shard), slot, source, turn, block]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=_SLOT_NAMES)
+
+    # The numbers of a batch follow each other, so each task splits its way down to its own shards only.
+    shards = spark.range(-(-int(slots.sum()) // SHARD_SLOTS))
+    return shards.mapInArrow(rows, ", ".join(f"{n} long" for n in _SLOT_NAMES))
 
 
 @dataclass
@@ -152,19 +179,11 @@ def mix_sources(
     wanted = targets(sizes, [weights[i % len(weights)] for i in range(len(found))], share, MAX_PASSES)
     blocks = np.array([-(-n // block_words) for n in sizes], np.int64)
     slots = np.array([round(t / n * b) if n else 0 for t, n, b in zip(wanted, sizes, blocks.tolist())], np.int64)
-    drawn = draw_shards(slots, max(SHARD_SLOTS, -(-int(slots.sum()) // MAX_SHARDS)), seed)
-    first, slot = np.cumsum(drawn, axis=0) - drawn, np.cumsum(drawn, axis=1) - drawn
-    plan = [
-        (shard, int(slot[shard, s]), s, int(first[shard, s]), int(drawn[shard, s]), int(blocks[s]))
-        for shard in range(len(drawn))
-        for s in np.flatnonzero(drawn[shard]).tolist()
-    ]
     sources = spark.createDataFrame(
         [(r["source"], i, n, float(t)) for i, (r, n, t) in enumerate(zip(found, sizes, wanted))],
         "source string, source_number long, source_size long, target double",
     )
-    planned = spark.createDataFrame(plan, "shard long, slot long, source long, first long, count long, blocks long")
-    taken = planned.mapInArrow(_slot_rows, ", ".join(f"{n} long" for n in _SLOT_NAMES))
+    taken = _slot_table(spark, slots, blocks, seed)
     numbered = rows.select("row", "order", "source", "size").filter("size > 0")
     numbered = numbered.join(
         sources.select(F.col("source").alias("__source"), "source_number"),

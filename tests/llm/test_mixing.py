@@ -15,8 +15,22 @@ def test_targets_share_what_capped_sources_leave():
     assert targets([10, 0], [1, 1], 1.5, 2) == [15.0, 0.0] and targets([], [], 1.5, 2) == []
 
 
+def test_any_task_can_draw_its_own_shards():
+    # 2 ** 40 slots make 16 million shards.
+    slots = np.array([3 << 38, 0, 1 << 38, 5])
+    some = list(draw_shards(slots, 1 << 16, 4, 9_000_000, 9_000_003))
+    assert [s for s, _, _ in some] == [9_000_000, 9_000_001, 9_000_002]
+    for (_, before, counts), (_, after, _) in zip(some, some[1:]):
+        assert (before + counts).tolist() == after.tolist() and counts.sum() == 1 << 16
+        assert abs(counts[0] / (1 << 16) - 0.75) < 0.02
+    alone = next(draw_shards(slots, 1 << 16, 4, 9_000_001, 9_000_002))
+    assert [x.tolist() for x in alone[1:]] == [x.tolist() for x in some[1][1:]]
+    assert list(draw_shards(np.zeros(2, np.int64), 30, 1)) == []
+
+
 def test_draws_add_up_and_permutations_are_complete():
-    drawn = draw_shards(np.array([100, 0, 7]), 30, 1)
+    slots = np.array([100, 0, 7])
+    drawn = np.array([counts for _, _, counts in draw_shards(slots, 30, 1)])
     assert drawn.sum(axis=0).tolist() == [100, 0, 7] and drawn.sum(axis=1).tolist() == [30, 30, 30, 17]
     for size in (1, 2, 5, 64, 1000):
         assert sorted(permute(np.arange(size), size, 3).tolist()) == list(range(size))
