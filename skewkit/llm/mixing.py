@@ -202,7 +202,8 @@ def mix_sources(
             "n_words"
         ),
     )
-    pieces = parts.join(taken, ["source_number", "block"]).drop("source_number", "block")
+    # Each of the few shard numbers becomes many slots, which Spark cannot foresee; it would broadcast them.
+    pieces = parts.join(taken.hint("merge"), ["source_number", "block"]).drop("source_number", "block")
     return Mix(rows, sources, pieces)
 
 
