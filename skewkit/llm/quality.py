@@ -8,11 +8,13 @@ a text contains counts once, scaled by the log ratio of how often texts of eithe
 class contain it. A hinge-loss model on top is fitted by dual coordinate descent,
 and a logistic curve over its margins turns them into probabilities.
 
-Fitting uses at most ``max_rows`` labelled documents; scoring reads every text.
+Fitting uses at most ``max_rows`` labelled documents and runs in one task, so the
+driver only ever holds the weights; scoring reads every text.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -169,6 +171,17 @@ def _feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([batch.column(0), packed], names=["label", "features"])
 
 
+def _fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pickled model of all rows (label, features), whatever order they come in."""
+    labels, rows = [], []
+    for batch in batches:
+        labels += batch.column(0).to_pylist()
+        rows += [np.frombuffer(f.as_buffer(), np.int32) for f in batch.column(1)]
+    order = sorted(range(len(rows)), key=lambda i: xxh3_128_digest(rows[i]))
+    model = fit([rows[i] for i in order], np.array([labels[i] for i in order], int))
+    yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], names=["model"])
+
+
 def fit_labelled(
     docs: DataFrame,
     labels: DataFrame,
@@ -186,10 +199,9 @@ def fit_labelled(
         F.col(id_col).alias("__key"), F.col(label_col).cast("int").alias("label")
     )
     sample = with_texts(drawn(ids, max_rows, 11), docs, id_col, text_col).select("label", "text")
-    found = sample.mapInArrow(_feature_rows, "label int, features binary").toArrow()
-    rows = [np.frombuffer(f.as_buffer(), np.int32) for f in found.column(1)]
-    order = sorted(range(len(rows)), key=lambda i: xxh3_128_digest(rows[i]))
-    return fit([rows[i] for i in order], found.column(0).to_numpy()[order])
+    rows = sample.mapInArrow(_feature_rows, "label int, features binary").repartition(1)
+    found = rows.mapInArrow(_fitted, "model binary").first()
+    return pickle.loads(found["model"]) if found else fit([], np.zeros(0, int))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text", score_col: str = "score") -> DataFrame:
