@@ -22,12 +22,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skewkit.operators.ordering import read_parquet_in_written_order, spread_sort, write_sorted_parquet
+from skewkit.session import new_output_dir
+
 # Probability split of skew_key draws, in percent: hot key 1, then keys 1..10.
 HOT_PERCENT = 80
 WARM_PERCENT = 15
 VALUE_MAX = 1_000_000
 KEY_RANGE = 1_000_000
 WARM_KEYS = 10
+# Rows of one stand-in key that a task makes in one go.
+PIECE_ROWS = 100_000
 
 
 def _draw(seed: int, stream: str) -> Column:
@@ -92,3 +97,34 @@ def write_ladder(ladder: DataFrame, path: str) -> None:
 def as_lines(records: DataFrame) -> DataFrame:
     """Records as the headerless ``id,value,skew_key`` text lines the keyed jobs read."""
     return records.select(F.concat_ws(",", "id", "value", "skew_key").alias("line"))
+
+
+def _numbered(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """``df`` in the order of ``keys``, numbered from 0 in ``position``; stored, as files keep the order."""
+    spark = df.sparkSession
+    path = new_output_dir(spark, name)
+    write_sorted_parquet(spread_sort(df, keys, row_id=F.lit(0)), path)
+    return read_parquet_in_written_order(spark, path, df.schema)
+
+
+def generate_stand_in(records: DataFrame, key: str, factor: int = 1, seed: int = 42) -> DataFrame:
+    """Records (id, value, skew_key) with the key skew of ``records`` but none of its keys or values.
+
+    Keys are numbered from 1, the most frequent first, and each gets ``factor`` times its rows.
+    Rows without a key are ignored. Only the counts and the seed decide the result. Rows get
+    their ids in the order of a hash, so every key is spread over all ids, and a hot key is made
+    in pieces by many tasks.
+    """
+    if factor < 1:
+        raise ValueError("factor must be a whole number above 0")
+    counts = records.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    ranked = _numbered(counts.select((-F.col("n")).alias("order")), ["order"], "stand-in-keys")
+    sizes = ranked.select((F.col("position") + 1).alias("skew_key"), (-F.col("order") * factor).alias("n"))
+    starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1, F.lit(PIECE_ROWS).cast("long")))
+    pieces = sizes.withColumn("start", starts).repartition("skew_key", "start")
+    copies = F.explode(F.sequence("start", F.least(F.col("start") + PIECE_ROWS, "n") - 1))
+    rows = pieces.select("skew_key", copies.alias("copy"))
+    place = F.xxhash64(F.lit(seed), F.lit("place"), "skew_key", "copy")
+    placed = _numbered(rows.withColumn("place", place), ["place", "skew_key", "copy"], "stand-in-rows")
+    value = F.pmod(F.xxhash64(F.lit(seed), F.lit("value"), "skew_key", "copy"), F.lit(VALUE_MAX + 1))
+    return placed.select(F.col("position").alias("id"), value.alias("value"), "skew_key")

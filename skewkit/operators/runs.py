@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from skewkit.functions.labels import parse_run_name, size_num
 from skewkit.functions.times import duration_sec, parse_end_time, parse_gmt_time
+from skewkit.operators.intervals import running_max
 
 BENCH_PREFIX = "Bench"
 
@@ -207,3 +208,38 @@ def overlapping_pairs(runs: DataFrame, bucket_sec: float | None = None) -> DataF
         F.greatest("a.app_id", "b.app_id").alias("app_id_b"),
         ((F.least(F.col("a.e"), F.col("b.e")) - later_start) / F.lit(1000.0)).alias("overlap_sec"),
     )
+
+
+def sweeps(runs: DataFrame, grid: dict[str, list[str]], gap_sec: float) -> DataFrame:
+    """Runs grouped into sweeps: a run that starts over ``gap_sec`` after all earlier ones ended begins a new one.
+
+    ``grid`` gives the wanted values of each label. A run without an end, or with one before its
+    start, ends at its start; runs without a start are left out. Columns: first_app_id,
+    start_ts, end_ts, runs, finished_cells (grid cells with a run that has an end), complete.
+    """
+    timed = runs.where("start_ts IS NOT NULL").withColumn("until", F.greatest("start_ts", "end_ts"))
+    timed = timed.withColumns({"s": F.unix_millis("start_ts"), "e": F.unix_millis("until")})
+    order = ["s", "app_id"]
+    reached = running_max(timed, order, "e", "reached", inclusive=False)
+    begins = F.col("reached").isNull() | (F.col("s") - F.col("reached") > gap_sec * 1000)
+    # Starts only grow, so the latest beginning up to a run is that of its own sweep.
+    placed = running_max(reached.withColumn("begin", F.when(begins, F.col("s"))), order, "begin", "sweep")
+    finished = F.col("end_ts").isNotNull()
+    cells = 1
+    for label, values in grid.items():
+        finished &= F.col(label).isin(values)
+        cells *= len(values)
+    grouped = placed.groupBy("sweep").agg(
+        F.min(F.struct("start_ts", "app_id")).alias("first"),
+        F.max("until").alias("end_ts"),
+        F.count(F.lit(1)).alias("runs"),
+        F.count_distinct(F.when(finished, F.struct(*grid))).alias("finished_cells"),
+    )
+    return grouped.select(
+        F.col("first.app_id").alias("first_app_id"),
+        F.col("first.start_ts").alias("start_ts"),
+        "end_ts",
+        "runs",
+        "finished_cells",
+        (F.col("finished_cells") == cells).alias("complete"),
+    )

@@ -12,6 +12,8 @@ rows before the exchange.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -219,3 +221,26 @@ def stage_durations(stages: DataFrame) -> DataFrame:
         "share_of_app",
         F.when(F.col("__app_sec") != 0, F.col("duration_sec") / F.col("__app_sec")),
     ).drop("__app_sec")
+
+
+def core_scaling(tasks: DataFrame, cores: Sequence[int]) -> DataFrame:
+    """(app_id, cores, least_sec, one_task_sec, speedup): the least time each application's stages need on more cores.
+
+    Stage attempts run one after another. None is faster than its longest task, nor than its
+    tasks' total time spread evenly over the cores. ``one_task_sec`` is the time of those that
+    their longest task holds up. Only successful tasks with a duration above 0 count.
+    """
+    once = unique_tasks(tasks, "stage_id", "attempt_id", "status", "duration_ms")
+    done = once.where("status = 'SUCCESS' AND duration_ms > 0")
+    attempts = done.groupBy(*STAGE_KEY).agg(
+        F.max("duration_ms").alias("longest"), F.sum("duration_ms").alias("total")
+    )
+    spread = attempts.withColumn("cores", F.explode(F.array(*(F.lit(c).cast("int") for c in cores))))
+    held_up = F.col("longest") * F.col("cores") >= F.col("total")
+    least = F.when(held_up, F.col("longest")).otherwise(F.col("total") / F.col("cores"))
+    sums = spread.groupBy("app_id", "cores").agg(
+        (F.sum(least) / 1000).alias("least_sec"),
+        (F.sum(F.when(held_up, F.col("longest")).otherwise(0)) / 1000).alias("one_task_sec"),
+        (F.sum("total") / 1000).alias("__total"),
+    )
+    return sums.withColumn("speedup", F.col("__total") / F.col("least_sec")).drop("__total")

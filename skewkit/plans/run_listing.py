@@ -325,3 +325,27 @@ def results_table_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     path = new_output_dir(spark, "results_table_merge")
     merge_runtime_results(spark, _apps(spark, base_dir), path)
     return read_keyed_table(spark, path, RUNTIME_REPORT_SCHEMA)
+
+
+SWEEP_REPORT_SQL = (
+    _RUNS
+    + f""", r AS (SELECT *, greatest(start_ts, end_ts) AS until FROM runs WHERE start_ts IS NOT NULL),
+m AS (SELECT *, max(until) OVER (ORDER BY start_ts, app_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reached FROM r),
+n AS (SELECT *, count(*) FILTER (WHERE reached IS NULL OR epoch_ms(start_ts) - epoch_ms(reached) > 1800000)
+                OVER (ORDER BY start_ts, app_id ROWS UNBOUNDED PRECEDING) AS sweep FROM m),
+g AS (SELECT first(app_id ORDER BY start_ts, app_id) AS first_app_id, min(start_ts) AS start_ts, max(until) AS end_ts,
+             count(*) AS runs, count(DISTINCT concat_ws('-', manager, workload, size)) FILTER (
+               WHERE end_ts IS NOT NULL AND size IN {tuple(GRID_SIZES)} AND manager IN {tuple(GRID_MANAGERS)}
+               AND workload IN {tuple(GRID_WORKLOADS)}) AS finished_cells
+      FROM n GROUP BY sweep)
+SELECT *, finished_cells = 36 AS complete FROM g"""
+)
+
+
+def sweep_report(spark: SparkSession, base_dir: str, gap_sec: float = 1800) -> DataFrame:
+    """The sweeps that launched the listed benchmark runs, and whether each one covers the whole grid.
+
+    A complete sweep is safer to report than the latest runs, which may stem from several sweeps.
+    """
+    grid = {"size": GRID_SIZES, "manager": GRID_MANAGERS, "workload": GRID_WORKLOADS}
+    return run_ops.sweeps(_runs(spark, base_dir), grid, gap_sec)

@@ -327,3 +327,79 @@ def runtime_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     runs = run_ops.benchmark_runs(read_table(spark, base_dir, "apps"))
     return split_runtime(runs, read_table(spark, base_dir, "stage_attempts"))
+
+
+CORE_SCALING_ESTIMATE_SQL = f"""
+WITH {_TASKS_ONCE},
+a AS (SELECT app_id, max(duration_ms) AS longest, sum(duration_ms) AS total FROM tasks_once
+      WHERE status = 'SUCCESS' AND duration_ms > 0 GROUP BY app_id, stage_id, attempt_id),
+c AS (SELECT *, greatest(longest, total / cores) AS least FROM a, (SELECT unnest([4, 8, 16, 32, 64]) AS cores))
+SELECT app_id, cores, sum(least) / 1000 AS least_sec,
+       coalesce(sum(least) FILTER (WHERE longest >= total / cores), 0) / 1000 AS one_task_sec, sum(total) / sum(least) AS speedup
+FROM c GROUP BY app_id, cores
+"""
+
+
+def core_scaling_estimate(
+    spark: SparkSession, base_dir: str, cores: tuple[int, ...] = (4, 8, 16, 32, 64)
+) -> DataFrame:
+    """How fast each application could run its stages on more cores, judged by its tasks.
+
+    Where one skewed task holds a stage up, more cores no longer help.
+    """
+    return stage_ops.core_scaling(_tasks(spark, base_dir), cores)
+
+
+RUN_DISTURBANCE_REPORT_SQL = (
+    _RUNS
+    + """, t AS (SELECT app_id AS task_app, a, a + duration_ms AS b
+      FROM (SELECT DISTINCT ON (app_id, task_id) app_id, duration_ms,
+                   epoch_ms(strptime(replace(launch_time, 'GMT', ''), '%Y-%m-%dT%H:%M:%S.%g')) AS a FROM stage_tasks)
+      WHERE duration_ms > 0),
+r AS (SELECT *, epoch_ms(start_ts) AS s, epoch_ms(end_ts) AS e FROM runs WHERE end_ts > start_ts),
+w AS (SELECT r.app_id, manager, workload, size, runtime_sec,
+             coalesce(sum(least(b, e) - greatest(a, s)) FILTER (WHERE task_app = r.app_id), 0) AS own,
+             coalesce(sum(least(b, e) - greatest(a, s)) FILTER (WHERE task_app <> r.app_id), 0) AS other
+      FROM r LEFT JOIN t ON a < e AND b > s GROUP BY ALL)
+SELECT app_id, manager, workload, size, runtime_sec, own / 1000 AS own_task_sec, other / 1000 AS foreign_task_sec,
+       CASE WHEN own + other > 0 THEN other / (own + other) END AS foreign_share FROM w"""
+)
+
+
+def disturbance(runs: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Finished runs with the task time that their own and other applications spent while they ran.
+
+    Tasks count whatever their outcome, each with the part inside the run's time. What others
+    spent is the time of all tasks less the run's own, so runs and tasks are never paired.
+    """
+    times = {"start": F.unix_millis("start_ts"), "end": F.unix_millis("end_ts")}
+    finished = runs.withColumns(times).where("start < end")
+    once = stage_ops.unique_tasks(tasks, "launch_time", "duration_ms").where("duration_ms > 0")
+    launched = once.withColumn("start", F.unix_millis(parse_gmt_time(F.col("launch_time")))).where("start IS NOT NULL")
+    spans = launched.select("app_id", "start", (F.col("start") + F.col("duration_ms")).alias("end"))
+    ends = F.array(
+        F.struct(F.col("start").alias("at"), F.lit(-1).alias("sign")),
+        F.struct(F.col("end").alias("at"), F.lit(1).alias("sign")),
+    )
+    spent = intervals.time_spent(spans, finished.select("app_id", F.inline(ends)))
+    everything = spent.groupBy("app_id").agg(F.sum(F.col("sign") * F.col("spent")).alias("everything"))
+    within = finished.select("app_id", F.col("start").alias("from"), F.col("end").alias("to"))
+    shared = F.least("end", "to") - F.greatest("start", "from")
+    own = spans.join(within, "app_id").groupBy("app_id").agg(F.sum(F.greatest(shared, F.lit(0))).alias("own"))
+    both = finished.join(everything, "app_id").join(own, "app_id", "left").fillna(0, ["own"])
+    foreign = F.col("everything") - F.col("own")
+    return both.select(
+        "app_id", "manager", "workload", "size", "runtime_sec",
+        (F.col("own") / 1000).alias("own_task_sec"),
+        (foreign / 1000).alias("foreign_task_sec"),
+        F.when(F.col("everything") > 0, foreign / F.col("everything")).alias("foreign_share"),
+    )
+
+
+def run_disturbance_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much other applications worked on the cluster during each finished benchmark run.
+
+    The timings of runs with a high share were disturbed and should not be compared with others.
+    """
+    runs = run_ops.benchmark_runs(read_table(spark, base_dir, "apps"))
+    return disturbance(runs, _tasks(spark, base_dir))

@@ -14,9 +14,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skewkit.operators import approx, keyed, ordering, records, skew
+from skewkit.operators import approx, generate, keyed, ordering, records, skew
 from skewkit.session import new_output_dir
 from skewkit.sources.tables import SCHEMAS, parquet_row_id, read_table
+from skewkit.sources.text import write_lines
 
 
 def _records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -260,3 +261,21 @@ FROM t JOIN m ON t.skew_key IS NOT DISTINCT FROM m.skew_key
 def value_profile_by_skew_key(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact median, distinct count and most frequent value per skew_key, with the hot key's values spread over tasks."""
     return skew.value_profile(_records(spark, base_dir).select("skew_key", "value"), "skew_key", "value")
+
+
+SKEW_STAND_IN_COUNTS_SQL = """
+SELECT row_number() OVER (ORDER BY n DESC) AS skew_key, n
+FROM (SELECT count(*) AS n FROM records WHERE skew_key IS NOT NULL GROUP BY skew_key)
+"""
+
+
+def skew_stand_in_data(spark: SparkSession, base_dir: str, factor: int = 1, seed: int = 42) -> DataFrame:
+    """Workload data that is as skewed as the stored records but gives none of their keys or values away.
+
+    Written as ``id,value,skew_key`` text lines to a new folder, the input of a keyed job, and
+    read back from there. Serves to reproduce a skew problem elsewhere, at any multiple of its size.
+    """
+    folder = new_output_dir(spark, "stand-in")
+    rows = generate.generate_stand_in(read_table(spark, base_dir, "records"), "skew_key", factor, seed)
+    write_lines(generate.as_lines(rows), folder)
+    return spark.read.schema(rows.schema).csv(folder)
