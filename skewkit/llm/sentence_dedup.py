@@ -125,17 +125,28 @@ def spans(parts: list[str]) -> list[tuple[bytes, int, int]]:
     joined = [" ".join(w).encode() for w in words]
     plain = not _ANY_UNSPACED.search("".join(parts))
     runs = _runs([len(w) for w in words] if plain else [_size(part) for part in parts])
+    whole, at = b" ".join(joined), [0, *accumulate(len(j) + 1 for j in joined)]
     digest = xxhash.xxh3_128_digest
-    return [(digest(b" ".join(joined[start:end]))[:HASH_BYTES], start, end) for start, end in runs]
+    return [(digest(whole[at[start] : at[end] - 1])[:HASH_BYTES], start, end) for start, end in runs]
 
 
 def _span_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, spans): the distinct hashes of each text, one after the other."""
+    """(id, spans, sentences): the distinct hashes of each text, one after the other, and its number of sentences.
+
+    The number is null if the text repeats a span of its own.
+    """
     for whole in batches:
         for at in range(0, whole.num_rows, 512):
             batch = whole.slice(at, 512)
-            own = [b"".join({h for h, _, _ in spans(sentences(t or ""))}) for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(own, pa.binary())], names=["id", "spans"])
+            own, counts = [], []
+            for text in batch.column(1).to_pylist():
+                parts = sentences(text or "")
+                found = spans(parts)
+                distinct = {h for h, _, _ in found}
+                own.append(b"".join(distinct))
+                counts.append(len(parts) if len(distinct) == len(found) else None)
+            columns = [batch.column(0), pa.array(own, pa.binary()), pa.array(counts, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "spans", "sentences"])
 
 
 def _later_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,10 +180,14 @@ def _later_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield rows(pa.array([current[0]], pa.binary()), np.array([current[1]]), True)
 
 
-def _repeated_spans(texts: DataFrame) -> DataFrame:
-    """(document, repeated): for texts (id, text), the spans of each document that one with a lower id has, too."""
-    found = stored(texts.mapInArrow(_span_rows, "id long, spans binary"), "spans").filter("length(spans) > 0")
-    each = found.select("id", "spans", F.explode(F.expr(f"sequence(0, length(spans) div {HASH_BYTES} - 1)")).alias("at"))
+def _text_spans(texts: DataFrame) -> DataFrame:
+    """(id, spans, sentences) of texts (id, text), stored."""
+    return stored(texts.mapInArrow(_span_rows, "id long, spans binary, sentences long"), "spans")
+
+
+def _repeated_spans(found: DataFrame) -> DataFrame:
+    """(document, repeated): for the result of :func:`_text_spans`, what each document shares with one of a lower id."""
+    each = found.filter("length(spans) > 0").select("id", "spans", F.explode(F.expr(f"sequence(0, length(spans) div {HASH_BYTES} - 1)")).alias("at"))
     one = F.expr(f"substring(spans, at * {HASH_BYTES} + 1, {HASH_BYTES})")
     ordered = each.select(one.alias("span"), "id").repartitionByRange("span", "id")
     later = ordered.sortWithinPartitions("span", "id").mapInArrow(_later_rows, "span binary, id long, border boolean")
@@ -210,16 +225,25 @@ def drop_repeated_sentences(docs: DataFrame, id_col: str = "doc_id", text_col: s
     plain = docs.toDF(*(f"c{i}" for i in range(len(docs.columns))))
     id_at, text_at = docs.columns.index(id_col), docs.columns.index(text_col)
     texts = plain.select(F.col(f"c{id_at}").cast("long").alias("id"), F.col(f"c{text_at}").alias("text"))
-    repeats = _repeated_spans(texts.filter("id is not null"))
-    joined = plain.join(repeats, F.col(f"c{id_at}") == F.col("document"), "left").drop("document")
+    found = _text_spans(texts.filter("id is not null"))
+    # A document that repeats nothing, of its own or of others, stays whole and is not taken apart again.
+    # Rows that share an id may have different texts.
+    known = F.when(F.count(F.lit(1)) == 1, F.max("sentences")).alias("known")
+    facts = found.groupBy(F.col("id").alias("document")).agg(known).join(_repeated_spans(found), "document", "left")
+    joined = plain.join(facts, F.col(f"c{id_at}") == F.col("document"), "left").drop("document")
     schema = plain.withColumns({"sentences": F.lit(0).cast("long"), "removed": F.lit(0).cast("long")}).schema
     names = schema.names
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, repeated = batch.column(text_at).to_pylist(), batch.column(batch.num_columns - 1)
-            left = [_without(t or "", set(repeated[i].as_py() or ())) for i, t in enumerate(texts)]
-            columns = batch.columns[:-1]
+            *columns, known, repeated = batch.columns
+            texts, known = batch.column(text_at).to_pylist(), known.to_pylist()
+            left = [
+                (t, known[i], 0)
+                if known[i] is not None and not repeated[i].is_valid
+                else _without(t or "", set(repeated[i].as_py() or ()))
+                for i, t in enumerate(texts)
+            ]
             columns[text_at] = pa.array([None if t is None else x[0] for t, x in zip(texts, left)], pa.string())
             counts = [pa.array([x[i] for x in left], pa.int64()) for i in (1, 2)]
             yield pa.RecordBatch.from_arrays([*columns, *counts], names=names)

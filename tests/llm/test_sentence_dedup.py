@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from skewkit.llm.sentence_dedup import LONG_SENTENCE, _repeated_spans, drop_repeated_sentences, sentences, spans
+from skewkit.llm.sentence_dedup import LONG_SENTENCE, _repeated_spans, _text_spans, drop_repeated_sentences, sentences, spans
 
 
 def made_up_text(rng: random.Random, words: int) -> str:
@@ -89,7 +89,7 @@ def test_repeated_spans_equal_brute_force(spark, partitions):
     old = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", partitions)
     try:
-        found = _repeated_spans(spark.createDataFrame(rows, "id long, text string")).collect()
+        found = _repeated_spans(_text_spans(spark.createDataFrame(rows, "id long, text string"))).collect()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert {r[0]: set(map(bytes, r[1])) for r in found} == {i: s for i, s in expected.items() if s}
