@@ -12,7 +12,8 @@ stages can be found in the event log, and timed from submission to
 committed output.
 
 Ladder sizes are whole copies of the input lines (1x, 2x, 4x, ...), so every
-run reads all of the input and the work grows with it.
+run reads all of the input and the work grows with it. Every run writes all of
+its lines, compressed, since a sweep keeps the outputs of all its runs.
 """
 
 from __future__ import annotations
@@ -50,13 +51,18 @@ RUN_SCHEMA = T.StructType(
 )
 
 
+#: 2 ** 12 neighbouring input lines share a tie-break. It rarely changes from line to line, so it compresses well.
+_BLOCK_BITS = 12
+
+
 def replicate(lines: DataFrame, copies: int) -> DataFrame:
-    """Every line ``copies`` times, without a join."""
+    """Every line ``copies`` times, without a join; other columns are repeated with it."""
     if copies < 1:
         raise ValueError("copies must be at least 1")
     if copies == 1:
         return lines
-    return lines.select(F.explode(F.array_repeat(F.col("line"), copies)).alias("line"))
+    others = [c for c in lines.columns if c != "line"]
+    return lines.select(*others, F.explode(F.array_repeat(F.col("line"), copies)).alias("line"))
 
 
 def _with_settings(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str | None]:
@@ -83,6 +89,8 @@ def run_sweep(
     configs: Mapping[str, tuple[Mapping[str, str], bool]] = SHUFFLE_CONFIGS,
 ) -> DataFrame:
     """Run the grid and return one row per run with its runtime in seconds."""
+    block = F.shiftright(F.monotonically_increasing_id(), _BLOCK_BITS)
+    lines = lines.select("line", block.alias("block"))
     records = []
     for factor in copies:
         size = f"{factor}x"
@@ -95,12 +103,12 @@ def run_sweep(
                 try:
                     started = time.perf_counter()
                     result = keyed_job_frame(
-                        replicate(lines, factor), workload, split_ties=split_ties
+                        replicate(lines, factor), workload, row_id=F.col("block"), split_ties=split_ties
                     )
                     if workload == "reduce":
-                        text.write_pairs(result, "key", "count", out)
+                        text.write_pairs(result, "key", "count", out, compression="gzip")
                     else:
-                        text.write_lines(result, out)
+                        text.write_lines(result, out, compression="gzip")
                     elapsed = time.perf_counter() - started
                 finally:
                     spark.sparkContext.setJobDescription(None)

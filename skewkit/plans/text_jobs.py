@@ -56,26 +56,23 @@ def keyed_job_frame(
     """The lazy result of a main-job workload over a frame of lines.
 
     ``reduce`` gives (key, count); the sorts give (sort_key, line) in order,
-    with ties split by ``row_id`` (see ``ordering.spread_sort``). With
+    with ties split by ``row_id`` as in ``ordering.spread_sort``. With
     ``split_ties=False`` the sorts order by the key alone, so all lines of a
     hot key meet in one range partition (kept to measure that cost).
     """
     if workload == "reduce":
         keys = line_df.select(lines.required_field(F.col("line"), _REDUCE_FIELD).alias("key"))
         return keyed.count_by_key(keys, "key")
-    if workload in SORT_FIELD and not split_ties:
-        keyed_lines = line_df.select(
-            lines.required_field(F.col("line"), SORT_FIELD[workload]).alias("sort_key"), "line"
-        )
-        return keyed_lines.orderBy(F.col("sort_key").asc_nulls_first())
     if workload in SORT_FIELD:
-        tie = row_id if row_id is not None else F.monotonically_increasing_id()
-        keyed_lines = line_df.select(
-            lines.required_field(F.col("line"), SORT_FIELD[workload]).alias("sort_key"),
-            "line",
-            tie.alias("__row"),
-        )
-        return ordering.spread_sort(keyed_lines, ["sort_key"], row_id=F.col("__row")).drop("__row")
+        # The key is a part of the line, so it is read again after the exchange instead of moved beside it.
+        key = lines.required_field(F.col("line"), SORT_FIELD[workload])
+        ties = []
+        if split_ties:
+            line_df = line_df.withColumn("__row", row_id if row_id is not None else F.monotonically_increasing_id())
+            ties = ["__row"]
+        moved = line_df.select("line", *ties).repartitionByRange(key.asc_nulls_first(), *ties)
+        ordered = moved.select(key.alias("sort_key"), "line", *ties).sortWithinPartitions("sort_key", *ties)
+        return ordered.select("sort_key", "line")
     raise ValueError(f"unknown workload {workload!r}; use one of {', '.join(KEYED_WORKLOADS)}")
 
 

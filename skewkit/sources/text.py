@@ -27,15 +27,15 @@ def read_lines(spark: SparkSession, path: str, fmt: str = "text", column: str =
     raise ValueError(f"unknown line format {fmt!r}; use one of {LINE_FORMATS}")
 
 
-def write_lines(df: DataFrame, path: str, column: str = "line") -> None:
+def write_lines(df: DataFrame, path: str, column: str = "line", compression: str = "none") -> None:
     """Write ``column`` as text, one part file per partition; fails if ``path`` exists."""
-    df.select(F.col(column).alias("value")).write.mode("errorifexists").text(path)
+    df.select(F.col(column).alias("value")).write.mode("errorifexists").text(path, compression=compression)
 
 
-def write_pairs(df: DataFrame, key: str, value: str, path: str) -> None:
+def write_pairs(df: DataFrame, key: str, value: str, path: str, compression: str = "none") -> None:
     """Write one ``(key,value)`` line per row, no spaces; fails if ``path`` exists."""
     line = F.format_string("(%d,%d)", F.col(key), F.col(value))
-    df.select(line.alias("value")).write.mode("errorifexists").text(path)
+    df.select(line.alias("value")).write.mode("errorifexists").text(path, compression=compression)
 
 
 _PAIR_LINE = r"^\(([+-]?[0-9]+),([+-]?[0-9]+)\)$"

@@ -74,3 +74,27 @@ def test_sweep_runs_every_cell(spark, sf0001, scratch):
     sorted_2x = [r for r in runs if r["workload"] == "sort" and r["copies"] == 2][0]
     written = spark.read.text(sorted_2x["output_path"]).count()
     assert written == 2 * lines.count()
+
+
+def test_sweep_stores_less_than_its_lines_and_loses_none(spark, scratch):
+    lines = spark.range(20_000, numPartitions=4).selectExpr("concat_ws(',', 5000000000 + id * 7919 % 20000, id % 977, 1) AS line")
+    runs = sweep.run_sweep(spark, lines, os.path.join(scratch, "sweep-size"), copies=(2,), workloads=("sort-skew",)).collect()
+    text_bytes = 2 * lines.selectExpr("sum(length(line) + 1)").first()[0]
+    for r in runs:
+        files = [f.path for f in os.scandir(r["output_path"]) if f.name.startswith("part-")]
+        assert sum(map(os.path.getsize, files)) < text_bytes / 2
+        written = spark.read.text(r["output_path"]).groupBy("value").count()
+        assert written.where("count = 2").select("value").exceptAll(lines).count() == 0
+        assert written.count() == 20_000
+
+
+def test_sorts_move_each_line_without_its_key(spark):
+    from skewkit.plans.text_jobs import keyed_job_frame
+
+    lines = spark.createDataFrame([("3,1,9",), ("1,1,9",), ("2,1,-4",)], "line string")
+    for split_ties in (True, False):
+        ordered = keyed_job_frame(lines, "sort", split_ties=split_ties)
+        assert [r["line"] for r in ordered.collect()] == ["1,1,9", "2,1,-4", "3,1,9"]
+        plan = ordered._jdf.queryExecution().optimizedPlan().toString()
+        below_exchange = plan[plan.index("RepartitionByExpression") :].split("\n", 1)[1]
+        assert "sort_key" not in below_exchange
