@@ -52,7 +52,9 @@ def components(links: DataFrame) -> DataFrame:
     )
     current = stored(current, "links")
     while not _only_stars(current):
-        current = stored(_point_at_least(_point_at_least(current, True), False).distinct(), "links")
+        # Stored in between: each half reads its links several times, and one plan of both would multiply them.
+        upper = stored(_point_at_least(current, True), "links")
+        current = stored(_point_at_least(upper, False).distinct(), "links")
     stars = current.select(F.col("b").alias("node"), F.col("a").alias("component"))
     centres = current.select(F.col("a").alias("node"), F.col("a").alias("component"))
     return stars.unionByName(centres.distinct())

@@ -223,10 +223,13 @@ def _seeker_links(members: DataFrame, texts: DataFrame, threshold: int) -> DataF
         F.max(F.struct("count", "component"))["component"].alias("largest"), F.sum("count").alias("n")
     )
     seekers = members.join(largest, "bucket").filter("component != largest").select("bucket", "id", "n_shingles", "n")
+    # Stored, as later steps read them many times and Spark would plan each reading anew.
+    seekers = stored(seekers, "open-seekers")
     # Seekers of one group meet in the largest bucket that any of their buckets' seekers is in.
     own = seekers.groupBy("id").agg(F.max(F.struct("n", "bucket")).alias("home"))
     near = seekers.join(own, "id").groupBy("bucket").agg(F.max("home").alias("home"))
     homes = seekers.join(near, "bucket").groupBy("id", "n_shingles").agg(F.max("home")["bucket"].alias("home"))
+    homes = stored(homes, "homes")
     parts = homes.groupBy("home").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("parts"))
     block = F.xxhash64("home", F.pmod(F.xxhash64("id"), F.col("parts")))
     blocks = stored(homes.join(parts, "home").select("id", block.alias("block")), "seekers")

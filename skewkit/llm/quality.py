@@ -15,6 +15,7 @@ driver only ever holds the weights; scoring reads every text.
 from __future__ import annotations
 
 import pickle
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -94,6 +95,11 @@ class QualityModel:
     slope: float
     shift: float
 
+    def __reduce__(self):
+        """Pickled compressed: most n-grams occur in no text, and the driver passes the model on to every task."""
+        parts = (self.weights, self.ratio_norms, self.bias, self.slope, self.shift)
+        return _unpacked, (zlib.compress(pickle.dumps(parts), 1),)
+
     def margins(self, rows: list[np.ndarray]) -> np.ndarray:
         sums = [self.weights[r].sum() / max(np.sqrt(self.ratio_norms[r].sum()), 1e-9) for r in rows]
         return np.array(sums) + self.bias
@@ -102,6 +108,10 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(self.slope * self.margins(rows) + self.shift, -30, 30)))
 
 
+def _unpacked(packed: bytes) -> QualityModel:
+    return QualityModel(*pickle.loads(zlib.decompress(packed)))
+
+
 def descend(rows: list[np.ndarray], values: list[np.ndarray], signs: np.ndarray, size: int, cost: float, passes: int):
     """Weights (the last is the bias) of the L2-regularised hinge loss, by dual coordinate descent."""
     weights, duals = np.zeros(size + 1), np.zeros(len(rows))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pickle
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from skewkit.llm.quality import descend, document_quality, features, fit_labelled, keep_good, score_quality
+from skewkit.llm.quality import all_features, descend, document_quality, features, fit, fit_labelled, keep_good, score_quality
 from skewkit.llm.toxicity import (
     _candidates,
     _text_counts,
@@ -42,6 +44,15 @@ def test_coordinate_descent_separates_separable_rows():
     assert weights[0] > 0.9 and weights[1] < -0.9 and abs(weights[2]) < 0.2
 
 
+def test_a_model_is_sent_small_and_arrives_whole():
+    # Texts made up for the test.
+    rows = all_features(pa.array([f"{word} number {i}" for i in range(40) for word in ("fine", "poor")]))
+    model = fit(rows, np.arange(80) % 2 == 0)
+    sent = pickle.dumps(model)
+    assert len(sent) < model.weights.nbytes / 10
+    assert (pickle.loads(sent).scores(rows) == model.scores(rows)).all()
+
+
 def test_unlabelled_text_may_hold_toxic_text():
     rng = np.random.default_rng(1)
     toxic = np.stack([np.ones(300, bool), rng.random(300) < 0.5], axis=1)
