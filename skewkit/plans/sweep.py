@@ -103,7 +103,7 @@ def run_sweep(
                 try:
                     started = time.perf_counter()
                     result = keyed_job_frame(
-                        replicate(lines, factor), workload, row_id=F.col("block"), split_ties=split_ties
+                        replicate(lines, factor), workload, row_id=F.col("block"), split_ties=split_ties, move_key=False
                     )
                     if workload == "reduce":
                         text.write_pairs(result, "key", "count", out, compression="gzip")

@@ -51,7 +51,7 @@ def _row_id(input_format: str) -> Column | None:
 
 
 def keyed_job_frame(
-    line_df: DataFrame, workload: str, row_id: Column | None = None, split_ties: bool = True
+    line_df: DataFrame, workload: str, row_id: Column | None = None, split_ties: bool = True, move_key: bool = True
 ) -> DataFrame:
     """The lazy result of a main-job workload over a frame of lines.
 
@@ -63,7 +63,7 @@ def keyed_job_frame(
     if workload == "reduce":
         keys = line_df.select(lines.required_field(F.col("line"), _REDUCE_FIELD).alias("key"))
         return keyed.count_by_key(keys, "key")
-    if workload in SORT_FIELD:
+    if workload in SORT_FIELD and not move_key:
         # The key is a part of the line, so it is read again after the exchange instead of moved beside it.
         key = lines.required_field(F.col("line"), SORT_FIELD[workload])
         ties = []
@@ -73,6 +73,19 @@ def keyed_job_frame(
         moved = line_df.select("line", *ties).repartitionByRange(key.asc_nulls_first(), *ties)
         ordered = moved.select(key.alias("sort_key"), "line", *ties).sortWithinPartitions("sort_key", *ties)
         return ordered.select("sort_key", "line")
+    if workload in SORT_FIELD and not split_ties:
+        keyed_lines = line_df.select(
+            lines.required_field(F.col("line"), SORT_FIELD[workload]).alias("sort_key"), "line"
+        )
+        return keyed_lines.orderBy(F.col("sort_key").asc_nulls_first())
+    if workload in SORT_FIELD:
+        tie = row_id if row_id is not None else F.monotonically_increasing_id()
+        keyed_lines = line_df.select(
+            lines.required_field(F.col("line"), SORT_FIELD[workload]).alias("sort_key"),
+            "line",
+            tie.alias("__row"),
+        )
+        return ordering.spread_sort(keyed_lines, ["sort_key"], row_id=F.col("__row")).drop("__row")
     raise ValueError(f"unknown workload {workload!r}; use one of {', '.join(KEYED_WORKLOADS)}")
 
 

@@ -93,7 +93,7 @@ def test_sorts_move_each_line_without_its_key(spark):
 
     lines = spark.createDataFrame([("3,1,9",), ("1,1,9",), ("2,1,-4",)], "line string")
     for split_ties in (True, False):
-        ordered = keyed_job_frame(lines, "sort", split_ties=split_ties)
+        ordered = keyed_job_frame(lines, "sort", split_ties=split_ties, move_key=False)
         assert [r["line"] for r in ordered.collect()] == ["1,1,9", "2,1,-4", "3,1,9"]
         plan = ordered._jdf.queryExecution().optimizedPlan().toString()
         below_exchange = plan[plan.index("RepartitionByExpression") :].split("\n", 1)[1]
